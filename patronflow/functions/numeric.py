@@ -31,22 +31,27 @@ def half_up_ratio(
     factor: int = 100,
     places: int = 2,
     result_type: str | None = None,
+    nonzero: bool = False,
 ) -> Column:
-    """``num * factor / den`` rounded half up to ``places``; NULL unless ``den > 0``.
+    """``num * factor / den`` rounded half up (away from zero) to ``places``.
 
+    NULL unless ``den > 0``, or unless ``den != 0`` with ``nonzero``.
     ``num_scale`` and ``den_scale`` are the decimal scales of the operands (0 for
     counts, 2 for money). A NULL numerator gives NULL.
     """
     n = _unscaled(num, num_scale) * F.lit(factor * 10 ** (den_scale + places))
     d = _unscaled(den, den_scale) * F.lit(10**num_scale)
-    q = F.signum(n).cast("long") * F.call_function("div", F.abs(n) * 2 + d, d * 2)
+    sign = (F.signum(n) * F.signum(d)).cast("long")
+    q = sign * F.call_function("div", F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
     out = (q.cast("decimal(38,0)") / F.lit(10**places)).cast(result_type or f"decimal(27,{places})")
-    return F.when(den > 0, out)
+    return F.when(den != 0 if nonzero else den > 0, out)
 
 
-def half_up_pct(num: Column, den: Column, *, num_scale: int = 0, den_scale: int = 0) -> Column:
-    """Percentage ``num / den * 100`` at 2 decimals, NULL without a positive denominator."""
-    return half_up_ratio(num, den, num_scale=num_scale, den_scale=den_scale)
+def half_up_pct(
+    num: Column, den: Column, *, num_scale: int = 0, den_scale: int = 0, nonzero: bool = False
+) -> Column:
+    """Percentage ``num / den * 100`` at 2 decimals, NULL without a positive (or, with ``nonzero``, any) denominator."""
+    return half_up_ratio(num, den, num_scale=num_scale, den_scale=den_scale, nonzero=nonzero)
 
 
 def half_up_mean(total: Column, count: Column, *, scale: int, places: int, result_type: str) -> Column:

@@ -9,19 +9,23 @@ half-up rounding and calendar arithmetic in that dialect.
 from __future__ import annotations
 
 
-def half_up(num: str, den: str, *, places: int = 2, factor: int = 100) -> str:
-    """``num * factor / den`` rounded half up, for integer expressions, NULL unless den > 0."""
+def half_up(num: str, den: str, *, places: int = 2, factor: int = 100, nonzero: bool = False) -> str:
+    """``num * factor / den`` rounded half up, for integer expressions.
+
+    NULL unless den > 0, or unless den <> 0 with ``nonzero``.
+    """
     n = f"(CAST({num} AS HUGEINT) * {factor * 10**places})"
     d = f"CAST({den} AS HUGEINT)"
+    cond = f"{d} <> 0" if nonzero else f"{d} > 0"
     return (
-        f"(CASE WHEN {d} > 0 THEN CAST(sign({n}) * ((2 * abs({n}) + {d}) // (2 * {d})) AS DOUBLE)"
-        f" / {10**places} END)"
+        f"(CASE WHEN {cond} THEN CAST(sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d})))"
+        f" AS DOUBLE) / {10**places} END)"
     )
 
 
-def pct(num: str, den: str) -> str:
+def pct(num: str, den: str, *, nonzero: bool = False) -> str:
     """Half-up percentage at 2 decimals as DECIMAL(27,2)."""
-    return f"CAST({half_up(num, den)} AS DECIMAL(27,2))"
+    return f"CAST({half_up(num, den, nonzero=nonzero)} AS DECIMAL(27,2))"
 
 
 def cents(x: str) -> str:
@@ -40,3 +44,9 @@ def whole_days(a: str, b: str) -> str:
 def whole_months(a: str, b: str) -> str:
     e = f"(CAST({b} AS DATE) - CAST(CAST({b} AS TIME) < CAST({a} AS TIME) AS INTEGER))"
     return f"(date_diff('month', CAST({a} AS DATE), {e}) - CAST(day({e}) < day({a}) AS INTEGER))"
+
+
+def mean(x: str, *, scale: int, places: int) -> str:
+    """Half-up mean of a ``scale``-decimal column over its non-NULL rows, as DOUBLE."""
+    total = f"CAST(SUM({x}) * {10**scale} AS HUGEINT)"
+    return f"({half_up(total, f'COUNT({x})', places=places - scale, factor=1)} / {10**scale})"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronflow.operators import calendar, monthly, staging
-from patronflow.plans import mart
+from patronflow.plans import mart, metrics, reports
 from patronflow.sources.readers import read_raw, read_table
 
 AS_OF = "2025-03-01 00:00:00"
@@ -88,3 +88,97 @@ def monthly_engagement_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def creator_monthly_performance(spark: SparkSession, folder: str) -> DataFrame:
     return performance_table(spark, folder)
+
+
+# Metrics and health rules on the performance table
+
+
+def aggregate_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.aggregate_measures(performance_table(spark, folder))
+
+
+def platform_total_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.platform_total_mrr(performance_table(spark, folder))
+
+
+def total_platform_fees(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.total_platform_fees(performance_table(spark, folder))
+
+
+def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.total_revenue(performance_table(spark, folder))
+
+
+def platform_take_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.platform_take_rate(performance_table(spark, folder))
+
+
+def rollup_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.rollup_measures(performance_table(spark, folder))
+
+
+def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.kpi_summary(performance_table(spark, folder))
+
+
+def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.threshold_alerts(performance_table(spark, folder))
+
+
+def health_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.health_bands(performance_table(spark, folder))
+
+
+# Reports
+
+
+def top_creators_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_creators_by_revenue(performance_table(spark, folder))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.table_row_counts(read_raw(spark, folder))
+
+
+def creator_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.creator_profiles(staging.stage_creators(read_table(spark, folder, "creators"), AS_OF))
+
+
+def pledge_status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.pledge_status_distribution(read_table(spark, folder, "pledges"))
+
+
+def transaction_status_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.transaction_status_totals(read_table(spark, folder, "pledge_transactions"))
+
+
+def top_creators_by_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_creators_by_mrr(performance_table(spark, folder))
+
+
+def monthly_platform_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_platform_trends(performance_table(spark, folder))
+
+
+def churn_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.churn_by_category(performance_table(spark, folder))
+
+
+def take_rate_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.take_rate_by_plan(performance_table(spark, folder))
+
+
+def payment_success_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.payment_success_trend(performance_table(spark, folder))
+
+
+def engagement_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.engagement_by_category(performance_table(spark, folder))
+
+
+def high_performing_creators(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.high_performing_creators(performance_table(spark, folder))
+
+
+def preview(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.preview(read_table(spark, folder, "creators"), 10, "creator_id")
