@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronflow.operators import calendar, monthly, staging
+from patronflow.operators import audits, calendar, monthly, quality, staging, versions
 from patronflow.plans import mart, metrics, reports
+from patronflow.session import new_output_dir
 from patronflow.sources.readers import read_raw, read_table
+from patronflow.sources.writers import materialize
 
 AS_OF = "2025-03-01 00:00:00"
 
@@ -182,3 +184,92 @@ def high_performing_creators(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     return reports.preview(read_table(spark, folder, "creators"), 10, "creator_id")
+
+
+# Data tests
+
+
+def _staged_models(spark: SparkSession, folder: str, with_mart: bool = True) -> dict[str, DataFrame]:
+    raw = read_raw(spark, folder)
+    staged = mart.stage_all(raw, AS_OF)
+    models = {staging.STAGED_NAMES[t]: df for t, df in staged.by_name().items()}
+    if with_mart:
+        perf = mart.creator_monthly_performance(staged, AS_OF)
+        models[mart.MART_NAME] = materialize(spark, perf, mart.MART_NAME)
+    return models
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(read_raw(spark, folder).by_name())
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(read_raw(spark, folder).by_name())
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_accepted_values(mart.stage_all(read_raw(spark, folder), AS_OF).by_name())
+
+
+def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_relationship(read_raw(spark, folder).by_name())
+
+
+def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.run_data_tests(_staged_models(spark, folder))
+
+
+def store_failures(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    root = target or new_output_dir(spark, "test_failures")
+    return quality.store_failures(spark, _staged_models(spark, folder), root)
+
+
+def orphaned_pledges(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphaned_pledges(read_table(spark, folder, "pledges"), read_table(spark, folder, "creators"))
+
+
+def amount_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.amount_discrepancies(read_table(spark, folder, "pledge_transactions"))
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.source_freshness(read_raw(spark, folder).by_name(), AS_OF)
+
+
+# Audits and versions
+
+
+def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.foreign_key_audit(read_raw(spark, folder))
+
+
+def first_pledge_audit(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw(spark, folder)
+    return audits.first_pledge_audit(raw.patrons, raw.creators, raw.pledges)
+
+
+def payment_amount_audit(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw(spark, folder)
+    return audits.payment_amount_audit(raw.transactions, raw.pledges)
+
+
+def engagement_without_pledge(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw(spark, folder)
+    return audits.engagement_without_pledge(raw.events, raw.pledges)
+
+
+def value_sanity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.value_sanity_audit(read_raw(spark, folder), AS_OF)
+
+
+def plan_fee_audit(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw(spark, folder)
+    return audits.plan_fee_audit(raw.transactions, raw.creators)
+
+
+def current_pledges(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.current_pledges(read_table(spark, folder, "pledges"))
+
+
+def pledge_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.pledge_status_history(read_table(spark, folder, "pledges"))
