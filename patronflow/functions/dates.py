@@ -55,7 +55,7 @@ def whole_hours(start: Column | str, end: Column | str) -> Column:
 def add_months_ts(ts: Column | str, months: Column | int) -> Column:
     """``ts`` plus a number of calendar months, keeping the time of day (end-of-month clamps)."""
     m = months if isinstance(months, Column) else F.lit(months)
-    return F.timestampadd("MONTH", m, _col(ts))
+    return F.timestamp_add("MONTH", m, _col(ts))
 
 
 def _col(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronflow.operators import audits, calendar, monthly, quality, staging, versions
-from patronflow.plans import mart, metrics, reports
+from patronflow.plans import insights, mart, metrics, reports
 from patronflow.session import new_output_dir
 from patronflow.sources.readers import read_raw, read_table
 from patronflow.sources.writers import materialize
@@ -273,3 +273,78 @@ def current_pledges(spark: SparkSession, folder: str) -> DataFrame:
 
 def pledge_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return versions.pledge_status_history(read_table(spark, folder, "pledges"))
+
+
+# Insights
+
+
+def creator_size_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.creator_size_segments(performance_table(spark, folder))
+
+
+def churn_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.churn_by_tenure(read_table(spark, folder, "pledges"), AS_OF)
+
+
+def churn_reason_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.churn_reason_mix(read_table(spark, folder, "pledges"))
+
+
+def payment_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.payment_recovery(read_table(spark, folder, "pledge_transactions"))
+
+
+def engagement_churn_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.engagement_churn_correlation(performance_table(spark, folder))
+
+
+def churn_by_posting_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.churn_by_posting_cadence(performance_table(spark, folder))
+
+
+def engagement_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw(spark, folder)
+    return insights.engagement_by_tier(raw.pledges, raw.transactions, raw.tiers, raw.events)
+
+
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.revenue_concentration(performance_table(spark, folder))
+
+
+def seasonality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw(spark, folder)
+    return insights.seasonality_profile(raw.pledges, raw.events, raw.transactions)
+
+
+def mrr_change_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.mrr_change_attribution(performance_table(spark, folder))
+
+
+def daily_decline_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.daily_decline_spikes(read_table(spark, folder, "pledge_transactions"))
+
+
+def coherence_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.coherence_summary(performance_table(spark, folder))
+
+
+def creator_departures(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw(spark, folder)
+    return insights.creator_departures(mart.build_performance(raw, AS_OF), staging.stage_creators(raw.creators, AS_OF))
+
+
+def category_mrr_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.category_mrr_trend(performance_table(spark, folder))
+
+
+def creator_health_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.creator_health_scorecard(performance_table(spark, folder))
+
+
+def approx_engaged_patrons(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.approx_engaged_patrons(read_table(spark, folder, "engagement_events"))
+
+
+def pledge_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw(spark, folder)
+    return insights.pledge_amount_quantiles(raw.pledges, raw.creators)

@@ -257,7 +257,11 @@ CURRENT_PLEDGES_SQL = """
 SELECT pledge_id, patron_id, creator_id, tier_id, pledge_amount_usd, pledge_status, is_first_pledge,
        started_at, ended_at, pause_started_at, churn_reason, _loaded_at
 FROM (SELECT *, row_number() OVER (PARTITION BY pledge_id ORDER BY _loaded_at DESC NULLS LAST,
-                                   (ended_at IS NOT NULL) DESC, pledge_status DESC) AS rn
+                                   (ended_at IS NOT NULL) DESC, pledge_status DESC NULLS LAST,
+                                   patron_id DESC NULLS LAST, creator_id DESC NULLS LAST, tier_id DESC NULLS LAST,
+                                   pledge_amount_usd DESC NULLS LAST, is_first_pledge DESC NULLS LAST,
+                                   started_at DESC NULLS LAST, ended_at DESC NULLS LAST,
+                                   pause_started_at DESC NULLS LAST, churn_reason DESC NULLS LAST) AS rn
       FROM pledges)
 WHERE rn = 1
 """
