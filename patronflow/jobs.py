@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronflow.operators import audits, calendar, monthly, quality, staging, versions
-from patronflow.plans import insights, mart, metrics, reports
+from patronflow.plans import build, insights, mart, metrics, reports
+from patronflow.sources import conform, schemas, views, writers
 from patronflow.session import new_output_dir
 from patronflow.sources.readers import read_raw, read_table
 from patronflow.sources.writers import materialize
@@ -348,3 +349,73 @@ def approx_engaged_patrons(spark: SparkSession, folder: str) -> DataFrame:
 def pledge_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw(spark, folder)
     return insights.pledge_amount_quantiles(raw.pledges, raw.creators)
+
+
+# Loading, publishing and table layout
+
+
+def load_raw_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Conform and write the raw layer; one row of counts per table."""
+    root = target or new_output_dir(spark, "raw_layer")
+    return conform.load_raw_tables(spark, read_raw(spark, folder).by_name(), root, AS_OF)
+
+
+def conform_raw(spark: SparkSession, folder: str, table: str = "pledges") -> DataFrame:
+    """Conformed rows of one raw table (rows missing required values split off)."""
+    return conform.conform_raw(read_table(spark, folder, table), table, AS_OF).loaded
+
+
+def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw(spark, folder)
+    staged = mart.stage_all(raw, AS_OF)
+    perf = materialize(spark, mart.creator_monthly_performance(staged, AS_OF), mart.MART_NAME)
+    return views.publish_views(
+        spark,
+        {
+            "raw": raw.by_name(),
+            "staging": {staging.STAGED_NAMES[t]: df for t, df in staged.by_name().items()},
+            "marts": {mart.MART_NAME: perf},
+        },
+    )
+
+
+def write_month_partitioned(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store pledges, transactions and events in month folders; rows per table and month as stored."""
+    from pyspark.sql import functions as F
+
+    root = target or new_output_dir(spark, "by_month")
+    parts = []
+    for table, ts in schemas.EVENT_TIME.items():
+        path = writers.write_month_partitioned(read_table(spark, folder, table), ts, f"{root}/{table}")
+        parts.append(
+            spark.read.parquet(path)
+            .groupBy(F.col("month").cast("date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table).alias("table_name"), "month", "rows")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Clustering columns of each table that is rewritten Z-ordered.
+ZORDER = {
+    "pledge_transactions": ["creator_id", "transaction_at"],
+    "pledges": ["creator_id", "patron_id", "started_at"],
+    "creators": ["creator_id", "category"],
+}
+
+
+def write_zordered(spark: SparkSession, folder: str, target: str | None = None, n_files: int = 8) -> DataFrame:
+    """Rewrite the clustered tables at new paths; returns the transactions as stored."""
+    root = target or new_output_dir(spark, "zordered")
+    for table, cols in ZORDER.items():
+        writers.write_zordered(read_table(spark, folder, table), cols, f"{root}/{table}", n_files)
+    return spark.read.schema(schemas.export_schema("pledge_transactions")).parquet(f"{root}/pledge_transactions")
+
+
+def daily_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load, stage, rebuild the performance table and run the data tests on what was written."""
+    root = target or new_output_dir(spark, "daily_build")
+    return build.daily_build(spark, read_raw(spark, folder).by_name(), root, AS_OF)

@@ -80,3 +80,24 @@ def pledge_status_history(pledges: DataFrame) -> DataFrame:
         F.lead("valid_from").over(w2).alias("valid_to"),
         F.lead("valid_from").over(w2).isNull().alias("is_current"),
     )
+
+
+# Plain-SQL statement of the current transactions, with the same full tie-break.
+CURRENT_TRANSACTIONS_SQL = """
+SELECT transaction_id, pledge_id, patron_id, creator_id, transaction_type, transaction_status, gross_amount_usd,
+       platform_fee_usd, processing_fee_usd, net_amount_usd, payment_method, failure_reason, transaction_at,
+       _loaded_at
+FROM (SELECT *, row_number() OVER (
+          PARTITION BY transaction_id
+          ORDER BY _loaded_at DESC NULLS LAST,
+                   CASE transaction_status WHEN 'succeeded' THEN 3 WHEN 'refunded' THEN 2 WHEN 'failed' THEN 1
+                        WHEN 'pending' THEN 0 ELSE -1 END DESC,
+                   pledge_id DESC NULLS LAST, patron_id DESC NULLS LAST, creator_id DESC NULLS LAST,
+                   transaction_type DESC NULLS LAST, transaction_status DESC NULLS LAST,
+                   gross_amount_usd DESC NULLS LAST, platform_fee_usd DESC NULLS LAST,
+                   processing_fee_usd DESC NULLS LAST, net_amount_usd DESC NULLS LAST,
+                   payment_method DESC NULLS LAST, failure_reason DESC NULLS LAST,
+                   transaction_at DESC NULLS LAST) AS rn
+      FROM pledge_transactions)
+WHERE rn = 1
+"""

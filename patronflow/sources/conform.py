@@ -97,3 +97,22 @@ def read_loaded(spark: SparkSession, target: str, table: str) -> DataFrame:
     """A table of the written raw layer, in its declared column order."""
     df = spark.read.parquet(f"{target.rstrip('/')}/raw/{table}")
     return df.select(*[f.name for f in schemas.raw_schema(table).fields])
+
+
+# Plain-SQL statements over the raw exports.
+
+CONFORM_RAW_PLEDGES_SQL = """
+SELECT pledge_id, patron_id, creator_id, tier_id, pledge_amount_usd, pledge_status, is_first_pledge, started_at,
+       ended_at, pause_started_at, churn_reason, COALESCE(_loaded_at, TIMESTAMP '2025-03-01 00:00:00') AS _loaded_at
+FROM pledges
+WHERE pledge_id IS NOT NULL AND patron_id IS NOT NULL AND creator_id IS NOT NULL
+  AND pledge_amount_usd IS NOT NULL AND pledge_status IS NOT NULL AND started_at IS NOT NULL
+"""
+
+LOAD_RAW_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows_read, "
+    f"COUNT(CASE WHEN {' AND '.join(f'{c} IS NOT NULL' for c in schemas.REQUIRED[t])} THEN 1 END) AS rows_loaded, "
+    f"COUNT(CASE WHEN NOT ({' AND '.join(f'{c} IS NOT NULL' for c in schemas.REQUIRED[t])}) THEN 1 END) "
+    f"AS rows_rejected FROM {t}"
+    for t in schemas.TABLES
+)

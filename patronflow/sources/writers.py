@@ -64,13 +64,14 @@ def _order_proxy(c: Column, dtype: T.DataType) -> Column:
     return c.cast("double")
 
 
-def zorder_key(df: DataFrame, cols: list[str], bits: int = 10) -> Column:
+def zorder_key(df: DataFrame, cols: list[str], bits: int = 10, rel_error: float = 0.001) -> Column:
     """Interleaved-bit clustering key over 1 to 3 columns.
 
     Each column is mapped to one of ``2**bits`` approximately equal-sized
-    buckets using quantile boundaries computed in one aggregate (a scalar
-    subquery, so nothing is collected to the driver); the bucket numbers are
-    then bit-interleaved. NULLs sort into bucket 0.
+    buckets by quantile boundaries; the bucket numbers are then
+    bit-interleaved. The boundaries come from one approximate-quantile pass,
+    whose result is at most ``2**bits - 1`` numbers per column whatever the
+    table size. NULLs sort into bucket 0.
     """
     if not 1 <= len(cols) <= 3:
         raise ValueError("cluster on 1 to 3 columns")
@@ -78,13 +79,13 @@ def zorder_key(df: DataFrame, cols: list[str], bits: int = 10) -> Column:
     n = 2**bits
     probs = [i / n for i in range(1, n)]
     proxies = {c: _order_proxy(F.col(c), types[c]) for c in cols}
-    bounds = df.select(*[proxies[c].alias(c) for c in cols]).agg(
-        F.struct(*[F.percentile_approx(c, probs, 10000).alias(c) for c in cols]).alias("b")
-    ).scalar()
+    names = [f"_p{j}" for j in range(len(cols))]
+    bounds = df.select(*[proxies[c].alias(nm) for c, nm in zip(cols, names)]).approxQuantile(names, probs, rel_error)
     key = F.lit(0).cast("long")
     for j, c in enumerate(cols):
         v = proxies[c]
-        bucket = F.coalesce(F.size(F.filter(bounds[c], lambda b: b < v)), F.lit(0)).cast("long")
+        edges = F.array(*[F.lit(float(b)) for b in sorted(set(bounds[j]))]) if bounds[j] else F.array().cast("array<double>")
+        bucket = F.size(F.filter(edges, lambda b: b < v)).cast("long")
         bucket = F.when(v.isNull(), F.lit(0).cast("long")).otherwise(bucket)
         for i in range(bits):
             bit = F.shiftright(bucket, i).bitwiseAND(F.lit(1))
@@ -117,3 +118,13 @@ def compact_files(spark: SparkSession, src: str, dst: str, rows_per_file: int =
     tasks = max(1, total // rows_per_file)
     df.repartition(tasks).write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(dst)
     return dst
+
+
+# Plain-SQL statement of the month partitions written for the three fact tables.
+WRITE_MONTH_PARTITIONED_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(date_trunc('month', {ts}) AS DATE) AS month, COUNT(*) AS rows "
+    f"FROM {t} GROUP BY 2"
+    for t, ts in (("pledges", "started_at"), ("pledge_transactions", "transaction_at"), ("engagement_events", "event_at"))
+)
+
+WRITE_ZORDERED_SQL = "SELECT * FROM pledge_transactions"
