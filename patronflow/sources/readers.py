@@ -10,6 +10,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patronflow.sources import schemas
 
@@ -64,20 +66,34 @@ def read_raw(spark: SparkSession, folder: str) -> RawTables:
     return RawTables.from_frames({t: read_table(spark, folder, t) for t in schemas.TABLES})
 
 
+# Marker for a quoted empty field while reading CSV, so '' and NULL stay apart.
+_EMPTY_MARK = "\u0000"
+
+
 def load_seed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one table exported as CSV with a header row, using its declared schema.
 
-    Empty fields are NULL; quoted fields may hold commas, quotes and line breaks.
-    A field that does not parse as its declared type fails the job.
+    An empty field is NULL and a quoted empty field is the empty string;
+    quoted fields may hold commas, quotes and line breaks. A field that does
+    not parse as its declared type fails the job.
     """
-    return (
-        spark.read.schema(schemas.export_schema(table))
+    schema = schemas.export_schema(table)
+    df = (
+        spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("enforceSchema", False)
         .csv(path)
     )
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c).alias(f.name)
+        cols.append(c)
+    return df.select(*cols)
