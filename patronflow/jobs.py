@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronflow.operators import audits, calendar, monthly, quality, staging, versions
-from patronflow.plans import build, insights, mart, metrics, reports
+from patronflow.plans import build, forecasts, insights, mart, metrics, reports
 from patronflow.sources import conform, schemas, views, writers
 from patronflow.session import new_output_dir
 from patronflow.sources.readers import read_raw, read_table
@@ -419,3 +419,14 @@ def daily_build(spark: SparkSession, folder: str, target: str | None = None) ->
     """Load, stage, rebuild the performance table and run the data tests on what was written."""
     root = target or new_output_dir(spark, "daily_build")
     return build.daily_build(spark, read_raw(spark, folder).by_name(), root, AS_OF)
+
+
+# Forecasts
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.revenue_forecast(performance_table(spark, folder))
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.churn_prediction(performance_table(spark, folder))
