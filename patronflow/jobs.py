@@ -430,3 +430,12 @@ def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.churn_prediction(performance_table(spark, folder))
+
+
+def patron_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw(spark, folder)
+    return insights.patron_cohort_retention(raw.pledges, raw.transactions)
+
+
+def patron_value_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.patron_value_mix(staging.stage_patrons(read_table(spark, folder, "patrons"), AS_OF))

@@ -426,6 +426,38 @@ def creator_health_scorecard(mart: DataFrame, segments=None) -> DataFrame:
     )
 
 
+def patron_cohort_retention(pledges: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Share of each patron cohort still billed k months after its first billed month.
+
+    A patron is billed in a month when any of its pledges has a transaction
+    in that month (any type or status, as in the pledge metrics). Patron
+    months are reduced to distinct (patron, month) pairs before the cohort
+    join, so the work is proportional to patron-months, not transactions.
+    """
+    patron_months = (
+        pledges.where(F.col("patron_id").isNotNull())
+        .select("pledge_id", "patron_id")
+        .join(billed_pledge_months(transactions).select("pledge_id", "month_start_date"), "pledge_id")
+        .select("patron_id", "month_start_date")
+        .distinct()
+    )
+    cohorts = patron_months.groupBy("patron_id").agg(F.min("month_start_date").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_patrons"))
+    offset = F.months_between("month_start_date", "cohort_month").cast("int")
+    retained = (
+        patron_months.join(cohorts, "patron_id")
+        .groupBy("cohort_month", offset.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("retained_patrons"))
+    )
+    return retained.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "cohort_patrons",
+        "retained_patrons",
+        half_up_pct(F.col("retained_patrons"), F.col("cohort_patrons")).alias("retention_pct"),
+    )
+
+
 def approx_engaged_patrons(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct engaged patrons per creator and month (HyperLogLog++ sketches)."""
     return events.groupBy("creator_id", month_start("event_at").alias("month_start_date")).agg(
@@ -657,3 +689,19 @@ SELECT creator_id, creator_name, creator_category, plan_type, month_start_date,
           + (CASE WHEN decline_rate_pct > 15 THEN 1 ELSE 0 END) AS INTEGER) AS alerts
 FROM mart WHERE month_start_date = {_LATEST}
 """
+
+PATRON_COHORT_RETENTION_SQL = f"""
+WITH pm AS (
+    SELECT DISTINCT p.patron_id, {q.month('t.transaction_at')} AS m
+    FROM pledges p JOIN pledge_transactions t ON p.pledge_id = t.pledge_id
+    WHERE p.patron_id IS NOT NULL),
+c AS (SELECT patron_id, MIN(m) AS cohort_month FROM pm GROUP BY 1),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_patrons FROM c GROUP BY 1),
+r AS (
+    SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, pm.m) AS INTEGER) AS months_since,
+           COUNT(*) AS retained_patrons
+    FROM pm JOIN c ON pm.patron_id = c.patron_id GROUP BY 1, 2)
+SELECT r.cohort_month, r.months_since, s.cohort_patrons, r.retained_patrons,
+       {q.pct('r.retained_patrons', 's.cohort_patrons')} AS retention_pct
+FROM r JOIN s ON r.cohort_month = s.cohort_month
+"""

@@ -197,6 +197,22 @@ def high_performing_creators(mart: DataFrame, min_rate: float = 50, min_mrr: flo
     )
 
 
+def patron_value_mix(staged_patrons: DataFrame) -> DataFrame:
+    """Patrons, recorded lifetime spend and mean spend per value tier (staged defaults applied)."""
+    return staged_patrons.groupBy("patron_value_tier").agg(
+        F.count(F.lit(1)).alias("patrons"),
+        _sum_usd("lifetime_spend_usd").alias("lifetime_spend_usd"),
+        half_up_ratio(
+            F.sum("lifetime_spend_usd"),
+            F.count("lifetime_spend_usd"),
+            num_scale=2,
+            factor=1,
+            places=2,
+            result_type="decimal(16,2)",
+        ).alias("avg_spend_usd"),
+    )
+
+
 def preview(df: DataFrame, n: int = 10, order_by: str | None = None) -> DataFrame:
     """The first n rows of a table in key order (first column unless given)."""
     return df.orderBy(order_by or df.columns[0]).limit(n)
@@ -295,3 +311,14 @@ ORDER BY gross_mrr_usd DESC, creator_id
 """
 
 PREVIEW_SQL = "SELECT * FROM creators ORDER BY creator_id LIMIT 10"
+
+PATRON_VALUE_MIX_SQL = f"""
+WITH sp AS (
+    SELECT COALESCE(lifetime_spend_usd, 0) AS spend,
+           CASE WHEN lifetime_spend_usd >= 1000 THEN 'whale' WHEN lifetime_spend_usd >= 500 THEN 'high_value'
+                WHEN lifetime_spend_usd >= 100 THEN 'regular' ELSE 'casual' END AS patron_value_tier
+    FROM patrons)
+SELECT patron_value_tier, COUNT(*) AS patrons, CAST(SUM(spend) AS DECIMAL(22,2)) AS lifetime_spend_usd,
+       CAST({q.mean('spend', scale=2, places=2)} AS DECIMAL(16,2)) AS avg_spend_usd
+FROM sp GROUP BY 1
+"""

@@ -75,6 +75,8 @@ CASES = [
     (jobs.publish_views, build.PUBLISH_VIEWS_SQL),
     (jobs.write_month_partitioned, writers.WRITE_MONTH_PARTITIONED_SQL),
     (jobs.write_zordered, writers.WRITE_ZORDERED_SQL),
+    (jobs.patron_cohort_retention, insights.PATRON_COHORT_RETENTION_SQL),
+    (jobs.patron_value_mix, reports.PATRON_VALUE_MIX_SQL),
 ]
 
 # The jobs most sensitive to odd rows (NULLs, repeats, odd spellings) also run on the odd copy.
@@ -93,6 +95,8 @@ ODD_CASES = {
     "plan_fee_audit",
     "load_raw_tables",
     "conform_raw",
+    "patron_cohort_retention",
+    "patron_value_mix",
 }
 
 
