@@ -21,10 +21,19 @@ AS_OF = "2025-03-01 00:00:00"
 
 
 def performance_table(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
-    """The creator-by-month performance table over the raw tables of ``folder``."""
+    """The creator-by-month performance table over the raw tables of ``folder`` (lazy)."""
     return mart.build_performance(read_raw(spark, folder), as_of)
 
 
+def stored_performance_table(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    """The performance table written once under the shared folder and read back.
+
+    Jobs that read the table more than once (a latest-month subquery, a
+    self-join) use this, so the table is computed a single time.
+    """
+    return materialize(spark, performance_table(spark, folder, as_of), mart.MART_NAME)
+
+
 # Staging
 
 
@@ -156,7 +165,7 @@ def transaction_status_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_creators_by_mrr(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_creators_by_mrr(performance_table(spark, folder))
+    return reports.top_creators_by_mrr(stored_performance_table(spark, folder))
 
 
 def monthly_platform_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +189,7 @@ def engagement_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_performing_creators(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.high_performing_creators(performance_table(spark, folder))
+    return reports.high_performing_creators(stored_performance_table(spark, folder))
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +289,7 @@ def pledge_status_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def creator_size_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.creator_size_segments(performance_table(spark, folder))
+    return insights.creator_size_segments(stored_performance_table(spark, folder))
 
 
 def churn_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,7 +305,7 @@ def payment_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def engagement_churn_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.engagement_churn_correlation(performance_table(spark, folder))
+    return insights.engagement_churn_correlation(stored_performance_table(spark, folder))
 
 
 def churn_by_posting_cadence(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,7 +327,7 @@ def seasonality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mrr_change_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.mrr_change_attribution(performance_table(spark, folder))
+    return insights.mrr_change_attribution(stored_performance_table(spark, folder))
 
 
 def daily_decline_spikes(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,15 +340,17 @@ def coherence_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def creator_departures(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw(spark, folder)
-    return insights.creator_departures(mart.build_performance(raw, AS_OF), staging.stage_creators(raw.creators, AS_OF))
+    return insights.creator_departures(
+        stored_performance_table(spark, folder), staging.stage_creators(raw.creators, AS_OF)
+    )
 
 
 def category_mrr_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.category_mrr_trend(performance_table(spark, folder))
+    return insights.category_mrr_trend(stored_performance_table(spark, folder))
 
 
 def creator_health_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.creator_health_scorecard(performance_table(spark, folder))
+    return insights.creator_health_scorecard(stored_performance_table(spark, folder))
 
 
 def approx_engaged_patrons(spark: SparkSession, folder: str) -> DataFrame:
@@ -425,11 +436,11 @@ def daily_build(spark: SparkSession, folder: str, target: str | None = None) ->
 
 
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return forecasts.revenue_forecast(performance_table(spark, folder))
+    return forecasts.revenue_forecast(stored_performance_table(spark, folder))
 
 
 def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    return forecasts.churn_prediction(performance_table(spark, folder))
+    return forecasts.churn_prediction(stored_performance_table(spark, folder))
 
 
 def patron_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
