@@ -69,10 +69,8 @@ def upsert_batches(
     schema = export_schema("pledge_transactions")
     while pending and (max_passes is None or passes < max_passes):
         group, pending = pending[:batches_per_pass], pending[batches_per_pass:]
-        incoming = None
-        for _, path in group:
-            df = spark.read.schema(schema).parquet(path)
-            incoming = df if incoming is None else incoming.unionByName(df)
+        # One scan over all folders of the pass keeps the plan small however many batches wait.
+        incoming = spark.read.schema(schema).parquet(*[path for _, path in group])
         incoming = incoming.withColumn(PARTITION, month_start("transaction_at"))
         months = [r[PARTITION] for r in incoming.select(PARTITION).distinct().collect()]
         current = _read_table(spark, table)
