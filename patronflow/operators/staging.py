@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronflow.functions import sqltext as q
 from patronflow.functions.classify import (
     access_type,
     engagement_weight,
@@ -175,3 +176,81 @@ STAGED_NAMES = {
     "posts": "stg_posts",
     "engagement_events": "stg_engagement_events",
 }
+
+
+# Plain-SQL statements of the staged relations over the raw tables.
+
+_AS_OF = "TIMESTAMP '2025-03-01 00:00:00'"
+
+STAGE_CREATORS_SQL = f"""
+SELECT creator_id, creator_name, email, category, subcategory, country_code,
+       COALESCE(currency_code, 'USD') AS currency_code, COALESCE(plan_type, 'pro') AS plan_type,
+       COALESCE(is_nsfw, false) AS is_nsfw, COALESCE(is_verified, false) AS is_verified,
+       created_at, first_pledge_received_at, last_post_at, COALESCE(status, 'active') AS status,
+       {q.whole_days('created_at', f'COALESCE(first_pledge_received_at, {_AS_OF})')} AS days_to_first_pledge,
+       {q.whole_months('created_at', _AS_OF)} AS account_age_months,
+       {_AS_OF} AS _stg_loaded_at
+FROM creators
+"""
+
+STAGE_PATRONS_SQL = f"""
+SELECT patron_id, patron_name, email, country_code, created_at, first_pledge_at,
+       COALESCE(lifetime_spend_usd, 0) AS lifetime_spend_usd, COALESCE(status, 'active') AS status,
+       {q.whole_months('created_at', _AS_OF)} AS account_age_months,
+       CASE WHEN lifetime_spend_usd >= 1000 THEN 'whale' WHEN lifetime_spend_usd >= 500 THEN 'high_value'
+            WHEN lifetime_spend_usd >= 100 THEN 'regular' ELSE 'casual' END AS patron_value_tier,
+       {_AS_OF} AS _stg_loaded_at
+FROM patrons
+"""
+
+STAGE_TIERS_SQL = f"""
+SELECT tier_id, creator_id, tier_name, tier_rank, price_usd, description, COALESCE(is_active, true) AS is_active,
+       created_at, archived_at,
+       CASE WHEN price_usd <= 5 THEN 'micro' WHEN price_usd <= 15 THEN 'standard' WHEN price_usd <= 30 THEN 'premium'
+            ELSE 'whale' END AS price_bucket,
+       {_AS_OF} AS _stg_loaded_at
+FROM tiers
+"""
+
+STAGE_PLEDGES_SQL = f"""
+SELECT pledge_id, patron_id, creator_id, tier_id, pledge_amount_usd, pledge_status,
+       COALESCE(is_first_pledge, false) AS is_first_pledge, started_at, ended_at, pause_started_at, churn_reason,
+       _loaded_at, CAST(date_trunc('month', started_at) AS TIMESTAMP) AS pledge_month,
+       CASE WHEN pledge_status = 'active' THEN NULL
+            ELSE {q.whole_days('started_at', f'COALESCE(ended_at, {_AS_OF})')} END AS pledge_duration_days,
+       COALESCE(pledge_status = 'active' AND pause_started_at IS NULL, false) AS is_currently_active,
+       {_AS_OF} AS _stg_loaded_at
+FROM pledges
+"""
+
+STAGE_TRANSACTIONS_SQL = f"""
+SELECT *, CAST(date_trunc('month', transaction_at) AS TIMESTAMP) AS transaction_month,
+       CAST(date_trunc('day', transaction_at) AS TIMESTAMP) AS transaction_date,
+       CASE WHEN transaction_status = 'succeeded' AND gross_amount_usd > 0
+            THEN {q.pct(q.cents('platform_fee_usd'), q.cents('gross_amount_usd'))} END AS platform_fee_rate_pct,
+       CASE WHEN transaction_status = 'succeeded' AND gross_amount_usd > 0
+            THEN {q.pct(q.cents('processing_fee_usd'), q.cents('gross_amount_usd'))} END AS processing_fee_rate_pct,
+       CAST(CASE WHEN transaction_status = 'succeeded' THEN 1 ELSE 0 END AS INTEGER) AS is_successful,
+       {_AS_OF} AS _stg_loaded_at
+FROM pledge_transactions
+"""
+
+STAGE_POSTS_SQL = f"""
+SELECT post_id, creator_id, title, post_type, access_level, minimum_tier_id, published_at,
+       COALESCE(is_pinned, false) AS is_pinned,
+       CAST(date_trunc('month', published_at) AS TIMESTAMP) AS published_month,
+       CAST(date_trunc('day', published_at) AS TIMESTAMP) AS published_date,
+       CASE access_level WHEN 'public' THEN 'free' WHEN 'patrons_only' THEN 'paywalled'
+            WHEN 'tier_specific' THEN 'premium' ELSE 'unknown' END AS content_access_type,
+       {_AS_OF} AS _stg_loaded_at
+FROM posts
+"""
+
+STAGE_ENGAGEMENT_EVENTS_SQL = f"""
+SELECT *, CAST(date_trunc('month', event_at) AS TIMESTAMP) AS event_month,
+       CAST(date_trunc('day', event_at) AS TIMESTAMP) AS event_date,
+       CAST(CASE event_type WHEN 'view' THEN 1 WHEN 'like' THEN 3 WHEN 'comment' THEN 5 WHEN 'share' THEN 7
+                 ELSE 1 END AS INTEGER) AS engagement_weight,
+       {_AS_OF} AS _stg_loaded_at
+FROM engagement_events
+"""

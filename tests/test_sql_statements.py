@@ -6,11 +6,18 @@ import pytest
 
 from conftest import assert_same_rows
 from patronflow import jobs
-from patronflow.operators import audits, monthly, quality, versions
+from patronflow.operators import audits, monthly, quality, staging, versions
 from patronflow.plans import build, insights, mart, metrics, reports
 from patronflow.sources import conform, writers
 
 CASES = [
+    (jobs.stage_creators, staging.STAGE_CREATORS_SQL),
+    (jobs.stage_patrons, staging.STAGE_PATRONS_SQL),
+    (jobs.stage_tiers, staging.STAGE_TIERS_SQL),
+    (jobs.stage_pledges, staging.STAGE_PLEDGES_SQL),
+    (jobs.stage_transactions, staging.STAGE_TRANSACTIONS_SQL),
+    (jobs.stage_posts, staging.STAGE_POSTS_SQL),
+    (jobs.stage_engagement_events, staging.STAGE_ENGAGEMENT_EVENTS_SQL),
     (jobs.observed_months, mart.OBSERVED_MONTHS_SQL),
     (jobs.creator_month_grid, mart.CREATOR_MONTH_GRID_SQL),
     (jobs.monthly_pledge_metrics, monthly.MONTHLY_PLEDGE_METRICS_SQL),
@@ -81,6 +88,11 @@ CASES = [
 
 # The jobs most sensitive to odd rows (NULLs, repeats, odd spellings) also run on the odd copy.
 ODD_CASES = {
+    "stage_creators",
+    "stage_pledges",
+    "stage_transactions",
+    "stage_posts",
+    "stage_engagement_events",
     "creator_monthly_performance",
     "monthly_pledge_metrics",
     "run_data_tests",
