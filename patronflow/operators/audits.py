@@ -8,7 +8,7 @@ sums, so a key that holds a large share of rows costs one row in the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronflow.functions.classify import PLAN_FEE_RATES
@@ -136,40 +136,37 @@ def engagement_without_pledge(events: DataFrame, pledges: DataFrame) -> DataFram
 
 
 def value_sanity_audit(raw: RawTables, as_of=None) -> DataFrame:
-    """Counts of rows breaking basic value rules, one row per rule and table (0 included)."""
+    """Counts of rows breaking basic value rules, one row per rule and table (0 included).
+
+    Row-level rules of a table are counted in a single pass over it.
+    """
     now = as_of_lit(as_of)
     frames = raw.by_name()
-    parts = []
+    rules: dict[str, list[tuple[str, Column]]] = {}
     for name, df in frames.items():
         ts_cols = [f.name for f in df.schema.fields if f.dataType.typeName() in ("timestamp_ntz", "timestamp")]
         future = F.lit(False)
         for c in ts_cols:
             future = future | F.coalesce(F.col(c) > now, F.lit(False))
-        parts.append(
-            df.agg(F.count_if(future).alias("violations")).select(
-                F.lit("future_timestamp").alias("rule"), F.lit(name).alias("table_name"), "violations"
-            )
-        )
-    amounts = [
-        ("tiers", raw.tiers, F.col("price_usd")),
-        ("pledges", raw.pledges, F.col("pledge_amount_usd")),
+        rules[name] = [("future_timestamp", future)]
+    rules["tiers"].append(("non_positive_amount", F.col("price_usd") <= 0))
+    rules["pledges"].append(("non_positive_amount", F.col("pledge_amount_usd") <= 0))
+    rules["pledges"].append(("pledge_ends_before_start", F.col("ended_at") < F.col("started_at")))
+    rules["pledge_transactions"].append(
         (
-            "pledge_transactions",
-            raw.transactions,
-            F.when(F.col("transaction_type") == F.lit("pledge_payment"), F.col("gross_amount_usd")),
-        ),
-    ]
-    for name, df, amount in amounts:
-        parts.append(
-            df.agg(F.count_if(amount <= 0).alias("violations")).select(
-                F.lit("non_positive_amount").alias("rule"), F.lit(name).alias("table_name"), "violations"
-            )
-        )
-    parts.append(
-        raw.pledges.agg(F.count_if(F.col("ended_at") < F.col("started_at")).alias("violations")).select(
-            F.lit("pledge_ends_before_start").alias("rule"), F.lit("pledges").alias("table_name"), "violations"
+            "non_positive_amount",
+            (F.col("transaction_type") == F.lit("pledge_payment")) & (F.col("gross_amount_usd") <= 0),
         )
     )
+    parts = []
+    for name, checks in rules.items():
+        counted = frames[name].agg(*[F.count_if(cond).alias(f"_{i}") for i, (_, cond) in enumerate(checks)])
+        stacked = F.explode(
+            F.array(
+                *[F.struct(F.lit(rule).alias("rule"), F.col(f"_{i}").alias("violations")) for i, (rule, _) in enumerate(checks)]
+            )
+        )
+        parts.append(counted.select(stacked.alias("s")).select("s.rule", F.lit(name).alias("table_name"), "s.violations"))
     created = raw.creators.select("creator_id", F.col("created_at").alias("_creator_created_at"))
     parts.append(
         raw.posts.select("creator_id", "published_at")

@@ -127,14 +127,24 @@ def check_unique(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_not_null(frames: dict[str, DataFrame]) -> DataFrame:
-    """Every row NULL in a required column, with the row's key (first column)."""
+    """Every row NULL in a required column, with the row's key (first column).
+
+    Each table is scanned once: a row yields one output row per required
+    column that is NULL in it.
+    """
     parts = []
+    by_table: dict[str, list[str]] = {}
     for t, c in NOT_NULL_RULES:
+        by_table.setdefault(t, []).append(c)
+    for t, cols in by_table.items():
         df = frames[t]
+        missing = F.filter(
+            F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]), lambda x: x.isNotNull()
+        )
         parts.append(
-            not_null_violations(df, c).select(
-                F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(df.columns[0]).alias("row_key")
-            )
+            df.select(F.col(df.columns[0]).alias("row_key"), missing.alias("_missing"))
+            .where(F.size("_missing") > 0)
+            .select(F.lit(t).alias("table_name"), F.explode("_missing").alias("column_name"), "row_key")
         )
     return _union(parts)
 
