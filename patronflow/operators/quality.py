@@ -290,14 +290,19 @@ def test_failures(t: DataTest, models: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown test {t.test}")
 
 
-def run_data_tests(models: dict[str, DataFrame], tests: list[DataTest] | None = None) -> DataFrame:
+def run_data_tests(
+    models: dict[str, DataFrame], tests: list[DataTest] | None = None, only_models: tuple[str, ...] | None = None
+) -> DataFrame:
     """Failure count per declared test; a failing test does not stop the others.
 
     unique counts values occurring twice or more, not_null NULL rows,
     accepted_values distinct disallowed values, relationships orphaned rows.
-    Not-NULL tests of one model share a single pass over it.
+    Not-NULL tests of one model share a single pass over it. ``only_models``
+    restricts the run to the tests of the named models.
     """
     tests = tests if tests is not None else DATA_TESTS
+    if only_models is not None:
+        tests = [t for t in tests if t.model in only_models]
     parts = []
     nn_by_model: dict[str, list[DataTest]] = {}
     for t in tests:
