@@ -38,6 +38,12 @@ def day_start_ts(ts: Column | str) -> Column:
     return F.to_date(_col(ts)).cast("timestamp_ntz")
 
 
+def hour_start_ts(ts: Column | str) -> Column:
+    """The clock hour of a zone-free timestamp, computed without any time-zone conversion."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def whole_days(start: Column | str, end: Column | str) -> Column:
     """Complete 24-hour periods from start to end, truncated toward zero."""
     return F.timestamp_diff("DAY", _col(start), _col(end))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from patronflow.functions.dates import hour_start_ts
 from patronflow.functions.numeric import half_up_pct
 from patronflow.operators.versions import latest_version, status_rank
 from patronflow.sources.schemas import export_schema
@@ -53,7 +54,7 @@ def hourly_declines(current: DataFrame) -> DataFrame:
         (F.col("transaction_type") == F.lit("pledge_payment"))
         & F.col("transaction_status").isin("succeeded", "failed")
     )
-    g = attempts.groupBy(F.date_trunc("hour", F.col("transaction_at")).cast("timestamp_ntz").alias("hour_start")).agg(
+    g = attempts.groupBy(hour_start_ts("transaction_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("transaction_status") == F.lit("failed")).alias("failed"),
     )
@@ -101,7 +102,7 @@ def start_transaction_stream(
             return
         # Hours this batch touched (bounded by the batch's time span), rechecked on current state.
         touched = reduced.select(
-            "day", F.date_trunc("hour", F.col("transaction_at")).cast("timestamp_ntz").alias("hour_start")
+            "day", hour_start_ts("transaction_at").alias("hour_start")
         ).distinct()
         log = session.read.parquet(versions_root).where(F.col("batch_id") <= batch_id)
         log = log.join(F.broadcast(touched.select("day").distinct()), "day", "left_semi")
