@@ -30,6 +30,34 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` (for example 100 TB).
+
+    Scans split files into partitions of about ``target_partition_bytes``;
+    the initial shuffle parallelism is sized for the input and AQE coalesces
+    it down after the map-side aggregations have shrunk the data, and splits
+    skewed partitions of joins. Streams keep their state in RocksDB so large
+    de-duplication state spills to disk instead of the heap.
+    """
+    partitions = max(200, min(200_000, input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 2),
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs of this session."""
     path = spark.conf.get("spark.checkpoint.dir", None)

@@ -22,3 +22,13 @@ def test_time_spine_end_is_exclusive(spark):
     spine = time_spine(spark, "2024-01-01", "2024-02-01")
     days = [r[0] for r in spine.orderBy("date_day").collect()]
     assert days[0] == date(2024, 1, 1) and days[-1] == date(2024, 1, 31) and len(days) == 31
+
+
+def test_cluster_settings_scale_with_input():
+    from patronflow.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**3)
+    big = cluster_settings(100 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
