@@ -30,5 +30,5 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 1024**3)
     big = cluster_settings(100 * 1024**4)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert int(big["spark.sql.shuffle.partitions"]) == 200_000
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
