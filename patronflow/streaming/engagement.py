@@ -10,7 +10,9 @@ without a load stamp are de-duplicated separately, without expiry. Each micro-ba
 row per (creator, month, patron) and written under its batch id; a replay
 after a restart overwrites the same folder, so nothing counts twice. The
 metrics are the sum of those partial rows, with engaged patrons counted once
-across batches because partials keep the patron key.
+across batches because partials keep the patron key. ``compact_engagement``
+folds the written batches into a snapshot, so readers combine one snapshot
+with only the batches written after it.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from patronflow.functions.classify import engagement_weight
 from patronflow.functions.dates import month_start
 from patronflow.sources.schemas import export_schema
+from patronflow.streaming.snapshots import batches_between, last_batch, latest_snapshot, write_snapshot
 
 KEYS = ["creator_id", "month_start_date"]
 
@@ -77,15 +80,37 @@ def start_engagement_stream(
     return writer.start()
 
 
-def engagement_stream_result(spark: SparkSession, sink: str) -> DataFrame:
-    """Current monthly engagement metrics from all written micro-batches."""
-    partials = spark.read.parquet(sink)
-    per_patron = partials.groupBy(*KEYS, "patron_id").agg(
+def _fold_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*KEYS, "patron_id").agg(
         F.sum("views").alias("views"),
         F.sum("likes").alias("likes"),
         F.sum("comments").alias("comments"),
         F.sum("score").alias("score"),
     )
+
+
+def compact_engagement(spark: SparkSession, sink: str, compacted: str) -> int:
+    """Fold all written micro-batches into a new snapshot; returns the last batch folded.
+
+    The snapshot holds one row per (creator, month, patron). Earlier
+    snapshots stay in place for their readers.
+    """
+    base, upto = latest_snapshot(spark, compacted)
+    last = last_batch(spark, sink)
+    if last is None or last <= upto:
+        return upto
+    rows = batches_between(spark, sink, upto, last)
+    write_snapshot(spark, compacted, last, _fold_partials(rows if base is None else rows.unionByName(base)))
+    return last
+
+
+def engagement_stream_result(spark: SparkSession, sink: str, compacted: str | None = None) -> DataFrame:
+    """Current monthly engagement metrics: the latest snapshot plus newer micro-batches."""
+    base, upto = latest_snapshot(spark, compacted)
+    partials = batches_between(spark, sink, upto)
+    if base is not None:
+        partials = partials.unionByName(base)
+    per_patron = _fold_partials(partials)
     return per_patron.groupBy(*KEYS).agg(
         F.sum("views").cast("bigint").alias("total_views"),
         F.sum("likes").cast("bigint").alias("total_likes"),

@@ -24,6 +24,7 @@ from patronflow.functions.dates import hour_start_ts
 from patronflow.functions.numeric import half_up_pct
 from patronflow.operators.versions import latest_version, status_rank
 from patronflow.sources.schemas import export_schema
+from patronflow.streaming.snapshots import batches_between, last_batch, latest_snapshot, write_snapshot
 
 USD = "decimal(22,2)"
 MIN_ALERT_ATTEMPTS = 20
@@ -118,13 +119,34 @@ def start_transaction_stream(
     return writer.start()
 
 
-def read_versions(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(f"{sink}/versions")
-
-
-def revenue_stream_result(spark: SparkSession, sink: str) -> DataFrame:
+def read_versions(spark: SparkSession, sink: str, compacted: str | None = None) -> DataFrame:
+    """Versions written by the stream: the latest snapshot (if any) plus newer micro-batches."""
+    base, upto = latest_snapshot(spark, compacted)
+    newer = batches_between(spark, f"{sink}/versions", upto)
+    if base is None:
+        return newer
+    cols = export_schema("pledge_transactions").fieldNames()
+    return newer.select(*cols).unionByName(base.select(*cols))
+
+
+def compact_transactions(spark: SparkSession, sink: str, compacted: str) -> int:
+    """Fold written micro-batches into a snapshot of current states (by day); returns the last batch folded."""
+    base, upto = latest_snapshot(spark, compacted)
+    last = last_batch(spark, f"{sink}/versions")
+    if last is None or last <= upto:
+        return upto
+    cols = export_schema("pledge_transactions").fieldNames()
+    rows = batches_between(spark, f"{sink}/versions", upto, last).select(*cols)
+    if base is not None:
+        rows = rows.unionByName(base.select(*cols))
+    snapshot = current_state(rows).withColumn("day", F.to_date("transaction_at"))
+    write_snapshot(spark, compacted, last, snapshot, partition_by=["day"])
+    return last
+
+
+def revenue_stream_result(spark: SparkSession, sink: str, compacted: str | None = None) -> DataFrame:
     """Daily collected revenue per creator from the current state of every transaction."""
-    cur = current_state(read_versions(spark, sink))
+    cur = current_state(read_versions(spark, sink, compacted))
     ok = cur.where(
         (F.col("transaction_type") == F.lit("pledge_payment")) & (F.col("transaction_status") == F.lit("succeeded"))
     )
@@ -134,9 +156,9 @@ def revenue_stream_result(spark: SparkSession, sink: str) -> DataFrame:
     )
 
 
-def decline_alerts_result(spark: SparkSession, sink: str) -> DataFrame:
+def decline_alerts_result(spark: SparkSession, sink: str, compacted: str | None = None) -> DataFrame:
     """Hours whose current decline rate is critical."""
-    return critical_hours(hourly_declines(current_state(read_versions(spark, sink))))
+    return critical_hours(hourly_declines(current_state(read_versions(spark, sink, compacted))))
 
 
 def emitted_alerts(spark: SparkSession, sink: str) -> DataFrame:

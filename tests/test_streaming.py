@@ -44,12 +44,19 @@ def test_engagement_stream_restart_dedupes_and_keeps_late_events(spark, tmp_path
     source, ckpt, sink = (str(tmp_path / n) for n in ("src", "ckpt", "sink"))
     add_file(frame(spark, "engagement_events", first), source, "a")
     engagement.start_engagement_stream(spark, source, ckpt, sink).awaitTermination()
+    compacted = str(tmp_path / "compacted")
+    first_upto = engagement.compact_engagement(spark, sink, compacted)
     add_file(frame(spark, "engagement_events", second), source, "b")
     engagement.start_engagement_stream(spark, source, ckpt, sink).awaitTermination()
     # A third start with no new files changes nothing.
     engagement.start_engagement_stream(spark, source, ckpt, sink).awaitTermination()
     all_rows = frame(spark, "engagement_events", first + second).dropDuplicates(["event_id"])
-    assert multiset(engagement.engagement_stream_result(spark, sink)) == multiset(monthly_engagement_metrics(all_rows))
+    expected = multiset(monthly_engagement_metrics(all_rows))
+    assert multiset(engagement.engagement_stream_result(spark, sink)) == expected
+    # A snapshot of the first run plus the later batches gives the same metrics; so does a new snapshot.
+    assert multiset(engagement.engagement_stream_result(spark, sink, compacted)) == expected
+    assert engagement.compact_engagement(spark, sink, compacted) > first_upto
+    assert multiset(engagement.engagement_stream_result(spark, sink, compacted)) == expected
 
 
 def payment(i, pledge, status, at, loaded, amount=10):
@@ -69,6 +76,8 @@ def test_transaction_stream_applies_status_updates_and_alerts_once(spark, tmp_pa
     source, ckpt, sink = (str(tmp_path / n) for n in ("src", "ckpt", "sink"))
     add_file(frame(spark, "pledge_transactions", first), source, "a")
     transactions.start_transaction_stream(spark, source, ckpt, sink).awaitTermination()
+    compacted = str(tmp_path / "compacted")
+    transactions.compact_transactions(spark, sink, compacted)
     add_file(frame(spark, "pledge_transactions", second), source, "b")
     transactions.start_transaction_stream(spark, source, ckpt, sink).awaitTermination()
 
@@ -77,6 +86,9 @@ def test_transaction_stream_applies_status_updates_and_alerts_once(spark, tmp_pa
     assert revenue[("cr_a", "2024-02-13")] == (money(30), 1)
     assert revenue[("cr_a", "2024-02-12")] == (money(210), 21)
 
+    with_snapshot = {(r["creator_id"], str(r["day"])): (r["gross_revenue_usd"], r["successful_payments"])
+                     for r in transactions.revenue_stream_result(spark, sink, compacted).collect()}
+    assert with_snapshot == revenue
     final = transactions.decline_alerts_result(spark, sink).collect()
     assert [(r["attempts"], r["failed"], str(r["decline_rate_pct"])) for r in final] == [(26, 5, "19.23")]
     emitted = transactions.emitted_alerts(spark, sink).collect()
