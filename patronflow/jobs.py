@@ -450,3 +450,9 @@ def patron_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def patron_value_mix(spark: SparkSession, folder: str) -> DataFrame:
     return reports.patron_value_mix(staging.stage_patrons(read_table(spark, folder, "patrons"), AS_OF))
+
+
+def tier_price_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.tier_price_mix(
+        staging.stage_tiers(read_table(spark, folder, "tiers"), AS_OF), read_table(spark, folder, "creators")
+    )

@@ -213,6 +213,28 @@ def patron_value_mix(staged_patrons: DataFrame) -> DataFrame:
     )
 
 
+def tier_price_mix(staged_tiers: DataFrame, creators: DataFrame) -> DataFrame:
+    """Tiers per creator category and price bucket: count, mean price and the share still active.
+
+    Tiers whose creator is missing fall into a NULL category.
+    """
+    cats = creators.select("creator_id", F.col("category").alias("creator_category"))
+    g = staged_tiers.join(cats, "creator_id", "left").groupBy("creator_category", "price_bucket").agg(
+        F.count(F.lit(1)).alias("tiers"),
+        half_up_ratio(
+            F.sum("price_usd"), F.count("price_usd"), num_scale=2, factor=1, places=2, result_type="decimal(16,2)"
+        ).alias("avg_price_usd"),
+        F.count_if(F.col("is_active")).alias("_active"),
+    )
+    return g.select(
+        "creator_category",
+        "price_bucket",
+        "tiers",
+        "avg_price_usd",
+        half_up_pct(F.col("_active"), F.col("tiers")).alias("active_share_pct"),
+    )
+
+
 def preview(df: DataFrame, n: int = 10, order_by: str | None = None) -> DataFrame:
     """The first n rows of a table in key order (first column unless given)."""
     return df.orderBy(order_by or df.columns[0]).limit(n)
@@ -322,3 +344,15 @@ SELECT patron_value_tier, COUNT(*) AS patrons, CAST(SUM(spend) AS DECIMAL(22,2))
        CAST({q.mean('spend', scale=2, places=2)} AS DECIMAL(16,2)) AS avg_spend_usd
 FROM sp GROUP BY 1
 """
+
+TIER_PRICE_MIX_SQL = f"""
+WITH t AS (
+    SELECT c.category AS creator_category, ti.price_usd, COALESCE(ti.is_active, true) AS is_active,
+           CASE WHEN ti.price_usd <= 5 THEN 'micro' WHEN ti.price_usd <= 15 THEN 'standard'
+                WHEN ti.price_usd <= 30 THEN 'premium' ELSE 'whale' END AS price_bucket
+    FROM tiers ti LEFT JOIN creators c ON ti.creator_id = c.creator_id)
+SELECT creator_category, price_bucket, COUNT(*) AS tiers,
+       CAST({q.mean('price_usd', scale=2, places=2)} AS DECIMAL(16,2)) AS avg_price_usd,
+       {q.pct('COUNT(CASE WHEN is_active THEN 1 END)', 'COUNT(*)')} AS active_share_pct
+FROM t GROUP BY 1, 2
+"""

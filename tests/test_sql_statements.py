@@ -84,6 +84,7 @@ CASES = [
     (jobs.write_zordered, writers.WRITE_ZORDERED_SQL),
     (jobs.patron_cohort_retention, insights.PATRON_COHORT_RETENTION_SQL),
     (jobs.patron_value_mix, reports.PATRON_VALUE_MIX_SQL),
+    (jobs.tier_price_mix, reports.TIER_PRICE_MIX_SQL),
 ]
 
 # The jobs most sensitive to odd rows (NULLs, repeats, odd spellings) also run on the odd copy.
@@ -109,6 +110,7 @@ ODD_CASES = {
     "conform_raw",
     "patron_cohort_retention",
     "patron_value_mix",
+    "tier_price_mix",
 }
 
 
