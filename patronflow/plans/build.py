@@ -48,6 +48,7 @@ def daily_build(spark: SparkSession, exports: dict[str, DataFrame], target: str,
     every step starts from a short lineage.
     """
     root = target.rstrip("/")
+    # Runs the load; the result is seven rows of counts.
     load_raw_tables(spark, exports, root, as_of).collect()
     raw = RawTables.from_frames({t: read_loaded(spark, root, t) for t in schemas.TABLES})
     staged = stage_all(raw, as_of)

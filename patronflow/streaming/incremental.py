@@ -30,7 +30,7 @@ PARTITION = "month"
 
 
 def applied_batches(spark: SparkSession, progress: str) -> set[str]:
-    """Names of the batches already applied (one small marker row each)."""
+    """Names of the batches already applied (one small marker row each, one per batch ever applied)."""
     try:
         rows = spark.read.parquet(progress).select("batch").distinct().collect()
     except Exception as exc:  # no marker written yet
@@ -72,6 +72,7 @@ def upsert_batches(
         # One scan over all folders of the pass keeps the plan small however many batches wait.
         incoming = spark.read.schema(schema).parquet(*[path for _, path in group])
         incoming = incoming.withColumn(PARTITION, month_start("transaction_at"))
+        # The months a pass touches: bounded by the calendar span of its batches.
         months = [r[PARTITION] for r in incoming.select(PARTITION).distinct().collect()]
         current = _read_table(spark, table)
         rows = incoming
