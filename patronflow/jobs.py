@@ -98,8 +98,10 @@ def monthly_engagement_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return monthly.monthly_engagement_metrics(read_table(spark, folder, "engagement_events"))
 
 
-def creator_monthly_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return performance_table(spark, folder)
+def creator_monthly_performance(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Build, write (replacing the previous contents) and test the performance table; returns it as stored."""
+    path = target or f"{new_output_dir(spark, 'marts')}/{mart.MART_NAME}"
+    return build.publish_performance_table(spark, performance_table(spark, folder), path)
 
 
 # Metrics and health rules on the performance table
@@ -277,12 +279,17 @@ def plan_fee_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.plan_fee_audit(raw.transactions, raw.creators)
 
 
-def current_pledges(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.current_pledges(read_table(spark, folder, "pledges"))
+def current_pledges(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the current-state pledge table and return it as stored."""
+    path = target or new_output_dir(spark, "current_pledges")
+    return materialize(spark, versions.current_pledges(read_table(spark, folder, "pledges")), "current_pledges", path)
 
 
-def pledge_status_history(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.pledge_status_history(read_table(spark, folder, "pledges"))
+def pledge_status_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the pledge history table and return it as stored."""
+    path = target or new_output_dir(spark, "pledge_history")
+    history = versions.pledge_status_history(read_table(spark, folder, "pledges"))
+    return materialize(spark, history, "pledge_history", path)
 
 
 # Insights

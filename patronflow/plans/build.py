@@ -39,6 +39,20 @@ def read_performance_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*MART_COLUMNS)
 
 
+def publish_performance_table(spark: SparkSession, perf: DataFrame, target: str) -> DataFrame:
+    """Write the performance table at ``target`` (replacing it), run its own data tests, read it back.
+
+    The tests of the table (key unique and not NULL, creator and month not
+    NULL, plan in the declared set) are written beside it, at
+    ``<target>_tests``; failures are reported there and never block the write.
+    """
+    write_performance_table(perf, target)
+    stored = read_performance_table(spark, target)
+    tests = run_data_tests({MART_NAME: stored}, only_models=(MART_NAME,))
+    write_table(tests, f"{target.rstrip('/')}_tests")
+    return stored
+
+
 def daily_build(spark: SparkSession, exports: dict[str, DataFrame], target: str, as_of=None) -> DataFrame:
     """Load, stage, rebuild the performance table and test it; returns the test results.
 

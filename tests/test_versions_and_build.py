@@ -51,3 +51,19 @@ def test_daily_build_writes_layers_and_reports_all_tests(spark, small, tmp_path)
     loaded = spark.read.parquet(f"{target}/raw/pledges")
     assert quarantine.count() + loaded.count() == read_table(spark, small, "pledges").count()
     assert {r["test"] for r in rows} == {"unique", "not_null", "accepted_values", "relationships"}
+
+
+def test_flagship_job_writes_table_and_its_tests(spark, small, tmp_path):
+    target = str(tmp_path / "fct")
+    stored = jobs.creator_monthly_performance(spark, small, target)
+    assert stored.count() == spark.read.parquet(target).count()
+    tests = {(r["column_name"], r["test"]): r["failures"] for r in spark.read.parquet(f"{target}_tests").collect()}
+    assert set(tests) == {
+        ("creator_month_key", "unique"),
+        ("creator_month_key", "not_null"),
+        ("creator_id", "not_null"),
+        ("month_start_date", "not_null"),
+        ("plan_type", "accepted_values"),
+    }
+    # Plans other than lite, pro and premium pass through staging unchanged and are reported.
+    assert tests[("creator_month_key", "unique")] == 0
