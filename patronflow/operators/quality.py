@@ -482,6 +482,9 @@ def _test_sql(t: DataTest) -> str:
     return f"SELECT '{t.model}' AS model, '{c}' AS column_name, '{t.test}' AS test, CAST(({body}) AS BIGINT) AS failures"
 
 
-def run_data_tests_sql(mart_ctes: str) -> str:
+def run_data_tests_sql(mart_ctes: str, count_name: str = "failures") -> str:
     """Plain-SQL statement of the 36 tests, given the performance table's CTEs."""
-    return f"WITH {mart_ctes}\n" + "\nUNION ALL\n".join(_test_sql(t) for t in DATA_TESTS)
+    body = "\nUNION ALL\n".join(_test_sql(t) for t in DATA_TESTS)
+    if count_name != "failures":
+        body = f"SELECT model, column_name, test, failures AS {count_name} FROM ({body})"
+    return f"WITH {mart_ctes}\n" + body

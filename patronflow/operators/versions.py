@@ -101,3 +101,40 @@ FROM (SELECT *, row_number() OVER (
       FROM pledge_transactions)
 WHERE rn = 1
 """
+
+PLEDGE_STATUS_HISTORY_SQL = """
+WITH r AS (
+    SELECT DISTINCT pledge_id, pledge_status, pledge_amount_usd, tier_id, ended_at, pause_started_at, churn_reason,
+           _loaded_at
+    FROM pledges WHERE _loaded_at IS NOT NULL),
+o AS (
+    SELECT *,
+           CASE WHEN lag(_loaded_at) OVER w IS NULL THEN 1
+                WHEN pledge_status IS NOT DISTINCT FROM lag(pledge_status) OVER w
+                 AND pledge_amount_usd IS NOT DISTINCT FROM lag(pledge_amount_usd) OVER w
+                 AND tier_id IS NOT DISTINCT FROM lag(tier_id) OVER w
+                 AND ended_at IS NOT DISTINCT FROM lag(ended_at) OVER w
+                 AND pause_started_at IS NOT DISTINCT FROM lag(pause_started_at) OVER w
+                 AND churn_reason IS NOT DISTINCT FROM lag(churn_reason) OVER w THEN 0
+                ELSE 1 END AS is_new
+    FROM r
+    WINDOW w AS (PARTITION BY pledge_id ORDER BY _loaded_at, pledge_status NULLS FIRST,
+                 pledge_amount_usd NULLS FIRST, tier_id NULLS FIRST, ended_at NULLS FIRST,
+                 pause_started_at NULLS FIRST, churn_reason NULLS FIRST)),
+v AS (
+    SELECT *, SUM(is_new) OVER (PARTITION BY pledge_id ORDER BY _loaded_at, pledge_status NULLS FIRST,
+                 pledge_amount_usd NULLS FIRST, tier_id NULLS FIRST, ended_at NULLS FIRST,
+                 pause_started_at NULLS FIRST, churn_reason NULLS FIRST
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version
+    FROM o),
+g AS (
+    SELECT pledge_id, version, MIN(_loaded_at) AS valid_from,
+           arg_min(pledge_status, _loaded_at) AS pledge_status, arg_min(pledge_amount_usd, _loaded_at) AS pledge_amount_usd,
+           arg_min(tier_id, _loaded_at) AS tier_id, arg_min(ended_at, _loaded_at) AS ended_at,
+           arg_min(pause_started_at, _loaded_at) AS pause_started_at, arg_min(churn_reason, _loaded_at) AS churn_reason
+    FROM v GROUP BY 1, 2)
+SELECT pledge_id, pledge_status, pledge_amount_usd, tier_id, ended_at, pause_started_at, churn_reason, valid_from,
+       lead(valid_from) OVER (PARTITION BY pledge_id ORDER BY version) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY pledge_id ORDER BY version) IS NULL AS is_current
+FROM g
+"""

@@ -116,3 +116,9 @@ LOAD_RAW_TABLES_SQL = " UNION ALL ".join(
     f"AS rows_rejected FROM {t}"
     for t in schemas.TABLES
 )
+
+# The raw tables as loaded: rows with every required column set (for statements over the loaded layer).
+CONFORMED_CTES = ",\n".join(
+    f"{t} AS (SELECT * FROM main.{t} WHERE {' AND '.join(f'{c} IS NOT NULL' for c in schemas.REQUIRED[t])})"
+    for t in schemas.TABLES
+)

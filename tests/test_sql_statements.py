@@ -85,6 +85,9 @@ CASES = [
     (jobs.patron_cohort_retention, insights.PATRON_COHORT_RETENTION_SQL),
     (jobs.patron_value_mix, reports.PATRON_VALUE_MIX_SQL),
     (jobs.tier_price_mix, reports.TIER_PRICE_MIX_SQL),
+    (jobs.pledge_status_history, versions.PLEDGE_STATUS_HISTORY_SQL),
+    (jobs.store_failures, quality.run_data_tests_sql(mart.MART_CTES, count_name="stored_rows")),
+    (jobs.daily_build, quality.run_data_tests_sql(conform.CONFORMED_CTES + ",\n" + mart.MART_CTES)),
 ]
 
 # The jobs most sensitive to odd rows (NULLs, repeats, odd spellings) also run on the odd copy.
@@ -111,6 +114,8 @@ ODD_CASES = {
     "patron_cohort_retention",
     "patron_value_mix",
     "tier_price_mix",
+    "pledge_status_history",
+    "daily_build",
 }
 
 
