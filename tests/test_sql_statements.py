@@ -7,7 +7,7 @@ import pytest
 from conftest import assert_same_rows
 from patronflow import jobs
 from patronflow.operators import audits, monthly, quality, staging, versions
-from patronflow.plans import build, insights, mart, metrics, reports
+from patronflow.plans import build, forecasts, insights, mart, metrics, reports
 from patronflow.sources import conform, writers
 
 CASES = [
@@ -86,6 +86,8 @@ CASES = [
     (jobs.patron_value_mix, reports.PATRON_VALUE_MIX_SQL),
     (jobs.tier_price_mix, reports.TIER_PRICE_MIX_SQL),
     (jobs.pledge_status_history, versions.PLEDGE_STATUS_HISTORY_SQL),
+    (jobs.revenue_forecast, forecasts.REVENUE_FORECAST_SQL),
+    (jobs.churn_prediction, forecasts.CHURN_PREDICTION_SQL),
     (jobs.store_failures, quality.run_data_tests_sql(mart.MART_CTES, count_name="stored_rows")),
     (jobs.daily_build, quality.run_data_tests_sql(conform.CONFORMED_CTES + ",\n" + mart.MART_CTES)),
 ]
