@@ -95,11 +95,10 @@ def first_pledge_audit(patrons: DataFrame, creators: DataFrame, pledges: DataFra
 def payment_amount_audit(transactions: DataFrame, pledges: DataFrame) -> DataFrame:
     """Payments whose gross differs from their pledge's current amount."""
     current = current_pledges(pledges).select("pledge_id", "pledge_amount_usd")
-    pay = (
-        transactions.where(F.col("transaction_type") == F.lit("pledge_payment"))
-        .select("transaction_id", "pledge_id", "gross_amount_usd")
-        .distinct()
+    pay = transactions.where(F.col("transaction_type") == F.lit("pledge_payment")).select(
+        "transaction_id", "pledge_id", "gross_amount_usd"
     )
+    # Repeats are collapsed after the comparison, on the few rows that differ.
     return (
         pay.join(current, "pledge_id")
         .where(F.col("gross_amount_usd") != F.col("pledge_amount_usd"))
@@ -110,6 +109,7 @@ def payment_amount_audit(transactions: DataFrame, pledges: DataFrame) -> DataFra
             "pledge_amount_usd",
             (F.col("gross_amount_usd") - F.col("pledge_amount_usd")).cast("decimal(11,2)").alias("difference"),
         )
+        .distinct()
     )
 
 
