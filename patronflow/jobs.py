@@ -38,30 +38,37 @@ def stored_performance_table(spark: SparkSession, folder: str, as_of: str = AS_O
 
 
 def stage_creators(spark: SparkSession, folder: str) -> DataFrame:
+    """Creators with platform defaults, days to first pledge and account age in months."""
     return staging.stage_creators(read_table(spark, folder, "creators"), AS_OF)
 
 
 def stage_patrons(spark: SparkSession, folder: str) -> DataFrame:
+    """Patrons with defaults, account age and a value tier from the recorded spend."""
     return staging.stage_patrons(read_table(spark, folder, "patrons"), AS_OF)
 
 
 def stage_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tiers with the active flag defaulted and a price bucket."""
     return staging.stage_tiers(read_table(spark, folder, "tiers"), AS_OF)
 
 
 def stage_pledges(spark: SparkSession, folder: str) -> DataFrame:
+    """Pledges with the first-pledge flag defaulted, start month, duration and current activity."""
     return staging.stage_pledges(read_table(spark, folder, "pledges"), AS_OF)
 
 
 def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions with month and day, fee rates of successful charges and a success flag."""
     return staging.stage_transactions(read_table(spark, folder, "pledge_transactions"), AS_OF)
 
 
 def stage_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts with the pinned flag defaulted, publish month and day and an access class."""
     return staging.stage_posts(read_table(spark, folder, "posts"), AS_OF)
 
 
 def stage_engagement_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement events with month, day and a weight per event type."""
     return staging.stage_engagement_events(read_table(spark, folder, "engagement_events"), AS_OF)
 
 
@@ -69,16 +76,19 @@ def stage_engagement_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observed_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct months (first day, as date) with any transaction of any type or status."""
     return calendar.observed_months(read_table(spark, folder, "pledge_transactions"))
 
 
 def creator_month_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every creator with every observed month from the month of its first received pledge on."""
     creators = staging.stage_creators(read_table(spark, folder, "creators"), AS_OF)
     months = calendar.observed_months(read_table(spark, folder, "pledge_transactions"))
     return calendar.creator_month_grid(creators, months)
 
 
 def monthly_pledge_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Patron counts, recurring revenue and tier mix per creator and billed month."""
     return monthly.monthly_pledge_metrics(
         read_table(spark, folder, "pledges"),
         read_table(spark, folder, "pledge_transactions"),
@@ -87,14 +97,17 @@ def monthly_pledge_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_revenue_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected revenue, fees, earnings and payment outcomes per creator and month."""
     return monthly.monthly_revenue_metrics(read_table(spark, folder, "pledge_transactions"))
 
 
 def monthly_content_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct posts per creator and publish month, split into paywalled and free."""
     return monthly.monthly_content_metrics(read_table(spark, folder, "posts"))
 
 
 def monthly_engagement_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, likes, comments, distinct engaged patrons and weighted score per creator and month."""
     return monthly.monthly_engagement_metrics(read_table(spark, folder, "engagement_events"))
 
 
@@ -108,38 +121,47 @@ def creator_monthly_performance(spark: SparkSession, folder: str, target: str |
 
 
 def aggregate_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum declared measures over a report period and any dimensions or entities."""
     return metrics.aggregate_measures(performance_table(spark, folder))
 
 
 def platform_total_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    """Recurring revenue summed over creators per period (and any dimensions)."""
     return metrics.platform_total_mrr(performance_table(spark, folder))
 
 
 def total_platform_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Platform fees summed over creators per period (and any dimensions)."""
     return metrics.total_platform_fees(performance_table(spark, folder))
 
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected gross revenue summed over creators per period (and any dimensions)."""
     return metrics.total_revenue(performance_table(spark, folder))
 
 
 def platform_take_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed platform fees over summed revenue times 100, unrounded; NULL without revenue."""
     return metrics.platform_take_rate(performance_table(spark, folder))
 
 
 def rollup_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """All 33 measures rolled up by their declared aggregation."""
     return metrics.rollup_measures(performance_table(spark, folder))
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Key indicators per month: sums, mean rates and ratio-of-sums rates at 2 decimals."""
     return metrics.kpi_summary(performance_table(spark, folder))
 
 
 def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per creator-month and breached alert rule; a NULL rate breaches nothing."""
     return metrics.threshold_alerts(performance_table(spark, folder))
 
 
 def health_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Healthy, warning or critical bands for churn, collection and decline rates."""
     return metrics.health_bands(performance_table(spark, folder))
 
 
@@ -147,54 +169,67 @@ def health_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_creators_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Creator names with the most collected revenue over all months, with summed active patrons."""
     return reports.top_creators_by_revenue(performance_table(spark, folder))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the seven raw tables, repeats included."""
     return reports.table_row_counts(read_raw(spark, folder))
 
 
 def creator_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """A first look at staged creators, smallest ids first."""
     return reports.creator_profiles(staging.stage_creators(read_table(spark, folder, "creators"), AS_OF))
 
 
 def pledge_status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Pledge count and mean pledge amount per status as stored, largest first."""
     return reports.pledge_status_distribution(read_table(spark, folder, "pledges"))
 
 
 def transaction_status_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction count and gross amount per status, over all types."""
     return reports.transaction_status_totals(read_table(spark, folder, "pledge_transactions"))
 
 
 def top_creators_by_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    """The n creators with the highest recurring revenue in the latest month."""
     return reports.top_creators_by_mrr(stored_performance_table(spark, folder))
 
 
 def monthly_platform_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, fees, active patrons and creator count per month (idle creators count)."""
     return reports.monthly_platform_trends(performance_table(spark, folder))
 
 
 def churn_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Unweighted mean churn and collection rates and churned patrons per category."""
     return reports.churn_by_category(performance_table(spark, folder))
 
 
 def take_rate_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross revenue, platform fees and take rate per plan."""
     return reports.take_rate_by_plan(performance_table(spark, folder))
 
 
 def payment_success_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful and failed payments and the success rate per month."""
     return reports.payment_success_trend(performance_table(spark, folder))
 
 
 def engagement_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, views, likes, comments and mean engagement rate per category, most viewed first."""
     return reports.engagement_by_category(performance_table(spark, folder))
 
 
 def high_performing_creators(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest-month creators strictly above both an engagement rate and a recurring revenue."""
     return reports.high_performing_creators(stored_performance_table(spark, folder))
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first n rows of a table in key order (first column unless given)."""
     return reports.preview(read_table(spark, folder, "creators"), 10, "creator_id")
 
 
@@ -202,6 +237,7 @@ def preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged_models(spark: SparkSession, folder: str, with_mart: bool = True) -> dict[str, DataFrame]:
+    """Build the performance table from staged relations (see the module docstring)."""
     raw = read_raw(spark, folder)
     staged = mart.stage_all(raw, AS_OF)
     models = {staging.STAGED_NAMES[t]: df for t, df in staged.by_name().items()}
@@ -212,39 +248,48 @@ def _staged_models(spark: SparkSession, folder: str, with_mart: bool = True) ->
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values occurring more than once, per table."""
     return quality.check_unique(read_raw(spark, folder).by_name())
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row NULL in a required column, with the row's key (first column)."""
     return quality.check_not_null(read_raw(spark, folder).by_name())
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Disallowed values with their row counts, on staged values."""
     return quality.check_accepted_values(mart.stage_all(read_raw(spark, folder), AS_OF).by_name())
 
 
 def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows with a foreign key that matches no parent."""
     return quality.check_relationship(read_raw(spark, folder).by_name())
 
 
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure count per declared test; a failing test does not stop the others."""
     return quality.run_data_tests(_staged_models(spark, folder))
 
 
 def store_failures(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write each test's selected rows under ``root/<model>/<test>__<column>`` and count them."""
     root = target or new_output_dir(spark, "test_failures")
     return quality.store_failures(spark, _staged_models(spark, folder), root)
 
 
 def orphaned_pledges(spark: SparkSession, folder: str) -> DataFrame:
+    """Pledge rows whose creator is NULL or does not exist."""
     return quality.orphaned_pledges(read_table(spark, folder, "pledges"), read_table(spark, folder, "creators"))
 
 
 def amount_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose gross differs from fees plus net by more than ``tolerance``; NULL parts hide a row."""
     return quality.amount_discrepancies(read_table(spark, folder, "pledge_transactions"))
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Age of each table's newest ``_loaded_at`` with a pass, warn or error status."""
     return quality.source_freshness(read_raw(spark, folder).by_name(), AS_OF)
 
 
@@ -252,29 +297,35 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphaned child rows for every foreign key (0 when none)."""
     return audits.foreign_key_audit(read_raw(spark, folder))
 
 
 def first_pledge_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded first-pledge times that disagree with the pledges."""
     raw = read_raw(spark, folder)
     return audits.first_pledge_audit(raw.patrons, raw.creators, raw.pledges)
 
 
 def payment_amount_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments whose gross differs from their pledge's current amount."""
     raw = read_raw(spark, folder)
     return audits.payment_amount_audit(raw.transactions, raw.pledges)
 
 
 def engagement_without_pledge(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct events with no pledge of that patron to that creator covering the event time."""
     raw = read_raw(spark, folder)
     return audits.engagement_without_pledge(raw.events, raw.pledges)
 
 
 def value_sanity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of rows breaking basic value rules, one row per rule and table (0 included)."""
     return audits.value_sanity_audit(read_raw(spark, folder), AS_OF)
 
 
 def plan_fee_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Charged platform fees against the fees each creator plan should yield."""
     raw = read_raw(spark, folder)
     return audits.plan_fee_audit(raw.transactions, raw.creators)
 
@@ -296,56 +347,69 @@ def pledge_status_history(spark: SparkSession, folder: str, target: str | None =
 
 
 def creator_size_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of latest-month creators per size segment."""
     return insights.creator_size_segments(stored_performance_table(spark, folder))
 
 
 def churn_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly churn rate of pledges per tenure band."""
     return insights.churn_by_tenure(read_table(spark, folder, "pledges"), AS_OF)
 
 
 def churn_reason_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of churned current pledges per churn reason."""
     return insights.churn_reason_mix(read_table(spark, folder, "pledges"))
 
 
 def payment_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of failed payments followed within ``days`` by a success on the same pledge."""
     return insights.payment_recovery(read_table(spark, folder, "pledge_transactions"))
 
 
 def engagement_churn_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of engagement rate with the next calendar month's churn rate."""
     return insights.engagement_churn_correlation(stored_performance_table(spark, folder))
 
 
 def churn_by_posting_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean churn rate of creator-months with no posts, 1-3 posts and 4 or more."""
     return insights.churn_by_posting_cadence(performance_table(spark, folder))
 
 
 def engagement_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of billed patron-creator-months with any engagement, by tier band."""
     raw = read_raw(spark, folder)
     return insights.engagement_by_tier(raw.pledges, raw.transactions, raw.tiers, raw.events)
 
 
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of collected revenue earned by each decile of creators (decile 1 = top)."""
     return insights.revenue_concentration(performance_table(spark, folder))
 
 
 def seasonality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """New pledges, events and the share of payments on days 1-3, per month of year."""
     raw = read_raw(spark, folder)
     return insights.seasonality_profile(raw.pledges, raw.events, raw.transactions)
 
 
 def mrr_change_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the k creators whose recurring revenue moved most, with their share of the month's change."""
     return insights.mrr_change_attribution(stored_performance_table(spark, folder))
 
 
 def daily_decline_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose decline rate exceeds ``factor`` times the pooled rate of the preceding ``days`` days."""
     return insights.daily_decline_spikes(read_table(spark, folder, "pledge_transactions"))
 
 
 def coherence_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Platform health in one row beside target values."""
     return insights.coherence_summary(performance_table(spark, folder))
 
 
 def creator_departures(spark: SparkSession, folder: str) -> DataFrame:
+    """Creators whose recurring revenue stopped before the latest month, with their last active month."""
     raw = read_raw(spark, folder)
     return insights.creator_departures(
         stored_performance_table(spark, folder), staging.stage_creators(raw.creators, AS_OF)
@@ -353,18 +417,22 @@ def creator_departures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_mrr_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Recurring revenue per category and month with the change from the previous calendar month."""
     return insights.category_mrr_trend(stored_performance_table(spark, folder))
 
 
 def creator_health_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per creator of the latest month with key indicators, bands, size segment and alerts."""
     return insights.creator_health_scorecard(stored_performance_table(spark, folder))
 
 
 def approx_engaged_patrons(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct engaged patrons per creator and month (HyperLogLog++ sketches)."""
     return insights.approx_engaged_patrons(read_table(spark, folder, "engagement_events"))
 
 
 def pledge_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of current pledge amounts per creator category."""
     raw = read_raw(spark, folder)
     return insights.pledge_amount_quantiles(raw.pledges, raw.creators)
 
@@ -384,6 +452,7 @@ def conform_raw(spark: SparkSession, folder: str, table: str = "pledges") -> Dat
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register every relation as a temporary view and report its row count by name."""
     raw = read_raw(spark, folder)
     staged = mart.stage_all(raw, AS_OF)
     perf = materialize(spark, mart.creator_monthly_performance(staged, AS_OF), mart.MART_NAME)
@@ -443,23 +512,28 @@ def daily_build(spark: SparkSession, folder: str, target: str | None = None) ->
 
 
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Recurring revenue forecast per creator and for the platform, ``horizon`` months ahead."""
     return forecasts.revenue_forecast(stored_performance_table(spark, folder))
 
 
 def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-month churn-alert risk for every creator of the latest month."""
     return forecasts.churn_prediction(stored_performance_table(spark, folder))
 
 
 def patron_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each patron cohort still billed k months after its first billed month."""
     raw = read_raw(spark, folder)
     return insights.patron_cohort_retention(raw.pledges, raw.transactions)
 
 
 def patron_value_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Patrons, recorded lifetime spend and mean spend per value tier (staged defaults applied)."""
     return reports.patron_value_mix(staging.stage_patrons(read_table(spark, folder, "patrons"), AS_OF))
 
 
 def tier_price_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Tiers per creator category and price bucket: count, mean price and the share still active."""
     return reports.tier_price_mix(
         staging.stage_tiers(read_table(spark, folder, "tiers"), AS_OF), read_table(spark, folder, "creators")
     )
