@@ -537,3 +537,8 @@ def tier_price_mix(spark: SparkSession, folder: str) -> DataFrame:
     return reports.tier_price_mix(
         staging.stage_tiers(read_table(spark, folder, "tiers"), AS_OF), read_table(spark, folder, "creators")
     )
+
+
+def creator_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per creator over all months: span, active months, revenue, earnings, mean MRR and revenue per patron-month."""
+    return insights.creator_lifetime_summary(performance_table(spark, folder))

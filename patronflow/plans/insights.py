@@ -458,6 +458,40 @@ def patron_cohort_retention(pledges: DataFrame, transactions: DataFrame) -> Data
     )
 
 
+def creator_lifetime_summary(mart: DataFrame) -> DataFrame:
+    """Per creator over all months: span, active months, revenue, earnings, mean MRR and revenue per patron-month.
+
+    Revenue per patron-month divides collected revenue by summed active
+    patrons (patron-months); NULL without any active patron-month.
+    """
+    g = mart.groupBy("creator_id").agg(
+        F.min("month_start_date").alias("first_month"),
+        F.max("month_start_date").alias("last_month"),
+        F.count(F.lit(1)).alias("months"),
+        F.count_if(F.col("gross_mrr_usd") > 0).alias("active_months"),
+        F.sum("gross_revenue_usd").cast(USD).alias("total_revenue_usd"),
+        F.sum("net_creator_earnings_usd").cast(USD).alias("total_earnings_usd"),
+        F.sum("gross_mrr_usd").alias("_mrr"),
+        F.sum("active_patrons").alias("patron_months"),
+    )
+    return g.select(
+        "creator_id",
+        "first_month",
+        "last_month",
+        "months",
+        "active_months",
+        "total_revenue_usd",
+        "total_earnings_usd",
+        half_up_ratio(F.col("_mrr"), F.col("months"), num_scale=2, factor=1, places=2, result_type="decimal(22,2)").alias(
+            "avg_mrr_usd"
+        ),
+        "patron_months",
+        half_up_ratio(
+            F.col("total_revenue_usd"), F.col("patron_months"), num_scale=2, factor=1, places=2, result_type="decimal(22,2)"
+        ).alias("revenue_per_patron_month_usd"),
+    )
+
+
 def approx_engaged_patrons(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct engaged patrons per creator and month (HyperLogLog++ sketches)."""
     return events.groupBy("creator_id", month_start("event_at").alias("month_start_date")).agg(
@@ -705,3 +739,17 @@ SELECT r.cohort_month, r.months_since, s.cohort_patrons, r.retained_patrons,
        {q.pct('r.retained_patrons', 's.cohort_patrons')} AS retention_pct
 FROM r JOIN s ON r.cohort_month = s.cohort_month
 """
+
+CREATOR_LIFETIME_SUMMARY_SQL = f"""
+WITH {MART_CTES}
+SELECT creator_id, MIN(month_start_date) AS first_month, MAX(month_start_date) AS last_month, COUNT(*) AS months,
+       COUNT(CASE WHEN gross_mrr_usd > 0 THEN 1 END) AS active_months,
+       CAST(SUM(gross_revenue_usd) AS DECIMAL(22,2)) AS total_revenue_usd,
+       CAST(SUM(net_creator_earnings_usd) AS DECIMAL(22,2)) AS total_earnings_usd,
+       CAST({q.half_up(q.cents('SUM(gross_mrr_usd)'), 'COUNT(*)', places=0, factor=1)} / 100 AS DECIMAL(22,2))
+           AS avg_mrr_usd,
+       CAST(SUM(active_patrons) AS BIGINT) AS patron_months,
+       CAST({q.half_up(q.cents('SUM(gross_revenue_usd)'), 'SUM(active_patrons)', places=0, factor=1)} / 100
+            AS DECIMAL(22,2)) AS revenue_per_patron_month_usd
+FROM mart GROUP BY 1
+"""

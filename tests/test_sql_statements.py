@@ -85,6 +85,7 @@ CASES = [
     (jobs.patron_cohort_retention, insights.PATRON_COHORT_RETENTION_SQL),
     (jobs.patron_value_mix, reports.PATRON_VALUE_MIX_SQL),
     (jobs.tier_price_mix, reports.TIER_PRICE_MIX_SQL),
+    (jobs.creator_lifetime_summary, insights.CREATOR_LIFETIME_SUMMARY_SQL),
     (jobs.pledge_status_history, versions.PLEDGE_STATUS_HISTORY_SQL),
     (jobs.revenue_forecast, forecasts.REVENUE_FORECAST_SQL),
     (jobs.churn_prediction, forecasts.CHURN_PREDICTION_SQL),
