@@ -34,7 +34,10 @@ def small(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
-    return f"{data_root}/odd"
+    folder = f"{data_root}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no copy of the tables with odd rows in TEST_DATA_DIR")
+    return folder
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
