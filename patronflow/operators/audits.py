@@ -163,7 +163,10 @@ def value_sanity_audit(raw: RawTables, as_of=None) -> DataFrame:
         counted = frames[name].agg(*[F.count_if(cond).alias(f"_{i}") for i, (_, cond) in enumerate(checks)])
         stacked = F.explode(
             F.array(
-                *[F.struct(F.lit(rule).alias("rule"), F.col(f"_{i}").alias("violations")) for i, (rule, _) in enumerate(checks)]
+                *[
+                    F.struct(F.lit(rule).alias("rule"), F.col(f"_{i}").alias("violations"))
+                    for i, (rule, _) in enumerate(checks)
+                ]
             )
         )
         parts.append(counted.select(stacked.alias("s")).select("s.rule", F.lit(name).alias("table_name"), "s.violations"))

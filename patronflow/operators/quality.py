@@ -397,7 +397,10 @@ CHECK_NOT_NULL_SQL = " UNION ALL ".join(
     for t, c in NOT_NULL_RULES
 )
 
-_STAGED_VALUE = {("creators", "plan_type"): "COALESCE(plan_type, 'pro')", ("creators", "status"): "COALESCE(status, 'active')"}
+_STAGED_VALUE = {
+    ("creators", "plan_type"): "COALESCE(plan_type, 'pro')",
+    ("creators", "status"): "COALESCE(status, 'active')",
+}
 
 CHECK_ACCEPTED_VALUES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, v AS value, COUNT(*) AS rows "

@@ -52,7 +52,13 @@ def ntile_of(position: Column, total: Column, buckets: int) -> Column:
 
 
 def top_k_per_group(
-    df: DataFrame, group: list[str], order: list[Column], k: int, name: str = "rank", salt_buckets: int = 64, salt_on: str | None = None
+    df: DataFrame,
+    group: list[str],
+    order: list[Column],
+    k: int,
+    name: str = "rank",
+    salt_buckets: int = 64,
+    salt_on: str | None = None,
 ) -> DataFrame:
     """Rows ranked 1..k within each group by ``order`` (a total order within the group).
 

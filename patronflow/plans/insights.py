@@ -162,7 +162,10 @@ def payment_recovery(transactions: DataFrame, days: int = 7) -> DataFrame:
         F.count(F.lit(1)).alias("failed"), F.count_if("_recovered").alias("recovered")
     )
     return g.select(
-        "month_start_date", "failed", "recovered", half_up_pct(F.col("recovered"), F.col("failed")).alias("recovery_rate_pct")
+        "month_start_date",
+        "failed",
+        "recovered",
+        half_up_pct(F.col("recovered"), F.col("failed")).alias("recovery_rate_pct"),
     )
 
 

@@ -84,7 +84,8 @@ def zorder_key(df: DataFrame, cols: list[str], bits: int = 10, rel_error: float
     key = F.lit(0).cast("long")
     for j, c in enumerate(cols):
         v = proxies[c]
-        edges = F.array(*[F.lit(float(b)) for b in sorted(set(bounds[j]))]) if bounds[j] else F.array().cast("array<double>")
+        cuts = sorted(set(bounds[j]))
+        edges = F.array(*[F.lit(float(b)) for b in cuts]) if cuts else F.array().cast("array<double>")
         bucket = F.size(F.filter(edges, lambda b: b < v)).cast("long")
         bucket = F.when(v.isNull(), F.lit(0).cast("long")).otherwise(bucket)
         for i in range(bits):

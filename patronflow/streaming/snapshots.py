@@ -44,7 +44,9 @@ def last_batch(spark: SparkSession, sink: str) -> int | None:
     return None if last is None else int(last)
 
 
-def write_snapshot(spark: SparkSession, root: str, upto: int, rows: DataFrame, partition_by: list[str] | None = None) -> None:
+def write_snapshot(
+    spark: SparkSession, root: str, upto: int, rows: DataFrame, partition_by: list[str] | None = None
+) -> None:
     """Write a snapshot covering batches up to ``upto`` and mark it complete."""
     w = rows.write.mode("errorifexists")
     if partition_by:

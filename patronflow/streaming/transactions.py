@@ -59,10 +59,13 @@ def hourly_declines(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("transaction_status") == F.lit("failed")).alias("failed"),
     )
-    return g.select("hour_start", "attempts", "failed", half_up_pct(F.col("failed"), F.col("attempts")).alias("decline_rate_pct"))
+    rate = half_up_pct(F.col("failed"), F.col("attempts")).alias("decline_rate_pct")
+    return g.select("hour_start", "attempts", "failed", rate)
 
 
-def critical_hours(hourly: DataFrame, min_attempts: int = MIN_ALERT_ATTEMPTS, threshold: int = ALERT_DECLINE_PCT) -> DataFrame:
+def critical_hours(
+    hourly: DataFrame, min_attempts: int = MIN_ALERT_ATTEMPTS, threshold: int = ALERT_DECLINE_PCT
+) -> DataFrame:
     """Hours with enough attempts and a decline rate strictly above ``threshold`` (exact comparison)."""
     return hourly.where(
         (F.col("attempts") >= min_attempts) & (F.col("failed") * 100 > F.lit(threshold) * F.col("attempts"))
