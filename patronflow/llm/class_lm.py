@@ -20,7 +20,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from patronflow.llm.common import counted, fold, map_rows, read_table, small_batches, stored
@@ -109,12 +109,29 @@ def _types(words: list[bytes], core: dict[bytes, int]) -> list[int]:
     return [known(w) or ending_type(w) for w in words]
 
 
+def most_frequent(counts: DataFrame, most: int = FREQUENT) -> list[Row]:
+    """The rows of ``counts`` above a count that at most ``most`` words exceed, the most frequent first.
+
+    Words are first counted by steps of their counts' logarithm, a few hundred
+    rows, so that no task sends words which don't belong to the result.
+    """
+    step = F.floor(F.log2("n") * 16)
+    room, lowest = most, None
+    for r in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        room -= r.words
+        if room < 0:
+            break
+        lowest = r.step
+    found = [] if lowest is None else counts.where(step >= lowest).collect()
+    return sorted(found, key=lambda r: (-r.n, bytes(r.key)))
+
+
 def train(docs: DataFrame, text_col: str = "text") -> ClassModel:
     """Count words and type pairs over all of ``docs`` and cluster the types."""
     small_batches(docs.sparkSession)
     texts = docs.select(F.col(text_col).cast("binary").alias("text"))
     counts = stored(counted(texts, lambda b: (w for t in b["text"] for w in _words(t)), "binary"), "words")
-    top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).collect()
+    top = most_frequent(counts)
     core = {bytes(r.key): 1 + i for i, r in enumerate(top[:CORE])}
 
     # One small table of pair counts per task, added up by pair.

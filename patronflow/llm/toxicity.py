@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from patronflow.llm.common import fold, map_rows, read_table, small_batches
 
-SAMPLE = 3_000
+SAMPLE = 1_500
 FOLDS = 5
 MIN_DOCS = 3
-STEPS = 300
+STEPS = 120
 RATE = 0.3
 DECAY = 2e-5
 PRIOR = -7.0
