@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, keys: list[str], text_col: str = "text") -> Da
     hashed = docs.select(
         *[F.col(k).alias(f"key{n}") for n, k in enumerate(keys)],
         F.explode_outer(_terms(F.col(text_col))).alias("hi"),
-    ).withColumn("lo", F.xxhash64("hi"))
+    ).withColumn("lo", F.when(F.col("hi").isNotNull(), F.xxhash64("hi")))
     votes = [
         F.sum(F.shiftrightunsigned(half, bit).bitwiseAND(F.lit(LANES))).alias(f"{half}{bit}")
         for half in ("hi", "lo") for bit in range(32)
