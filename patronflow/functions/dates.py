@@ -11,13 +11,11 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_AS_OF = "2025-03-01 00:00:00"
-
 
 def as_of_lit(as_of: str | datetime | None = None) -> Column:
-    """The 'current time' of a run as a ``timestamp_ntz`` literal."""
+    """The given time of a run as a ``timestamp_ntz`` literal; the current local time without one."""
     if as_of is None:
-        as_of = DEFAULT_AS_OF
+        return F.localtimestamp()
     if isinstance(as_of, datetime):
         as_of = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(str(as_of)).cast("timestamp_ntz")

@@ -446,9 +446,11 @@ def load_raw_tables(spark: SparkSession, folder: str, target: str | None = None)
     return conform.load_raw_tables(spark, read_raw(spark, folder).by_name(), root, AS_OF)
 
 
-def conform_raw(spark: SparkSession, folder: str, table: str = "pledges") -> DataFrame:
-    """Conformed rows of one raw table (rows missing required values split off)."""
-    return conform.conform_raw(read_table(spark, folder, table), table, AS_OF).loaded
+def conform_raw(spark: SparkSession, folder: str, table: str = "pledges", quarantine: str | None = None) -> DataFrame:
+    """Conformed rows of one raw table; rows missing required values are written to ``quarantine``."""
+    parts = conform.conform_raw(read_table(spark, folder, table), table, AS_OF)
+    writers.write_table(parts.rejected, quarantine or new_output_dir(spark, f"{table}-quarantine"))
+    return parts.loaded
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,10 +493,11 @@ ZORDER = {
     "pledge_transactions": ["creator_id", "transaction_at"],
     "pledges": ["creator_id", "patron_id", "started_at"],
     "creators": ["creator_id", "category"],
+    "patrons": ["patron_id"],
 }
 
 
-def write_zordered(spark: SparkSession, folder: str, target: str | None = None, n_files: int = 8) -> DataFrame:
+def write_zordered(spark: SparkSession, folder: str, target: str | None = None, n_files: int | None = None) -> DataFrame:
     """Rewrite the clustered tables at new paths; returns the transactions as stored."""
     root = target or new_output_dir(spark, "zordered")
     for table, cols in ZORDER.items():

@@ -24,23 +24,16 @@ def creator_month_grid(creators: DataFrame, months: DataFrame, attributes: tuple
     """Every creator with every observed month from the month of its first received pledge on.
 
     Creators with no first received pledge have no rows; status is ignored.
-    The grid is built per creator by exploding its month range up to the
-    latest observed month, then kept to observed months with a semi join on
-    the month. The month list is bounded by the calendar (at most twelve rows
-    a year), so it is broadcast; creators are never shuffled against each
-    other and no nested-loop join is needed.
+    The observed months, at most twelve a year, are gathered into one array
+    that every creator is paired with, less those before its first; a stray
+    date far ahead adds one month, not all that lie between.
     """
-    last_month = months.agg(F.max("month_start_date")).scalar()
+    observed = months.agg(F.sort_array(F.collect_set("month_start_date"))).scalar()
     first = month_start("first_pledge_received_at")
-    base = creators.where(F.col("first_pledge_received_at").isNotNull()).select(
-        "creator_id", *attributes, first.alias("_first_month")
-    )
-    span = F.when(
-        F.col("_first_month") <= last_month,
-        F.sequence(F.col("_first_month"), last_month, F.expr("INTERVAL 1 MONTH")),
-    ).otherwise(F.array().cast("array<date>"))
-    grid = base.select("creator_id", *attributes, F.explode(span).alias("month_start_date")).join(
-        F.broadcast(months.where(F.col("month_start_date").isNotNull())), "month_start_date", "left_semi"
+    grid = (
+        creators.where(first.isNotNull())
+        .select("creator_id", *attributes, first.alias("_first"), F.explode(observed).alias("month_start_date"))
+        .where(F.col("month_start_date") >= F.col("_first"))
     )
     return grid.select(
         "creator_id",

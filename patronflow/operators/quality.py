@@ -449,45 +449,3 @@ _MODEL_TABLE = {
     "stg_engagement_events": "engagement_events",
     MART_MODEL: "mart",
 }
-
-
-def _model_sql(model: str) -> str:
-    if model == "stg_creators":
-        return (
-            "(SELECT * REPLACE (COALESCE(plan_type, 'pro') AS plan_type, COALESCE(status, 'active') AS status)"
-            " FROM creators)"
-        )
-    if model == "stg_patrons":
-        return (
-            "(SELECT *, CASE WHEN lifetime_spend_usd >= 1000 THEN 'whale' WHEN lifetime_spend_usd >= 500"
-            " THEN 'high_value' WHEN lifetime_spend_usd >= 100 THEN 'regular' ELSE 'casual' END"
-            " AS patron_value_tier FROM patrons)"
-        )
-    return _MODEL_TABLE[model]
-
-
-def _test_sql(t: DataTest) -> str:
-    src = _model_sql(t.model)
-    c = t.column
-    if t.test == "unique":
-        body = f"SELECT COUNT(*) FROM (SELECT {c} FROM {src} WHERE {c} IS NOT NULL GROUP BY {c} HAVING COUNT(*) > 1)"
-    elif t.test == "not_null":
-        body = f"SELECT COUNT(*) FROM {src} WHERE {c} IS NULL"
-    elif t.test == "accepted_values":
-        vals = ", ".join(repr(v) for v in t.values)
-        body = f"SELECT COUNT(DISTINCT {c}) FROM {src} WHERE {c} IS NOT NULL AND {c} NOT IN ({vals})"
-    else:
-        parent = _model_sql(t.parent_model)
-        body = (
-            f"SELECT COUNT(*) FROM {src} ch WHERE ch.{c} IS NOT NULL AND NOT EXISTS "
-            f"(SELECT 1 FROM {parent} pa WHERE pa.{t.parent_key} = ch.{c})"
-        )
-    return f"SELECT '{t.model}' AS model, '{c}' AS column_name, '{t.test}' AS test, CAST(({body}) AS BIGINT) AS failures"
-
-
-def run_data_tests_sql(mart_ctes: str, count_name: str = "failures") -> str:
-    """Plain-SQL statement of the 36 tests, given the performance table's CTEs."""
-    body = "\nUNION ALL\n".join(_test_sql(t) for t in DATA_TESTS)
-    if count_name != "failures":
-        body = f"SELECT model, column_name, test, failures AS {count_name} FROM ({body})"
-    return f"WITH {mart_ctes}\n" + body

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from patronflow.operators.quality import run_data_tests
 from patronflow.operators.staging import STAGED_NAMES
-from patronflow.plans.mart import MART_COLUMNS, MART_CTES, MART_NAME, creator_monthly_performance, stage_all
+from patronflow.plans.mart import MART_COLUMNS, MART_NAME, creator_monthly_performance, stage_all
 from patronflow.sources import schemas
 from patronflow.sources.conform import load_raw_tables, read_loaded
 from patronflow.sources.readers import RawTables
@@ -161,13 +161,3 @@ def refresh_performance_table(spark: SparkSession, path: str, raw: RawTables, as
     """
     fresh = materialize(spark, creator_monthly_performance(stage_all(raw, as_of), as_of), "mart-refresh")
     return merge_into(spark, path, fresh)
-
-
-# Plain-SQL statement of the published relations and their row counts.
-PUBLISH_VIEWS_SQL = (
-    f"WITH {MART_CTES}\n"
-    + " UNION ALL ".join(f"SELECT 'raw' AS layer, '{t}' AS name, COUNT(*) AS row_count FROM {t}" for t in schemas.TABLES)
-    + " UNION ALL "
-    + " UNION ALL ".join(f"SELECT 'staging', '{STAGED_NAMES[t]}', COUNT(*) FROM {t}" for t in schemas.TABLES)
-    + f" UNION ALL SELECT 'marts', '{MART_NAME}', COUNT(*) FROM mart"
-)

@@ -3,7 +3,7 @@
 Both are deliberately simple, transparent models that run as ordinary
 aggregations, so they scale with the table and can be audited row by row.
 
-* ``revenue_forecast`` fits a least-squares line to each creator's recent
+* ``revenue_forecast`` fits a least-squares line to each creator's observed
   monthly recurring revenue (``regr_slope``/``regr_intercept`` per creator,
   combined map-side) and projects it, floored at zero; the platform forecast
   is the sum of the creator forecasts.
@@ -20,8 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronflow.functions.classify import CHURN_ALERT, churn_band, decline_band
-from patronflow.plans.mart import MART_CTES
-
 USD = "decimal(22,2)"
 
 
@@ -29,10 +27,10 @@ def _month_index(c: Column) -> Column:
     return (F.year(c) * 12 + F.month(c) - 1).cast("double")
 
 
-def revenue_forecast(mart: DataFrame, horizon: int = 3, history: int = 6) -> DataFrame:
+def revenue_forecast(mart: DataFrame, horizon: int = 3) -> DataFrame:
     """Recurring revenue forecast per creator and for the platform, ``horizon`` months ahead."""
     last = mart.agg(F.max("month_start_date")).scalar()
-    recent = mart.where(F.col("month_start_date") > F.add_months(last, -history)).select(
+    recent = mart.select(
         "creator_id", _month_index(F.col("month_start_date")).alias("x"), F.col("gross_mrr_usd").cast("double").alias("y")
     )
     fit = recent.groupBy("creator_id").agg(
@@ -119,32 +117,6 @@ def churn_prediction(mart: DataFrame, history: DataFrame | None = None) -> DataF
 
 # Plain-SQL statements over the raw tables (the performance table as a CTE).
 
-REVENUE_FORECAST_SQL = f"""
-WITH {MART_CTES},
-last AS (SELECT MAX(month_start_date) AS m FROM mart),
-recent AS (
-    SELECT creator_id, CAST(year(month_start_date) * 12 + month(month_start_date) - 1 AS DOUBLE) AS x,
-           CAST(gross_mrr_usd AS DOUBLE) AS y
-    FROM mart, last WHERE month_start_date > CAST(last.m - INTERVAL 6 MONTH AS DATE)),
-fit AS (
-    SELECT creator_id, regr_slope(y, x) AS slope, regr_intercept(y, x) AS icept, AVG(y) AS mean,
-           COUNT(*) AS history_months
-    FROM recent GROUP BY 1),
-ahead AS (
-    SELECT fit.*, CAST(last.m + to_months(CAST(h AS INTEGER)) AS DATE) AS forecast_month
-    FROM fit, last, range(1, 4) r(h)),
-per_creator AS (
-    SELECT 'creator' AS level, creator_id, forecast_month,
-           CAST(round(greatest(CASE WHEN slope IS NOT NULL
-                                    THEN icept + slope * CAST(year(forecast_month) * 12 + month(forecast_month) - 1 AS DOUBLE)
-                                    ELSE mean END, 0.0), 2) AS DECIMAL(22,2)) AS forecast_mrr_usd,
-           history_months
-    FROM ahead)
-SELECT * FROM per_creator
-UNION ALL
-SELECT 'platform', NULL, forecast_month, CAST(SUM(forecast_mrr_usd) AS DECIMAL(22,2)), MAX(history_months)
-FROM per_creator GROUP BY forecast_month
-"""
 
 _BANDS = """
     COALESCE(CASE WHEN patron_churn_rate_pct < 5 THEN 'healthy' WHEN patron_churn_rate_pct <= 10 THEN 'warning'
@@ -153,25 +125,3 @@ _BANDS = """
                   WHEN decline_rate_pct > 15 THEN 'critical' END, 'none') AS decline_band,
     CASE WHEN patron_engagement_rate_pct IS NULL THEN 'none' WHEN patron_engagement_rate_pct < 25 THEN 'low'
          WHEN patron_engagement_rate_pct < 75 THEN 'mid' ELSE 'high' END AS engagement_band"""
-
-CHURN_PREDICTION_SQL = f"""
-WITH {MART_CTES},
-f AS (SELECT creator_id, month_start_date, {_BANDS} FROM mart),
-nxt AS (
-    SELECT creator_id, CAST(month_start_date - INTERVAL 1 MONTH AS DATE) AS month_start_date,
-           patron_churn_rate_pct > 10 AS churned_next
-    FROM mart),
-pairs AS (SELECT f.*, nxt.churned_next FROM f JOIN nxt USING (creator_id, month_start_date)),
-rates AS (
-    SELECT churn_band, decline_band, engagement_band, COUNT(*) AS support,
-           AVG(CAST(churned_next AS DOUBLE)) AS rate
-    FROM pairs GROUP BY 1, 2, 3),
-base AS (SELECT AVG(CAST(churned_next AS DOUBLE)) AS b FROM pairs),
-latest AS (SELECT * FROM f WHERE month_start_date = (SELECT MAX(month_start_date) FROM mart))
-SELECT l.creator_id, l.month_start_date, CAST(l.month_start_date + INTERVAL 1 MONTH AS DATE) AS predicted_month,
-       l.churn_band, l.decline_band, l.engagement_band, round(COALESCE(r.rate, base.b), 4) AS churn_risk,
-       CASE WHEN COALESCE(r.rate, base.b) >= 0.5 THEN 'high' WHEN COALESCE(r.rate, base.b) >= 0.2 THEN 'medium'
-            ELSE 'low' END AS risk_band,
-       COALESCE(r.support, 0) AS support
-FROM latest l LEFT JOIN rates r USING (churn_band, decline_band, engagement_band), base
-"""

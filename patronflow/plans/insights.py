@@ -25,7 +25,6 @@ from patronflow.operators.monthly import billed_pledge_months
 from patronflow.operators.ranking import global_row_number, ntile_of, top_k_per_group
 from patronflow.operators.versions import current_pledges
 from patronflow.operators.audits import CURRENT_PLEDGES_SQL
-from patronflow.plans.mart import MART_CTES
 from patronflow.plans.metrics import alert_count
 from patronflow.plans.reports import latest_month_rows
 
@@ -521,16 +520,6 @@ def pledge_amount_quantiles(pledges: DataFrame, creators: DataFrame, accuracy: i
 
 _LATEST = "(SELECT MAX(month_start_date) FROM mart)"
 
-CREATOR_SIZE_SEGMENTS_SQL = f"""
-WITH {MART_CTES},
-seg AS (
-    SELECT CASE WHEN gross_mrr_usd < 1000 THEN 'emerging' WHEN gross_mrr_usd < 10000 THEN 'established'
-                ELSE 'top_creator' END AS segment
-    FROM mart WHERE month_start_date = {_LATEST})
-SELECT segment, COUNT(*) AS creators,
-       {q.pct('COUNT(*)', '(SELECT COUNT(*) FROM seg)')} AS share_pct
-FROM seg GROUP BY 1
-"""
 
 CHURN_BY_TENURE_SQL = f"""
 WITH cur AS ({CURRENT_PLEDGES_SQL}),
@@ -577,25 +566,6 @@ SELECT {q.month('failed_at')} AS month_start_date, COUNT(*) AS failed,
 FROM r GROUP BY 1
 """
 
-ENGAGEMENT_CHURN_CORRELATION_SQL = f"""
-WITH {MART_CTES},
-pairs AS (
-    SELECT CAST(a.patron_engagement_rate_pct AS DOUBLE) AS x, CAST(b.patron_churn_rate_pct AS DOUBLE) AS y
-    FROM mart a JOIN mart b
-      ON a.creator_id = b.creator_id AND b.month_start_date = CAST(a.month_start_date + INTERVAL 1 MONTH AS DATE)
-    WHERE a.patron_engagement_rate_pct IS NOT NULL)
-SELECT COUNT(*) AS pairs,
-       CASE WHEN COUNT(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
-FROM pairs
-"""
-
-CHURN_BY_POSTING_CADENCE_SQL = f"""
-WITH {MART_CTES}
-SELECT CASE WHEN posts_published = 0 THEN '0' WHEN posts_published <= 3 THEN '1-3' ELSE '4+' END AS cadence,
-       COUNT(*) AS creator_months,
-       CAST({q.mean('patron_churn_rate_pct', scale=2, places=2)} AS DECIMAL(27,2)) AS avg_churn_rate_pct
-FROM mart GROUP BY 1
-"""
 
 ENGAGEMENT_BY_TIER_SQL = f"""
 WITH billed AS (
@@ -613,14 +583,6 @@ WHERE b.band IS NOT NULL
 GROUP BY 1
 """
 
-REVENUE_CONCENTRATION_SQL = f"""
-WITH {MART_CTES},
-pc AS (SELECT creator_id, SUM(gross_revenue_usd) AS revenue FROM mart GROUP BY 1),
-d AS (SELECT *, ntile(10) OVER (ORDER BY revenue DESC, creator_id) AS decile FROM pc)
-SELECT CAST(decile AS INTEGER) AS decile, COUNT(*) AS creators, CAST(SUM(revenue) AS DECIMAL(22,2)) AS revenue,
-       {q.pct(q.cents('SUM(revenue)'), q.cents('(SELECT SUM(revenue) FROM pc)'), nonzero=True)} AS share_pct
-FROM d GROUP BY 1
-"""
 
 SEASONALITY_PROFILE_SQL = f"""
 WITH np AS (
@@ -639,19 +601,6 @@ FROM moys m LEFT JOIN np ON m.moy = np.moy LEFT JOIN ev ON m.moy = ev.moy LEFT J
 WHERE m.moy IS NOT NULL
 """
 
-MRR_CHANGE_ATTRIBUTION_SQL = f"""
-WITH {MART_CTES},
-ranked AS (
-    SELECT month_start_date, creator_id, mrr_change_usd,
-           row_number() OVER (PARTITION BY month_start_date ORDER BY abs(mrr_change_usd) DESC, creator_id)
-               AS change_rank,
-           SUM(mrr_change_usd) OVER (PARTITION BY month_start_date) AS platform_change
-    FROM mart)
-SELECT month_start_date, CAST(change_rank AS INTEGER) AS change_rank, creator_id, mrr_change_usd,
-       CAST(platform_change AS DECIMAL(22,2)) AS platform_change,
-       {q.pct(q.cents('mrr_change_usd'), q.cents('platform_change'), nonzero=True)} AS share_pct
-FROM ranked WHERE change_rank <= 5
-"""
 
 DAILY_DECLINE_SPIKES_SQL = f"""
 WITH a AS (
@@ -671,61 +620,6 @@ SELECT day, attempts, failed, {q.pct('failed', 'attempts')} AS decline_rate_pct,
 FROM t WHERE ta > 0 AND failed * ta > 2 * tf * attempts
 """
 
-COHERENCE_SUMMARY_SQL = f"""
-WITH {MART_CTES},
-m AS (SELECT month_start_date, SUM(gross_mrr_usd) AS mrr FROM mart GROUP BY 1),
-fl AS (SELECT arg_min(mrr, month_start_date) AS first_mrr, arg_max(mrr, month_start_date) AS last_mrr FROM m),
-tot AS (SELECT SUM(successful_transactions) AS ok, SUM(failed_transactions) AS failed FROM mart)
-SELECT {q.pct(q.cents('last_mrr - first_mrr'), q.cents('first_mrr'), nonzero=True)} AS mrr_growth_pct,
-       (SELECT CAST({q.mean('patron_churn_rate_pct', scale=2, places=2)} AS DECIMAL(27,2)) FROM mart)
-           AS avg_churn_rate_pct,
-       {q.pct('ok', 'ok + failed')} AS payment_success_pct,
-       50 AS target_mrr_growth_pct, 7 AS target_churn_pct, 92 AS target_success_pct
-FROM fl, tot
-"""
-
-CREATOR_DEPARTURES_SQL = f"""
-WITH {MART_CTES},
-last AS (
-    SELECT creator_id, arg_max(month_start_date, month_start_date) AS last_active_month,
-           arg_max(gross_mrr_usd, month_start_date) AS last_mrr_usd,
-           arg_max(active_patrons, month_start_date) AS last_active_patrons
-    FROM mart WHERE gross_mrr_usd > 0 GROUP BY 1)
-SELECT l.creator_id, c.creator_name, COALESCE(c.status, 'active') AS status, l.last_active_month,
-       CAST(l.last_mrr_usd AS DECIMAL(22,2)) AS last_mrr_usd, l.last_active_patrons
-FROM last l LEFT JOIN creators c ON l.creator_id = c.creator_id
-WHERE l.last_active_month < {_LATEST}
-"""
-
-CATEGORY_MRR_TREND_SQL = f"""
-WITH {MART_CTES},
-g AS (SELECT creator_category, month_start_date, SUM(gross_mrr_usd) AS mrr FROM mart GROUP BY 1, 2)
-SELECT a.creator_category, a.month_start_date, CAST(a.mrr AS DECIMAL(22,2)) AS gross_mrr_usd,
-       CAST(COALESCE(b.mrr, 0) AS DECIMAL(22,2)) AS prev_mrr_usd,
-       CAST(a.mrr - COALESCE(b.mrr, 0) AS DECIMAL(22,2)) AS change_usd,
-       {q.pct(q.cents('a.mrr - COALESCE(b.mrr, 0)'), q.cents('COALESCE(b.mrr, 0)'), nonzero=True)} AS change_pct
-FROM g a LEFT JOIN g b
-  ON a.creator_category IS NOT DISTINCT FROM b.creator_category
- AND a.month_start_date = CAST(b.month_start_date + INTERVAL 1 MONTH AS DATE)
-"""
-
-CREATOR_HEALTH_SCORECARD_SQL = f"""
-WITH {MART_CTES}
-SELECT creator_id, creator_name, creator_category, plan_type, month_start_date, gross_mrr_usd, mrr_change_usd,
-       active_patrons, patron_churn_rate_pct, collection_rate_pct, decline_rate_pct, patron_engagement_rate_pct,
-       CASE WHEN patron_churn_rate_pct < 5 THEN 'healthy' WHEN patron_churn_rate_pct <= 10 THEN 'warning'
-            WHEN patron_churn_rate_pct > 10 THEN 'critical' END AS churn_band,
-       CASE WHEN collection_rate_pct > 95 THEN 'healthy' WHEN collection_rate_pct >= 90 THEN 'warning'
-            WHEN collection_rate_pct < 90 THEN 'critical' END AS collection_band,
-       CASE WHEN decline_rate_pct < 10 THEN 'healthy' WHEN decline_rate_pct <= 15 THEN 'warning'
-            WHEN decline_rate_pct > 15 THEN 'critical' END AS decline_band,
-       CASE WHEN gross_mrr_usd < 1000 THEN 'emerging' WHEN gross_mrr_usd < 10000 THEN 'established'
-            ELSE 'top_creator' END AS size_segment,
-       CAST((CASE WHEN patron_churn_rate_pct > 10 THEN 1 ELSE 0 END)
-          + (CASE WHEN collection_rate_pct < 90 THEN 1 ELSE 0 END)
-          + (CASE WHEN decline_rate_pct > 15 THEN 1 ELSE 0 END) AS INTEGER) AS alerts
-FROM mart WHERE month_start_date = {_LATEST}
-"""
 
 PATRON_COHORT_RETENTION_SQL = f"""
 WITH pm AS (
@@ -742,17 +636,3 @@ SELECT r.cohort_month, r.months_since, s.cohort_patrons, r.retained_patrons,
        {q.pct('r.retained_patrons', 's.cohort_patrons')} AS retention_pct
 FROM r JOIN s ON r.cohort_month = s.cohort_month
 """
-
-CREATOR_LIFETIME_SUMMARY_SQL = f"""
-WITH {MART_CTES}
-SELECT creator_id, MIN(month_start_date) AS first_month, MAX(month_start_date) AS last_month, COUNT(*) AS months,
-       COUNT(CASE WHEN gross_mrr_usd > 0 THEN 1 END) AS active_months,
-       CAST(SUM(gross_revenue_usd) AS DECIMAL(22,2)) AS total_revenue_usd,
-       CAST(SUM(net_creator_earnings_usd) AS DECIMAL(22,2)) AS total_earnings_usd,
-       CAST({q.half_up(q.cents('SUM(gross_mrr_usd)'), 'COUNT(*)', places=0, factor=1)} / 100 AS DECIMAL(22,2))
-           AS avg_mrr_usd,
-       CAST(SUM(active_patrons) AS BIGINT) AS patron_months,
-       CAST({q.half_up(q.cents('SUM(gross_revenue_usd)'), 'SUM(active_patrons)', places=0, factor=1)} / 100
-            AS DECIMAL(22,2)) AS revenue_per_patron_month_usd
-FROM mart GROUP BY 1
-"""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from patronflow.functions import sqltext as q
 from patronflow.functions.numeric import half_up_pct, half_up_ratio
-from patronflow.plans.mart import MART_CTES
 from patronflow.sources.readers import RawTables
 
 USD = "decimal(22,2)"
@@ -48,9 +47,7 @@ def top_creators_by_revenue(mart: DataFrame, n: int = 20) -> DataFrame:
 def table_row_counts(raw: RawTables) -> DataFrame:
     """Row counts of the seven raw tables, repeats included."""
     parts = [
-        df.select(F.lit(name).alias("table_name"), F.lit(1).alias("_one"))
-        .groupBy("table_name")
-        .agg(F.count("_one").alias("row_count"))
+        df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in raw.by_name().items()
     ]
     out = parts[0]
@@ -242,12 +239,6 @@ def preview(df: DataFrame, n: int = 10, order_by: str | None = None) -> DataFram
 
 # Plain-SQL statements over the raw tables.
 
-TOP_CREATORS_BY_REVENUE_SQL = f"""
-WITH {MART_CTES}
-SELECT creator_name, CAST(SUM(gross_revenue_usd) AS DECIMAL(22,2)) AS total_revenue,
-       CAST(SUM(active_patrons) AS BIGINT) AS total_patrons
-FROM mart GROUP BY 1 ORDER BY total_revenue DESC, creator_name ASC NULLS FIRST LIMIT 20
-"""
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS row_count FROM {t}"
@@ -273,64 +264,6 @@ SELECT transaction_status, COUNT(*) AS tx_count, CAST(SUM(gross_amount_usd) AS D
 FROM pledge_transactions GROUP BY 1
 """
 
-TOP_CREATORS_BY_MRR_SQL = f"""
-WITH {MART_CTES}
-SELECT creator_id, creator_name, creator_category, plan_type, gross_mrr_usd, active_patrons,
-       patron_engagement_rate_pct
-FROM mart WHERE month_start_date = (SELECT MAX(month_start_date) FROM mart)
-ORDER BY gross_mrr_usd DESC, creator_id LIMIT 10
-"""
-
-MONTHLY_PLATFORM_TRENDS_SQL = f"""
-WITH {MART_CTES}
-SELECT month_start_date, CAST(SUM(gross_revenue_usd) AS DECIMAL(22,2)) AS total_revenue,
-       CAST(SUM(platform_fees_usd) AS DECIMAL(22,2)) AS total_platform_fees,
-       CAST(SUM(active_patrons) AS BIGINT) AS total_patrons, COUNT(DISTINCT creator_id) AS active_creators
-FROM mart GROUP BY 1
-"""
-
-CHURN_BY_CATEGORY_SQL = f"""
-WITH {MART_CTES}
-SELECT creator_category,
-       CAST({q.mean('patron_churn_rate_pct', scale=2, places=2)} AS DECIMAL(27,2)) AS avg_churn_rate,
-       CAST({q.mean('collection_rate_pct', scale=2, places=2)} AS DECIMAL(27,2)) AS avg_collection_rate,
-       CAST(SUM(churned_patrons) AS BIGINT) AS total_churned
-FROM mart GROUP BY 1 ORDER BY avg_churn_rate DESC
-"""
-
-TAKE_RATE_BY_PLAN_SQL = f"""
-WITH {MART_CTES}
-SELECT plan_type, CAST(SUM(gross_revenue_usd) AS DECIMAL(22,2)) AS gross_revenue,
-       CAST(SUM(platform_fees_usd) AS DECIMAL(22,2)) AS platform_fees,
-       {q.pct(q.cents('SUM(platform_fees_usd)'), q.cents('SUM(gross_revenue_usd)'), nonzero=True)} AS take_rate_pct
-FROM mart GROUP BY 1
-"""
-
-PAYMENT_SUCCESS_TREND_SQL = f"""
-WITH {MART_CTES}
-SELECT month_start_date, CAST(SUM(successful_transactions) AS BIGINT) AS successful,
-       CAST(SUM(failed_transactions) AS BIGINT) AS failed,
-       {q.pct('SUM(successful_transactions)', 'SUM(successful_transactions) + SUM(failed_transactions)')}
-           AS success_rate_pct
-FROM mart GROUP BY 1
-"""
-
-ENGAGEMENT_BY_CATEGORY_SQL = f"""
-WITH {MART_CTES}
-SELECT creator_category, CAST(SUM(posts_published) AS BIGINT) AS total_posts,
-       CAST(SUM(total_views) AS BIGINT) AS total_views, CAST(SUM(total_likes) AS BIGINT) AS total_likes,
-       CAST(SUM(total_comments) AS BIGINT) AS total_comments,
-       CAST({q.mean('patron_engagement_rate_pct', scale=2, places=2)} AS DECIMAL(27,2)) AS avg_engagement_rate
-FROM mart GROUP BY 1 ORDER BY total_views DESC
-"""
-
-HIGH_PERFORMING_CREATORS_SQL = f"""
-WITH {MART_CTES}
-SELECT creator_id, creator_name, creator_category, gross_mrr_usd, patron_engagement_rate_pct, posts_published
-FROM mart WHERE month_start_date = (SELECT MAX(month_start_date) FROM mart)
-  AND patron_engagement_rate_pct > 50 AND gross_mrr_usd > 1000
-ORDER BY gross_mrr_usd DESC, creator_id
-"""
 
 PREVIEW_SQL = "SELECT * FROM creators ORDER BY creator_id LIMIT 10"
 

@@ -39,7 +39,7 @@ def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024*
     skewed partitions of joins. Streams keep their state in RocksDB so large
     de-duplication state spills to disk instead of the heap.
     """
-    partitions = max(200, min(200_000, input_bytes // target_partition_bytes))
+    partitions = max(200, input_bytes // target_partition_bytes)
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -50,55 +50,47 @@ def write_month_partitioned(df: DataFrame, ts_col: str, path: str, month_col: st
     return path
 
 
-def _order_proxy(c: Column, dtype: T.DataType) -> Column:
-    """A numeric value that preserves the order of ``c`` (strings: first 7 bytes)."""
-    if isinstance(dtype, T.StringType):
-        hexed = F.rpad(F.substring(F.hex(F.encode(c, "UTF-8")), 1, 14), 14, "0")
-        return F.conv(hexed, 16, 10).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, T.BooleanType):
-        return c.cast("double")
-    return c.cast("double")
-
-
-def zorder_key(df: DataFrame, cols: list[str], bits: int = 10, rel_error: float = 0.001) -> Column:
+def _bucket(value: Column, edges: list, dtype: T.DataType, bits: int) -> Column:
+    """How many of the sorted ``edges`` are below ``value``, found by halving in ``bits`` steps; NULL gives 0."""
+    held = F.array(*[F.lit(e) for e in edges]).cast(T.ArrayType(dtype))
+    steps = F.array(*[F.lit(2**b) for b in reversed(range(bits))])
+    place = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(held, at + step - 1) < value, at + step).otherwise(at)
+    )
+    return place.cast("long")
+
+
+def zorder_key(df: DataFrame, cols: list[str], bits: int = 10, sample: int = 50_000, rows: int | None = None) -> Column:
     """Interleaved-bit clustering key over 1 to 3 columns.
 
-    Each column is mapped to one of ``2**bits`` approximately equal-sized
-    buckets by quantile boundaries; the bucket numbers are then
-    bit-interleaved. The boundaries come from one approximate-quantile pass,
-    whose result is at most ``2**bits - 1`` numbers per column whatever the
-    table size. NULLs sort into bucket 0.
+    Each column is mapped to one of ``2**bits`` about equally large buckets,
+    whose bounds are whole values from a sample of about ``sample`` rows; the
+    bucket numbers are then bit-interleaved. Only the layout depends on the
+    sample. NULLs sort into bucket 0.
     """
     if not 1 <= len(cols) <= 3:
         raise ValueError("cluster on 1 to 3 columns")
-    types = {f.name: f.dataType for f in df.schema.fields}
-    n = 2**bits
-    probs = [i / n for i in range(1, n)]
-    proxies = {c: _order_proxy(F.col(c), types[c]) for c in cols}
-    names = [f"_p{j}" for j in range(len(cols))]
-    bounds = df.select(*[proxies[c].alias(nm) for c, nm in zip(cols, names)]).approxQuantile(names, probs, rel_error)
+    rows = df.count() if rows is None else rows
+    seen = df.select(*cols).sample(min(1.0, sample / max(rows, 1)), seed=1).collect()
     key = F.lit(0).cast("long")
     for j, c in enumerate(cols):
-        v = proxies[c]
-        cuts = sorted(set(bounds[j]))
-        edges = F.array(*[F.lit(float(b)) for b in cuts]) if cuts else F.array().cast("array<double>")
-        bucket = F.size(F.filter(edges, lambda b: b < v)).cast("long")
-        bucket = F.when(v.isNull(), F.lit(0).cast("long")).otherwise(bucket)
+        values = sorted(r[c] for r in seen if r[c] is not None)
+        edges = sorted({values[len(values) * i // 2**bits] for i in range(1, 2**bits)}) if values else []
+        bucket = _bucket(F.col(c), edges, df.schema[c].dataType, bits)
         for i in range(bits):
             bit = F.shiftright(bucket, i).bitwiseAND(F.lit(1))
             key = key.bitwiseOR(F.shiftleft(bit, i * len(cols) + j))
     return key
 
 
-def write_zordered(df: DataFrame, cols: list[str], path: str, n_files: int = 8, bits: int = 10) -> str:
-    """Rewrite ``df`` at a new ``path`` clustered on ``cols`` into about ``n_files`` files."""
-    keyed = df.withColumn("_z", zorder_key(df, cols, bits))
+def write_zordered(
+    df: DataFrame, cols: list[str], path: str, n_files: int | None = None, bits: int = 10, rows_per_file: int = 1_000_000
+) -> str:
+    """Rewrite ``df`` at a new ``path`` clustered on ``cols``, in ``n_files`` or files of about ``rows_per_file``."""
+    rows = df.count()
+    keyed = df.withColumn("_z", zorder_key(df, cols, bits, rows=rows))
     (
-        keyed.repartitionByRange(n_files, "_z")
+        keyed.repartitionByRange(n_files or max(1, -(-rows // rows_per_file)), "_z")
         .sortWithinPartitions("_z", *cols)
         .drop("_z")
         .write.mode("errorifexists")
@@ -110,13 +102,12 @@ def write_zordered(df: DataFrame, cols: list[str], path: str, n_files: int = 8,
 def compact_files(spark: SparkSession, src: str, dst: str, rows_per_file: int = 1_000_000) -> str:
     """Rewrite the Parquet table at ``src`` as few large files at the new path ``dst``.
 
-    The row count (one number) sets the task count so each task holds at
-    least ``rows_per_file`` rows; ``maxRecordsPerFile`` then cuts full files,
-    leaving at most one smaller file per task.
+    The row count (one number) sets the task count, so that each task writes
+    one file of about, and at most, ``rows_per_file`` rows.
     """
     df = spark.read.parquet(src)
     total = df.count()
-    tasks = max(1, total // rows_per_file)
+    tasks = max(1, -(-total * 102 // (100 * rows_per_file)))  # rows aren't dealt out quite evenly
     df.repartition(tasks).write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).parquet(dst)
     return dst
 

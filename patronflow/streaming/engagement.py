@@ -1,18 +1,17 @@
 """Monthly engagement metrics maintained from the event stream.
 
-Events are read as a file stream in load order. Re-delivered copies (same
-``event_id``, same load stamp) are dropped by a streaming de-duplication
-whose state is bounded by a watermark on the load stamp, so late *events* --
-an old ``event_at`` loaded now -- still count. Spark discards rows whose load
-stamp is more than ``dedupe_window`` behind the newest one already seen, so
-the window must cover how far out of load order files can arrive. Rows
-without a load stamp are de-duplicated separately, without expiry. Each micro-batch is reduced to one
-row per (creator, month, patron) and written under its batch id; a replay
-after a restart overwrites the same folder, so nothing counts twice. The
-metrics are the sum of those partial rows, with engaged patrons counted once
-across batches because partials keep the patron key. ``compact_engagement``
-folds the written batches into a snapshot, so readers combine one snapshot
-with only the batches written after it.
+Events are read as a file stream in stored order. Each counts once, however
+late it or a copy of it arrives: the ids seen are stored by day of the event,
+and a micro-batch drops the ids already stored for the days it touches. Copies
+of an event share its time, so those days are all that has to be read, and no
+state grows in the stream. Each micro-batch is then reduced to one row per
+(creator, month, patron) and written under its batch id; a replay after a
+restart compares itself with earlier batches only and overwrites the same
+folders, so nothing counts twice. The metrics are the sum of those partial
+rows, with engaged patrons counted once across batches because partials keep
+the patron key. ``compact_engagement`` folds the written batches into a
+snapshot, so readers combine one snapshot with only the batches written after
+it.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from patronflow.sources.schemas import export_schema
 from patronflow.streaming.snapshots import batches_between, last_batch, latest_snapshot, write_snapshot
 
 KEYS = ["creator_id", "month_start_date"]
+DAY = "event_day"
 
 
 def engagement_partials(events: DataFrame) -> DataFrame:
@@ -44,36 +44,42 @@ def engagement_partials(events: DataFrame) -> DataFrame:
     )
 
 
+def unseen_events(spark: SparkSession, batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The batch's events that no earlier batch held, each once; their ids are stored under ``seen``."""
+    events = batch.withColumn(DAY, F.coalesce(F.to_date("event_at"), F.lit("1900-01-01").cast("date")))
+    days = [r[0] for r in events.select(DAY).distinct().collect()]  # bounded by the calendar
+    if batch_id:
+        # The first batch always stores its ids, so the folder exists from the second on.
+        earlier = spark.read.schema(f"event_id string, batch_id long, {DAY} date").parquet(seen)
+        earlier = earlier.where((F.col("batch_id") < batch_id) & F.col(DAY).isin(days))
+        events = events.join(earlier.select("event_id", DAY), ["event_id", DAY], "left_anti")
+    path = f"{seen}/batch_id={batch_id}"
+    events.select("event_id", DAY).distinct().write.mode("overwrite").partitionBy(DAY).parquet(path)
+    return events.dropDuplicates(["event_id"]).drop(DAY)
+
+
 def start_engagement_stream(
     spark: SparkSession,
     source: str,
     checkpoint: str,
     sink: str,
     max_files_per_trigger: int = 1,
-    dedupe_window: str = "30 days",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream from the Parquet files in ``source``; progress is kept in ``checkpoint``."""
-    raw = (
+    """Start the stream from the Parquet files in ``source``; progress is kept in ``checkpoint``.
+
+    Metrics go to ``sink``, and the ids seen to the folder beside it.
+    """
+    events = (
         spark.readStream.schema(export_schema("engagement_events"))
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", True)
         .parquet(source)
     )
-    stamped = (
-        raw.where(F.col("_loaded_at").isNotNull())
-        .withColumn("_arrival", F.col("_loaded_at").cast("timestamp"))
-        .withWatermark("_arrival", dedupe_window)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_arrival")
-    )
-    # Rows without a load stamp cannot be placed on the arrival clock; they are
-    # de-duplicated without expiry and are never discarded as late.
-    unstamped = raw.where(F.col("_loaded_at").isNull()).dropDuplicates(["event_id"])
-    events = stamped.unionByName(unstamped)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        engagement_partials(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        fresh = unseen_events(spark, batch, batch_id, f"{sink}-seen")
+        engagement_partials(fresh).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

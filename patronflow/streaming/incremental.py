@@ -2,51 +2,72 @@
 
 Each arrival batch is upserted by ``transaction_id``: a row replaces the
 stored one when it is a later version (later ``_loaded_at``; at equal stamps
-succeeded > refunded > failed > pending). The table is partitioned by month
-of ``transaction_at`` -- a transaction keeps its time across versions -- so a
-batch rewrites only the months it touches. Merged months are first written
-to a staging folder under the shared folder and then swapped in with a
-dynamic partition overwrite, so a job never overwrites what it reads.
-
-Progress is a folder of markers, one per applied batch, written after the
-batch's months are in place. A restart skips marked batches; replaying a
-batch (for instance after a stop between the overwrite and its marker)
-changes nothing, because the latest version of a set of rows does not depend
-on how often a row is seen. Several waiting batches may be applied in one
-pass, which gives the same table as applying them one by one.
+succeeded > refunded > failed > pending). The table is stored by month of
+``transaction_at``. A batch rewrites the months it touches, and those that
+hold an earlier version of one of its transactions, whose time may have moved.
+
+Nothing is overwritten: new months are written beside the old ones under a
+version number, and then one marker row names the batches applied, the
+version and its months. Readers take each month from its latest marked
+version, so a stop at any point leaves the table as it was, and a restart
+applies the batch again. Replaying a marked batch changes nothing. Several
+waiting batches may be applied in one pass, which gives the same table as
+applying them one by one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from patronflow.functions.dates import month_start
-from patronflow.session import new_output_dir
 from patronflow.sources.schemas import export_schema
 from patronflow.streaming.transactions import reduce_versions
 
 PARTITION = "month"
+MARKER = "version int, batches array<string>, months array<date>"
+UNDATED = "1900-01-01"
 
 
-def applied_batches(spark: SparkSession, progress: str) -> set[str]:
-    """Names of the batches already applied (one small marker row each, one per batch ever applied)."""
+def _markers(spark: SparkSession, progress: str) -> DataFrame:
     try:
-        rows = spark.read.parquet(progress).select("batch").distinct().collect()
-    except Exception as exc:  # no marker written yet
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return set()
-        raise
-    return {r["batch"] for r in rows}
+        return spark.read.schema(MARKER).parquet(progress)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], MARKER)
 
 
-def _read_table(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
+def applied_batches(spark: SparkSession, progress: str, names: list[str]) -> set[str]:
+    """Those of the named batches that are already applied."""
+    done = _markers(spark, progress).select(F.explode("batches").alias("batch")).where(F.col("batch").isin(names))
+    return {r.batch for r in done.distinct().collect()}
+
+
+def _by_month(df: DataFrame) -> DataFrame:
+    return df.withColumn(PARTITION, F.coalesce(month_start("transaction_at"), F.lit(UNDATED).cast("date")))
+
+
+def _current(spark: SparkSession, table: str, progress: str) -> tuple[DataFrame, int]:
+    """The table's rows with their month, and the latest version (0 before the first)."""
+    latest = (
+        _markers(spark, progress).select("version", F.explode("months").alias(PARTITION))
+        .groupBy(PARTITION).agg(F.max("version").alias("version")).collect()  # bounded by the calendar
+    )
+    schema = StructType([*export_schema("pledge_transactions").fields, StructField(PARTITION, DateType()),
+                         StructField("version", IntegerType())])
+    if not latest:
+        return spark.createDataFrame([], schema).drop("version"), 0
+    months: dict[int, list] = {}
+    for r in latest:
+        months.setdefault(r.version, []).append(r[PARTITION])
+    held = reduce(or_, ((F.col("version") == v) & F.col(PARTITION).isin(m) for v, m in months.items()))
+    return spark.read.schema(schema).parquet(table).where(held).drop("version"), max(months)
 
 
 def upsert_batches(
@@ -62,7 +83,7 @@ def upsert_batches(
     Returns the number of batches applied in this call. ``max_passes`` stops
     early, as a scheduler stopping the job would.
     """
-    done = applied_batches(spark, progress)
+    done = applied_batches(spark, progress, [n for n, _ in batches])
     pending = [(n, p) for n, p in batches if n not in done]
     applied = 0
     passes = 0
@@ -70,30 +91,20 @@ def upsert_batches(
     while pending and (max_passes is None or passes < max_passes):
         group, pending = pending[:batches_per_pass], pending[batches_per_pass:]
         # One scan over all folders of the pass keeps the plan small however many batches wait.
-        incoming = spark.read.schema(schema).parquet(*[path for _, path in group])
-        incoming = incoming.withColumn(PARTITION, month_start("transaction_at"))
-        # The months a pass touches: bounded by the calendar span of its batches.
-        months = [r[PARTITION] for r in incoming.select(PARTITION).distinct().collect()]
-        current = _read_table(spark, table)
-        rows = incoming
-        if current is not None:
-            rows = rows.unionByName(current.where(F.col(PARTITION).isin(months)).select(*incoming.columns))
-        merged = reduce_versions(rows.drop(PARTITION)).withColumn(PARTITION, month_start("transaction_at"))
-        staging = new_output_dir(spark, "upsert-staging")
-        merged.write.mode("errorifexists").partitionBy(PARTITION).parquet(staging)
-        (
-            spark.read.parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(table)
-        )
-        spark.createDataFrame([(n,) for n, _ in group], "batch string").write.mode("append").parquet(progress)
+        incoming = _by_month(spark.read.schema(schema).parquet(*[path for _, path in group]))
+        current, version = _current(spark, table, progress)
+        moved = current.join(incoming.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        months = [r[0] for r in incoming.select(PARTITION).union(moved.select(PARTITION)).distinct().collect()]
+        rows = incoming.unionByName(current.where(F.col(PARTITION).isin(months)))
+        merged = _by_month(reduce_versions(rows.drop(PARTITION)))
+        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(f"{table}/version={version + 1}")
+        marker = spark.createDataFrame([(version + 1, [n for n, _ in group], months)], MARKER)
+        marker.coalesce(1).write.mode("append").parquet(progress)
         applied += len(group)
         passes += 1
     return applied
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
+def read_current(spark: SparkSession, table: str, progress: str) -> DataFrame:
     """The current-state table in the transactions' declared column order."""
-    return spark.read.parquet(table).select(*export_schema("pledge_transactions").fieldNames())
+    return _current(spark, table, progress)[0].select(*export_schema("pledge_transactions").fieldNames())

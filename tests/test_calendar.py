@@ -30,5 +30,20 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 1024**3)
     big = cluster_settings(100 * 1024**4)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(big["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_grid_pairs_creators_with_observed_months_only(spark):
+    from datetime import datetime
+
+    from patronflow.operators.calendar import creator_month_grid
+
+    creators = spark.createDataFrame(
+        [("cr_1", datetime(2024, 1, 20)), ("cr_2", datetime(2024, 2, 1)), ("cr_3", None)],
+        "creator_id string, first_pledge_received_at timestamp_ntz")
+    months = spark.createDataFrame([(date(2024, 1, 1),), (date(2024, 3, 1),), (date(9999, 12, 1),), (None,)],
+                                   "month_start_date date")
+    got = sorted((r["creator_id"], r["month_start_date"]) for r in creator_month_grid(creators, months).collect())
+    assert got == [("cr_1", date(2024, 1, 1)), ("cr_1", date(2024, 3, 1)), ("cr_1", date(9999, 12, 1)),
+                   ("cr_2", date(2024, 3, 1)), ("cr_2", date(9999, 12, 1))]

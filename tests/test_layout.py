@@ -94,4 +94,17 @@ def test_compaction_caps_rows_per_file(spark, small, tmp_path):
     assert multiset(back) == multiset(ev)
     sizes = [r["n"] for r in back.groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()]
     assert max(sizes) <= 1000
-    assert sum(1 for s in sizes if s == 1000) >= len(sizes) - 5
+    assert len(sizes) <= -(-sum(sizes) // 1000) + 1 and min(sizes) > 500
+
+
+def test_zorder_ranges_are_narrow_for_ids_that_share_a_long_prefix(spark, tmp_path):
+    rows = [(f"creator_{i % 64:06d}", i // 64) for i in range(64 * 64)]
+    df = spark.createDataFrame(rows, "creator_id string, day int")
+    path = writers.write_zordered(df, ["creator_id", "day"], str(tmp_path / "z"), n_files=16)
+    files = (
+        spark.read.parquet(path).groupBy(F.input_file_name())
+        .agg(F.countDistinct("creator_id").alias("ids"), F.countDistinct("day").alias("days")).collect()
+    )
+    assert len(files) >= 12
+    assert sum(r["ids"] for r in files) / len(files) <= 32
+    assert sum(r["days"] for r in files) / len(files) <= 32

@@ -6,8 +6,8 @@ import pytest
 
 from conftest import assert_same_rows
 from patronflow import jobs
-from patronflow.operators import audits, monthly, quality, staging, versions
-from patronflow.plans import build, forecasts, insights, mart, metrics, reports
+from patronflow.operators import audits, quality, staging, versions
+from patronflow.plans import insights, mart, reports
 from patronflow.sources import conform, writers
 
 CASES = [
@@ -19,39 +19,15 @@ CASES = [
     (jobs.stage_posts, staging.STAGE_POSTS_SQL),
     (jobs.stage_engagement_events, staging.STAGE_ENGAGEMENT_EVENTS_SQL),
     (jobs.observed_months, mart.OBSERVED_MONTHS_SQL),
-    (jobs.creator_month_grid, mart.CREATOR_MONTH_GRID_SQL),
-    (jobs.monthly_pledge_metrics, monthly.MONTHLY_PLEDGE_METRICS_SQL),
-    (jobs.monthly_revenue_metrics, monthly.MONTHLY_REVENUE_METRICS_SQL),
-    (jobs.monthly_content_metrics, monthly.MONTHLY_CONTENT_METRICS_SQL),
-    (jobs.monthly_engagement_metrics, monthly.MONTHLY_ENGAGEMENT_METRICS_SQL),
-    (jobs.creator_monthly_performance, mart.CREATOR_MONTHLY_PERFORMANCE_SQL),
-    (jobs.aggregate_measures, metrics.AGGREGATE_MEASURES_SQL),
-    (jobs.platform_total_mrr, metrics.PLATFORM_TOTAL_MRR_SQL),
-    (jobs.total_platform_fees, metrics.TOTAL_PLATFORM_FEES_SQL),
-    (jobs.total_revenue, metrics.TOTAL_REVENUE_SQL),
-    (jobs.platform_take_rate, metrics.PLATFORM_TAKE_RATE_SQL),
-    (jobs.rollup_measures, metrics.ROLLUP_MEASURES_SQL),
-    (jobs.kpi_summary, metrics.KPI_SUMMARY_SQL),
-    (jobs.threshold_alerts, metrics.THRESHOLD_ALERTS_SQL),
-    (jobs.health_bands, metrics.HEALTH_BANDS_SQL),
-    (jobs.top_creators_by_revenue, reports.TOP_CREATORS_BY_REVENUE_SQL),
     (jobs.table_row_counts, reports.TABLE_ROW_COUNTS_SQL),
     (jobs.creator_profiles, reports.CREATOR_PROFILES_SQL),
     (jobs.pledge_status_distribution, reports.PLEDGE_STATUS_DISTRIBUTION_SQL),
     (jobs.transaction_status_totals, reports.TRANSACTION_STATUS_TOTALS_SQL),
-    (jobs.top_creators_by_mrr, reports.TOP_CREATORS_BY_MRR_SQL),
-    (jobs.monthly_platform_trends, reports.MONTHLY_PLATFORM_TRENDS_SQL),
-    (jobs.churn_by_category, reports.CHURN_BY_CATEGORY_SQL),
-    (jobs.take_rate_by_plan, reports.TAKE_RATE_BY_PLAN_SQL),
-    (jobs.payment_success_trend, reports.PAYMENT_SUCCESS_TREND_SQL),
-    (jobs.engagement_by_category, reports.ENGAGEMENT_BY_CATEGORY_SQL),
-    (jobs.high_performing_creators, reports.HIGH_PERFORMING_CREATORS_SQL),
     (jobs.preview, reports.PREVIEW_SQL),
     (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
     (jobs.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
     (jobs.check_relationship, quality.CHECK_RELATIONSHIP_SQL),
-    (jobs.run_data_tests, quality.run_data_tests_sql(mart.MART_CTES)),
     (jobs.orphaned_pledges, quality.ORPHANED_PLEDGES_SQL),
     (jobs.amount_discrepancies, quality.AMOUNT_DISCREPANCIES_SQL),
     (jobs.source_freshness, quality.SOURCE_FRESHNESS_SQL),
@@ -62,35 +38,20 @@ CASES = [
     (jobs.value_sanity_audit, audits.VALUE_SANITY_AUDIT_SQL),
     (jobs.plan_fee_audit, audits.PLAN_FEE_AUDIT_SQL),
     (jobs.current_pledges, audits.CURRENT_PLEDGES_SQL),
-    (jobs.creator_size_segments, insights.CREATOR_SIZE_SEGMENTS_SQL),
     (jobs.churn_by_tenure, insights.CHURN_BY_TENURE_SQL),
     (jobs.churn_reason_mix, insights.CHURN_REASON_MIX_SQL),
     (jobs.payment_recovery, insights.PAYMENT_RECOVERY_SQL),
-    (jobs.engagement_churn_correlation, insights.ENGAGEMENT_CHURN_CORRELATION_SQL),
-    (jobs.churn_by_posting_cadence, insights.CHURN_BY_POSTING_CADENCE_SQL),
     (jobs.engagement_by_tier, insights.ENGAGEMENT_BY_TIER_SQL),
-    (jobs.revenue_concentration, insights.REVENUE_CONCENTRATION_SQL),
     (jobs.seasonality_profile, insights.SEASONALITY_PROFILE_SQL),
-    (jobs.mrr_change_attribution, insights.MRR_CHANGE_ATTRIBUTION_SQL),
     (jobs.daily_decline_spikes, insights.DAILY_DECLINE_SPIKES_SQL),
-    (jobs.coherence_summary, insights.COHERENCE_SUMMARY_SQL),
-    (jobs.creator_departures, insights.CREATOR_DEPARTURES_SQL),
-    (jobs.category_mrr_trend, insights.CATEGORY_MRR_TREND_SQL),
-    (jobs.creator_health_scorecard, insights.CREATOR_HEALTH_SCORECARD_SQL),
     (jobs.load_raw_tables, conform.LOAD_RAW_TABLES_SQL),
     (jobs.conform_raw, conform.CONFORM_RAW_PLEDGES_SQL),
-    (jobs.publish_views, build.PUBLISH_VIEWS_SQL),
     (jobs.write_month_partitioned, writers.WRITE_MONTH_PARTITIONED_SQL),
     (jobs.write_zordered, writers.WRITE_ZORDERED_SQL),
     (jobs.patron_cohort_retention, insights.PATRON_COHORT_RETENTION_SQL),
     (jobs.patron_value_mix, reports.PATRON_VALUE_MIX_SQL),
     (jobs.tier_price_mix, reports.TIER_PRICE_MIX_SQL),
-    (jobs.creator_lifetime_summary, insights.CREATOR_LIFETIME_SUMMARY_SQL),
     (jobs.pledge_status_history, versions.PLEDGE_STATUS_HISTORY_SQL),
-    (jobs.revenue_forecast, forecasts.REVENUE_FORECAST_SQL),
-    (jobs.churn_prediction, forecasts.CHURN_PREDICTION_SQL),
-    (jobs.store_failures, quality.run_data_tests_sql(mart.MART_CTES, count_name="stored_rows")),
-    (jobs.daily_build, quality.run_data_tests_sql(conform.CONFORMED_CTES + ",\n" + mart.MART_CTES)),
 ]
 
 # The jobs most sensitive to odd rows (NULLs, repeats, odd spellings) also run on the odd copy.

@@ -114,7 +114,7 @@ def test_incremental_upsert_survives_stop_and_replay(spark, tmp_path):
     assert incremental.upsert_batches(spark, batches, table, progress) == 2
     assert incremental.upsert_batches(spark, batches, table, progress) == 0
     expected = current_transactions(frame(spark, "pledge_transactions", [r for b in batches_rows for r in b]))
-    got = incremental.read_current(spark, table)
+    got = incremental.read_current(spark, table, progress)
     assert multiset(got) == multiset(expected)
     assert {r["transaction_id"]: r["transaction_status"] for r in got.collect()}["tx_1"] == "succeeded"
 
@@ -124,9 +124,43 @@ def test_merge_into_rewrites_changed_months_only_and_is_idempotent(spark, tmp_pa
     path = str(tmp_path / "perf")
     early = raw.__class__(raw.creators, raw.patrons, raw.tiers, raw.pledges,
                           raw.transactions.where(F.col("transaction_at") < "2024-02-10"), raw.posts, raw.events)
-    build.write_performance_table(build_performance(early), path)
-    first = build.refresh_performance_table(spark, path, raw)
+    build.write_performance_table(build_performance(early, "2025-03-01 00:00:00"), path)
+    first = build.refresh_performance_table(spark, path, raw, "2025-03-01 00:00:00")
     assert first.inserted > 0 and first.months_rewritten >= 1
-    again = build.refresh_performance_table(spark, path, raw)
+    again = build.refresh_performance_table(spark, path, raw, "2025-03-01 00:00:00")
     assert again == build.MergeResult(0, 0, 0, 0)
-    assert multiset(build.read_performance_table(spark, path)) == multiset(build_performance(raw))
+    assert multiset(build.read_performance_table(spark, path)) == multiset(build_performance(raw, "2025-03-01 00:00:00"))
+
+
+def test_no_event_is_lost_for_its_load_time_and_late_copies_count_once(spark, tmp_path):
+    files = [
+        [event(1, "pa_1", "cr_a", "view", "2024-01-05 10:00:00", "2031-01-01 00:00:00")],  # a bad stamp, far ahead
+        [event(2, "pa_1", "cr_a", "view", "2024-01-06 10:00:00", "2024-01-06 11:00:00"),
+         event(3, "pa_2", "cr_a", "view", "2023-06-06 10:00:00", "2023-06-06 11:00:00")],
+        [event(1, "pa_1", "cr_a", "view", "2024-01-05 10:00:00", "2031-01-01 00:00:00")],
+    ]
+    source, ckpt, sink = (str(tmp_path / n) for n in ("src", "ckpt", "sink"))
+    for i, rows in enumerate(files):
+        add_file(frame(spark, "engagement_events", rows), source, f"part{i}")
+        engagement.start_engagement_stream(spark, source, ckpt, sink).awaitTermination()
+    got = {str(r["month_start_date"]): r["total_views"] for r in engagement.engagement_stream_result(spark, sink).collect()}
+    assert got == {"2024-01-01": 2, "2023-06-01": 1}
+
+
+def test_upsert_keeps_one_row_when_a_payment_changes_month_and_survives_a_stop(spark, tmp_path):
+    batches = []
+    for name, row in (
+        ("a", payment(1, "pl_1", "pending", "2024-01-31 23:00:00", "2024-01-31 23:30:00")),
+        ("b", payment(1, "pl_1", "succeeded", "2024-02-01 00:10:00", "2024-02-01 01:00:00")),
+    ):
+        path = str(tmp_path / name)
+        frame(spark, "pledge_transactions", [row]).write.parquet(path)
+        batches.append((name, path))
+    table, progress = str(tmp_path / "current"), str(tmp_path / "progress")
+    assert incremental.upsert_batches(spark, batches, table, progress, max_passes=1) == 1
+    # A stop after the months were written and before the marker: the unmarked version is not read.
+    frame(spark, "pledge_transactions", []).write.parquet(f"{table}/version=2/month=2024-01-01")
+    assert [r["transaction_status"] for r in incremental.read_current(spark, table, progress).collect()] == ["pending"]
+    assert incremental.upsert_batches(spark, batches, table, progress) == 1
+    got = incremental.read_current(spark, table, progress).collect()
+    assert [(r["transaction_id"], r["transaction_status"]) for r in got] == [("tx_1", "succeeded")]
