@@ -12,9 +12,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from struct import pack as pack_ids
 
 import numpy as np
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,6 +37,20 @@ PRE_TOKENS = regex.compile(
 )
 
 
+def merger(model: Tokenizer) -> tiktoken.Encoding:
+    """The same byte-level merges in a faster form, for single pre-tokens; ids follow the order of merges.
+
+    The vocabulary writes bytes as characters: printable ones as themselves,
+    the others as the characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+    special = {t.content for t in model.get_added_tokens_decoder().values()}
+    ranks = {bytes(byte_of[c] for c in t): i for t, i in model.get_vocab().items() if t not in special}
+    return tiktoken.Encoding("merges", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+
 class Encoder:
     """Token ids as little-endian 32-bit bytes, remembered for each pre-token.
 
@@ -45,6 +61,7 @@ class Encoder:
     def __init__(self, path: str):
         self.model = Tokenizer.from_file(path)
         self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
+        self.merges = merger(self.model)
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
@@ -63,7 +80,8 @@ class Encoder:
             known.clear()
         for word in words:
             if word not in known:
-                known[word] = self._ids(word)
+                ids = self.merges.encode_ordinary(word)
+                known[word] = pack_ids(f"<{len(ids)}I", *ids)
         return b"".join(map(known.__getitem__, words))
 
 
