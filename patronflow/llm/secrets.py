@@ -104,14 +104,17 @@ class Field:
     def tags(self, x: np.ndarray) -> np.ndarray:
         """The most likely tags.
 
-        Where a token's score for OUTSIDE exceeds its others by more than its
-        two moves can make up for, OUTSIDE is certain, and the chain is cut
-        there; Viterbi decodes the stretches between.
+        Another tag than OUTSIDE can gain from its neighbours at most what
+        ``swing`` says for it. Where a token's score for OUTSIDE leads by more,
+        OUTSIDE is certain whatever the neighbours, and the chain is cut there;
+        Viterbi decodes the stretches between.
         """
         scores = x @ self.emit
         out = np.full(len(x), OUTSIDE, np.int8)
-        swing = 2 * (self.move.max() - self.move.min())
-        unsure = np.flatnonzero(scores[:, OUTSIDE] - scores[:, :OUTSIDE].max(1) <= swing)
+        entered = (self.move - self.move[:, [OUTSIDE]]).max(0)
+        left = (self.move - self.move[OUTSIDE]).max(1)
+        swing = (np.maximum(entered, 0) + np.maximum(left, 0))[:OUTSIDE]
+        unsure = np.flatnonzero((scores[:, [OUTSIDE]] - scores[:, :OUTSIDE] <= swing).any(1))
         if len(unsure):
             for run in np.split(unsure, np.flatnonzero(np.diff(unsure) > 1) + 1):
                 ends_text = run[-1] + 1 == len(x)
@@ -119,17 +122,24 @@ class Field:
         return out
 
     def _viterbi(self, scores: np.ndarray, starts_text: bool, ends_text: bool) -> list[int]:
-        best = scores[0] if starts_text else scores[0] + self.move[OUTSIDE]
-        back = []
-        for row in scores[1:]:
-            ways = best[:, None] + self.move
-            back.append(ways.argmax(0))
-            best = ways.max(0) + row
-        tag = int(np.argmax(best if ends_text else best + self.move[:, OUTSIDE]))
-        path = [tag]
+        """Tags of a stretch between OUTSIDE tokens; of equal ways the first tag. Plain numbers: stretches are short."""
+        move = self.move.T.tolist()
+        rows = (scores if starts_text else scores + np.pad(self.move[[OUTSIDE]], ((0, len(scores) - 1), (0, 0)))).tolist()
+        best, back = rows[0], []
+        for row in rows[1:]:
+            choice, reached = [], []
+            for into, own in zip(move, row, strict=True):
+                ways = [b + m for b, m in zip(best, into, strict=True)]
+                top = max(ways)
+                choice.append(ways.index(top))
+                reached.append(top + own)
+            back.append(choice)
+            best = reached
+        if not ends_text:
+            best = [b + m for b, m in zip(best, move[OUTSIDE], strict=True)]
+        path = [best.index(max(best))]
         for choice in reversed(back):
-            tag = int(choice[tag])
-            path.append(tag)
+            path.append(choice[path[-1]])
         return path[::-1]
 
 
