@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronflow.operators import audits, calendar, monthly, quality, staging, versions
-from patronflow.plans import build, forecasts, insights, mart, metrics, reports
+from patronflow.plans import build, content, forecasts, growth, insights, mart, metrics, reports, statements
 from patronflow.sources import conform, schemas, views, writers
 from patronflow.session import new_output_dir
-from patronflow.sources.readers import read_raw, read_table
+from patronflow.sources.readers import RawTables, read_raw, read_table
 from patronflow.sources.writers import materialize
 
+# The time at which jobs run unless told another; None is the current time.
 AS_OF = "2025-03-01 00:00:00"
 
 
@@ -37,39 +38,39 @@ def stored_performance_table(spark: SparkSession, folder: str, as_of: str = AS_O
 # Staging
 
 
-def stage_creators(spark: SparkSession, folder: str) -> DataFrame:
+def stage_creators(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Creators with platform defaults, days to first pledge and account age in months."""
-    return staging.stage_creators(read_table(spark, folder, "creators"), AS_OF)
+    return staging.stage_creators(read_table(spark, folder, "creators"), as_of)
 
 
-def stage_patrons(spark: SparkSession, folder: str) -> DataFrame:
+def stage_patrons(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Patrons with defaults, account age and a value tier from the recorded spend."""
-    return staging.stage_patrons(read_table(spark, folder, "patrons"), AS_OF)
+    return staging.stage_patrons(read_table(spark, folder, "patrons"), as_of)
 
 
-def stage_tiers(spark: SparkSession, folder: str) -> DataFrame:
+def stage_tiers(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Tiers with the active flag defaulted and a price bucket."""
-    return staging.stage_tiers(read_table(spark, folder, "tiers"), AS_OF)
+    return staging.stage_tiers(read_table(spark, folder, "tiers"), as_of)
 
 
-def stage_pledges(spark: SparkSession, folder: str) -> DataFrame:
+def stage_pledges(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Pledges with the first-pledge flag defaulted, start month, duration and current activity."""
-    return staging.stage_pledges(read_table(spark, folder, "pledges"), AS_OF)
+    return staging.stage_pledges(read_table(spark, folder, "pledges"), as_of)
 
 
-def stage_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def stage_transactions(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Transactions with month and day, fee rates of successful charges and a success flag."""
-    return staging.stage_transactions(read_table(spark, folder, "pledge_transactions"), AS_OF)
+    return staging.stage_transactions(read_table(spark, folder, "pledge_transactions"), as_of)
 
 
-def stage_posts(spark: SparkSession, folder: str) -> DataFrame:
+def stage_posts(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Posts with the pinned flag defaulted, publish month and day and an access class."""
-    return staging.stage_posts(read_table(spark, folder, "posts"), AS_OF)
+    return staging.stage_posts(read_table(spark, folder, "posts"), as_of)
 
 
-def stage_engagement_events(spark: SparkSession, folder: str) -> DataFrame:
+def stage_engagement_events(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Engagement events with month, day and a weight per event type."""
-    return staging.stage_engagement_events(read_table(spark, folder, "engagement_events"), AS_OF)
+    return staging.stage_engagement_events(read_table(spark, folder, "engagement_events"), as_of)
 
 
 # Calendar and monthly aggregates
@@ -80,9 +81,9 @@ def observed_months(spark: SparkSession, folder: str) -> DataFrame:
     return calendar.observed_months(read_table(spark, folder, "pledge_transactions"))
 
 
-def creator_month_grid(spark: SparkSession, folder: str) -> DataFrame:
+def creator_month_grid(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Every creator with every observed month from the month of its first received pledge on."""
-    creators = staging.stage_creators(read_table(spark, folder, "creators"), AS_OF)
+    creators = staging.stage_creators(read_table(spark, folder, "creators"), as_of)
     months = calendar.observed_months(read_table(spark, folder, "pledge_transactions"))
     return calendar.creator_month_grid(creators, months)
 
@@ -111,66 +112,71 @@ def monthly_engagement_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return monthly.monthly_engagement_metrics(read_table(spark, folder, "engagement_events"))
 
 
-def creator_monthly_performance(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Build, write (replacing the previous contents) and test the performance table; returns it as stored."""
+def creator_monthly_performance(spark: SparkSession, folder: str, target: str | None = None, as_of: str | None = AS_OF) -> DataFrame:
+    """Conform the raw tables, then build, write and test the performance table; returns it as stored.
+
+    Rows missing required values are written beside it and still count in its measures.
+    """
     path = target or f"{new_output_dir(spark, 'marts')}/{mart.MART_NAME}"
-    return build.publish_performance_table(spark, performance_table(spark, folder), path)
+    rows = conform.quarantine_rejected(read_raw(spark, folder).by_name(), f"{path}_quarantine", as_of)
+    perf = mart.build_performance(RawTables.from_frames(rows), as_of)
+    return build.publish_performance_table(spark, perf, path)
 
 
 # Metrics and health rules on the performance table
 
 
-def aggregate_measures(spark: SparkSession, folder: str) -> DataFrame:
+def aggregate_measures(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Sum declared measures over a report period and any dimensions or entities."""
-    return metrics.aggregate_measures(performance_table(spark, folder))
+    return metrics.aggregate_measures(performance_table(spark, folder, as_of))
 
 
-def platform_total_mrr(spark: SparkSession, folder: str) -> DataFrame:
+def platform_total_mrr(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Recurring revenue summed over creators per period (and any dimensions)."""
-    return metrics.platform_total_mrr(performance_table(spark, folder))
+    return metrics.platform_total_mrr(performance_table(spark, folder, as_of))
 
 
-def total_platform_fees(spark: SparkSession, folder: str) -> DataFrame:
+def total_platform_fees(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Platform fees summed over creators per period (and any dimensions)."""
-    return metrics.total_platform_fees(performance_table(spark, folder))
+    return metrics.total_platform_fees(performance_table(spark, folder, as_of))
 
 
-def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def total_revenue(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Collected gross revenue summed over creators per period (and any dimensions)."""
-    return metrics.total_revenue(performance_table(spark, folder))
+    return metrics.total_revenue(performance_table(spark, folder, as_of))
 
 
-def platform_take_rate(spark: SparkSession, folder: str) -> DataFrame:
+def platform_take_rate(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Summed platform fees over summed revenue times 100, unrounded; NULL without revenue."""
-    return metrics.platform_take_rate(performance_table(spark, folder))
+    return metrics.platform_take_rate(performance_table(spark, folder, as_of))
 
 
-def rollup_measures(spark: SparkSession, folder: str) -> DataFrame:
+def rollup_measures(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """All 33 measures rolled up by their declared aggregation."""
-    return metrics.rollup_measures(performance_table(spark, folder))
+    return metrics.rollup_measures(performance_table(spark, folder, as_of))
 
 
-def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Key indicators per month: sums, mean rates and ratio-of-sums rates at 2 decimals."""
-    return metrics.kpi_summary(performance_table(spark, folder))
+    return metrics.kpi_summary(performance_table(spark, folder, as_of))
 
 
-def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_alerts(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """One row per creator-month and breached alert rule; a NULL rate breaches nothing."""
-    return metrics.threshold_alerts(performance_table(spark, folder))
+    return metrics.threshold_alerts(performance_table(spark, folder, as_of))
 
 
-def health_bands(spark: SparkSession, folder: str) -> DataFrame:
+def health_bands(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Healthy, warning or critical bands for churn, collection and decline rates."""
-    return metrics.health_bands(performance_table(spark, folder))
+    return metrics.health_bands(performance_table(spark, folder, as_of))
 
 
 # Reports
 
 
-def top_creators_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def top_creators_by_revenue(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Creator names with the most collected revenue over all months, with summed active patrons."""
-    return reports.top_creators_by_revenue(performance_table(spark, folder))
+    return reports.top_creators_by_revenue(performance_table(spark, folder, as_of))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,9 +184,9 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.table_row_counts(read_raw(spark, folder))
 
 
-def creator_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def creator_profiles(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """A first look at staged creators, smallest ids first."""
-    return reports.creator_profiles(staging.stage_creators(read_table(spark, folder, "creators"), AS_OF))
+    return reports.creator_profiles(staging.stage_creators(read_table(spark, folder, "creators"), as_of))
 
 
 def pledge_status_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,39 +199,39 @@ def transaction_status_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.transaction_status_totals(read_table(spark, folder, "pledge_transactions"))
 
 
-def top_creators_by_mrr(spark: SparkSession, folder: str) -> DataFrame:
+def top_creators_by_mrr(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """The n creators with the highest recurring revenue in the latest month."""
-    return reports.top_creators_by_mrr(stored_performance_table(spark, folder))
+    return reports.top_creators_by_mrr(stored_performance_table(spark, folder, as_of))
 
 
-def monthly_platform_trends(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_platform_trends(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Revenue, fees, active patrons and creator count per month (idle creators count)."""
-    return reports.monthly_platform_trends(performance_table(spark, folder))
+    return reports.monthly_platform_trends(performance_table(spark, folder, as_of))
 
 
-def churn_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def churn_by_category(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Unweighted mean churn and collection rates and churned patrons per category."""
-    return reports.churn_by_category(performance_table(spark, folder))
+    return reports.churn_by_category(performance_table(spark, folder, as_of))
 
 
-def take_rate_by_plan(spark: SparkSession, folder: str) -> DataFrame:
+def take_rate_by_plan(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Gross revenue, platform fees and take rate per plan."""
-    return reports.take_rate_by_plan(performance_table(spark, folder))
+    return reports.take_rate_by_plan(performance_table(spark, folder, as_of))
 
 
-def payment_success_trend(spark: SparkSession, folder: str) -> DataFrame:
+def payment_success_trend(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Successful and failed payments and the success rate per month."""
-    return reports.payment_success_trend(performance_table(spark, folder))
+    return reports.payment_success_trend(performance_table(spark, folder, as_of))
 
 
-def engagement_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def engagement_by_category(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Posts, views, likes, comments and mean engagement rate per category, most viewed first."""
-    return reports.engagement_by_category(performance_table(spark, folder))
+    return reports.engagement_by_category(performance_table(spark, folder, as_of))
 
 
-def high_performing_creators(spark: SparkSession, folder: str) -> DataFrame:
+def high_performing_creators(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Latest-month creators strictly above both an engagement rate and a recurring revenue."""
-    return reports.high_performing_creators(stored_performance_table(spark, folder))
+    return reports.high_performing_creators(stored_performance_table(spark, folder, as_of))
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,13 +242,13 @@ def preview(spark: SparkSession, folder: str) -> DataFrame:
 # Data tests
 
 
-def _staged_models(spark: SparkSession, folder: str, with_mart: bool = True) -> dict[str, DataFrame]:
+def _staged_models(spark: SparkSession, folder: str, with_mart: bool = True, as_of: str | None = AS_OF) -> dict[str, DataFrame]:
     """Build the performance table from staged relations (see the module docstring)."""
     raw = read_raw(spark, folder)
-    staged = mart.stage_all(raw, AS_OF)
+    staged = mart.stage_all(raw, as_of)
     models = {staging.STAGED_NAMES[t]: df for t, df in staged.by_name().items()}
     if with_mart:
-        perf = mart.creator_monthly_performance(staged, AS_OF)
+        perf = mart.creator_monthly_performance(staged, as_of)
         models[mart.MART_NAME] = materialize(spark, perf, mart.MART_NAME)
     return models
 
@@ -257,9 +263,9 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_not_null(read_raw(spark, folder).by_name())
 
 
-def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Disallowed values with their row counts, on staged values."""
-    return quality.check_accepted_values(mart.stage_all(read_raw(spark, folder), AS_OF).by_name())
+    return quality.check_accepted_values(mart.stage_all(read_raw(spark, folder), as_of).by_name())
 
 
 def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,15 +273,15 @@ def check_relationship(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_relationship(read_raw(spark, folder).by_name())
 
 
-def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
+def run_data_tests(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Failure count per declared test; a failing test does not stop the others."""
-    return quality.run_data_tests(_staged_models(spark, folder))
+    return quality.run_data_tests(_staged_models(spark, folder, as_of=as_of))
 
 
-def store_failures(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def store_failures(spark: SparkSession, folder: str, target: str | None = None, as_of: str | None = AS_OF) -> DataFrame:
     """Write each test's selected rows under ``root/<model>/<test>__<column>`` and count them."""
     root = target or new_output_dir(spark, "test_failures")
-    return quality.store_failures(spark, _staged_models(spark, folder), root)
+    return quality.store_failures(spark, _staged_models(spark, folder, as_of=as_of), root)
 
 
 def orphaned_pledges(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,9 +294,9 @@ def amount_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
     return quality.amount_discrepancies(read_table(spark, folder, "pledge_transactions"))
 
 
-def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def source_freshness(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Age of each table's newest ``_loaded_at`` with a pass, warn or error status."""
-    return quality.source_freshness(read_raw(spark, folder).by_name(), AS_OF)
+    return quality.source_freshness(read_raw(spark, folder).by_name(), as_of)
 
 
 # Audits and versions
@@ -319,9 +325,9 @@ def engagement_without_pledge(spark: SparkSession, folder: str) -> DataFrame:
     return audits.engagement_without_pledge(raw.events, raw.pledges)
 
 
-def value_sanity_audit(spark: SparkSession, folder: str) -> DataFrame:
+def value_sanity_audit(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Counts of rows breaking basic value rules, one row per rule and table (0 included)."""
-    return audits.value_sanity_audit(read_raw(spark, folder), AS_OF)
+    return audits.value_sanity_audit(read_raw(spark, folder), as_of)
 
 
 def plan_fee_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,14 +352,14 @@ def pledge_status_history(spark: SparkSession, folder: str, target: str | None =
 # Insights
 
 
-def creator_size_segments(spark: SparkSession, folder: str) -> DataFrame:
+def creator_size_segments(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Count and share of latest-month creators per size segment."""
-    return insights.creator_size_segments(stored_performance_table(spark, folder))
+    return insights.creator_size_segments(stored_performance_table(spark, folder, as_of))
 
 
-def churn_by_tenure(spark: SparkSession, folder: str) -> DataFrame:
+def churn_by_tenure(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Monthly churn rate of pledges per tenure band."""
-    return insights.churn_by_tenure(read_table(spark, folder, "pledges"), AS_OF)
+    return insights.churn_by_tenure(read_table(spark, folder, "pledges"), as_of)
 
 
 def churn_reason_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,14 +372,14 @@ def payment_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return insights.payment_recovery(read_table(spark, folder, "pledge_transactions"))
 
 
-def engagement_churn_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def engagement_churn_correlation(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Pearson correlation of engagement rate with the next calendar month's churn rate."""
-    return insights.engagement_churn_correlation(stored_performance_table(spark, folder))
+    return insights.engagement_churn_correlation(stored_performance_table(spark, folder, as_of))
 
 
-def churn_by_posting_cadence(spark: SparkSession, folder: str) -> DataFrame:
+def churn_by_posting_cadence(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Mean churn rate of creator-months with no posts, 1-3 posts and 4 or more."""
-    return insights.churn_by_posting_cadence(performance_table(spark, folder))
+    return insights.churn_by_posting_cadence(performance_table(spark, folder, as_of))
 
 
 def engagement_by_tier(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,9 +388,9 @@ def engagement_by_tier(spark: SparkSession, folder: str) -> DataFrame:
     return insights.engagement_by_tier(raw.pledges, raw.transactions, raw.tiers, raw.events)
 
 
-def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_concentration(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Share of collected revenue earned by each decile of creators (decile 1 = top)."""
-    return insights.revenue_concentration(performance_table(spark, folder))
+    return insights.revenue_concentration(performance_table(spark, folder, as_of))
 
 
 def seasonality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,9 +399,9 @@ def seasonality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return insights.seasonality_profile(raw.pledges, raw.events, raw.transactions)
 
 
-def mrr_change_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def mrr_change_attribution(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Per month, the k creators whose recurring revenue moved most, with their share of the month's change."""
-    return insights.mrr_change_attribution(stored_performance_table(spark, folder))
+    return insights.mrr_change_attribution(stored_performance_table(spark, folder, as_of))
 
 
 def daily_decline_spikes(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,27 +409,27 @@ def daily_decline_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return insights.daily_decline_spikes(read_table(spark, folder, "pledge_transactions"))
 
 
-def coherence_summary(spark: SparkSession, folder: str) -> DataFrame:
+def coherence_summary(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Platform health in one row beside target values."""
-    return insights.coherence_summary(performance_table(spark, folder))
+    return insights.coherence_summary(performance_table(spark, folder, as_of))
 
 
-def creator_departures(spark: SparkSession, folder: str) -> DataFrame:
+def creator_departures(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Creators whose recurring revenue stopped before the latest month, with their last active month."""
     raw = read_raw(spark, folder)
     return insights.creator_departures(
-        stored_performance_table(spark, folder), staging.stage_creators(raw.creators, AS_OF)
+        stored_performance_table(spark, folder, as_of), staging.stage_creators(raw.creators, as_of)
     )
 
 
-def category_mrr_trend(spark: SparkSession, folder: str) -> DataFrame:
+def category_mrr_trend(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Recurring revenue per category and month with the change from the previous calendar month."""
-    return insights.category_mrr_trend(stored_performance_table(spark, folder))
+    return insights.category_mrr_trend(stored_performance_table(spark, folder, as_of))
 
 
-def creator_health_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def creator_health_scorecard(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """One row per creator of the latest month with key indicators, bands, size segment and alerts."""
-    return insights.creator_health_scorecard(stored_performance_table(spark, folder))
+    return insights.creator_health_scorecard(stored_performance_table(spark, folder, as_of))
 
 
 def approx_engaged_patrons(spark: SparkSession, folder: str) -> DataFrame:
@@ -440,24 +446,24 @@ def pledge_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # Loading, publishing and table layout
 
 
-def load_raw_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def load_raw_tables(spark: SparkSession, folder: str, target: str | None = None, as_of: str | None = AS_OF) -> DataFrame:
     """Conform and write the raw layer; one row of counts per table."""
     root = target or new_output_dir(spark, "raw_layer")
-    return conform.load_raw_tables(spark, read_raw(spark, folder).by_name(), root, AS_OF)
+    return conform.load_raw_tables(spark, read_raw(spark, folder).by_name(), root, as_of)
 
 
-def conform_raw(spark: SparkSession, folder: str, table: str = "pledges", quarantine: str | None = None) -> DataFrame:
+def conform_raw(spark: SparkSession, folder: str, table: str = "pledges", quarantine: str | None = None, as_of: str | None = AS_OF) -> DataFrame:
     """Conformed rows of one raw table; rows missing required values are written to ``quarantine``."""
-    parts = conform.conform_raw(read_table(spark, folder, table), table, AS_OF)
+    parts = conform.conform_raw(read_table(spark, folder, table), table, as_of)
     writers.write_table(parts.rejected, quarantine or new_output_dir(spark, f"{table}-quarantine"))
     return parts.loaded
 
 
-def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+def publish_views(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Register every relation as a temporary view and report its row count by name."""
     raw = read_raw(spark, folder)
-    staged = mart.stage_all(raw, AS_OF)
-    perf = materialize(spark, mart.creator_monthly_performance(staged, AS_OF), mart.MART_NAME)
+    staged = mart.stage_all(raw, as_of)
+    perf = materialize(spark, mart.creator_monthly_performance(staged, as_of), mart.MART_NAME)
     return views.publish_views(
         spark,
         {
@@ -505,23 +511,25 @@ def write_zordered(spark: SparkSession, folder: str, target: str | None = None,
     return spark.read.schema(schemas.export_schema("pledge_transactions")).parquet(f"{root}/pledge_transactions")
 
 
-def daily_build(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def daily_build(spark: SparkSession, folder: str, target: str | None = None, as_of: str | None = AS_OF) -> DataFrame:
     """Load, stage, rebuild the performance table and run the data tests on what was written."""
     root = target or new_output_dir(spark, "daily_build")
-    return build.daily_build(spark, read_raw(spark, folder).by_name(), root, AS_OF)
+    return build.daily_build(spark, read_raw(spark, folder).by_name(), root, as_of)
 
 
 # Forecasts
 
 
-def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Recurring revenue forecast per creator and for the platform, ``horizon`` months ahead."""
-    return forecasts.revenue_forecast(stored_performance_table(spark, folder))
+def revenue_forecast(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
+    """Recurring revenue forecast per creator and for the platform, from revenue as it stood each month."""
+    raw = read_raw(spark, folder)
+    bridge = statements.mrr_bridge(raw.pledges, raw.transactions, as_of)
+    return forecasts.revenue_forecast(materialize(spark, bridge, "mrr_bridge"))
 
 
-def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Next-month churn-alert risk for every creator of the latest month."""
-    return forecasts.churn_prediction(stored_performance_table(spark, folder))
+def churn_prediction(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
+    """Risk of each running pledge to churn in the coming month, learned from earlier months."""
+    return forecasts.churn_prediction(churn_features(spark, folder, as_of=as_of))
 
 
 def patron_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,18 +538,75 @@ def patron_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return insights.patron_cohort_retention(raw.pledges, raw.transactions)
 
 
-def patron_value_mix(spark: SparkSession, folder: str) -> DataFrame:
+def patron_value_mix(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Patrons, recorded lifetime spend and mean spend per value tier (staged defaults applied)."""
-    return reports.patron_value_mix(staging.stage_patrons(read_table(spark, folder, "patrons"), AS_OF))
+    return reports.patron_value_mix(staging.stage_patrons(read_table(spark, folder, "patrons"), as_of))
 
 
-def tier_price_mix(spark: SparkSession, folder: str) -> DataFrame:
+def tier_price_mix(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Tiers per creator category and price bucket: count, mean price and the share still active."""
     return reports.tier_price_mix(
-        staging.stage_tiers(read_table(spark, folder, "tiers"), AS_OF), read_table(spark, folder, "creators")
+        staging.stage_tiers(read_table(spark, folder, "tiers"), as_of), read_table(spark, folder, "creators")
     )
 
 
-def creator_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+def creator_lifetime_summary(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
     """Per creator over all months: span, active months, revenue, earnings, mean MRR and revenue per patron-month."""
-    return insights.creator_lifetime_summary(performance_table(spark, folder))
+    return insights.creator_lifetime_summary(performance_table(spark, folder, as_of))
+
+
+# Statements, growth and content
+
+
+def mrr_bridge(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
+    """Opening, new, churned, paused and closing recurring revenue per creator and month, as it stood then."""
+    return statements.mrr_bridge(read_table(spark, folder, "pledges"), read_table(spark, folder, "pledge_transactions"), as_of)
+
+
+def creator_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly payout statement per creator, with debts carried forward."""
+    return statements.creator_payouts(read_table(spark, folder, "pledge_transactions"))
+
+
+def churn_features(spark: SparkSession, folder: str, target: str | None = None, as_of: str | None = AS_OF) -> DataFrame:
+    """Write the training table for churn models and return it as stored."""
+    raw = read_raw(spark, folder)
+    rows = growth.churn_features(raw.pledges, raw.transactions, raw.posts, raw.events, as_of)
+    return materialize(spark, rows, "churn_features", target)
+
+
+def viral_creator_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each creator's strongest two weeks of patron growth."""
+    return growth.viral_creator_spikes(read_table(spark, folder, "pledges"))
+
+
+def post_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement per post, ranked within its creator."""
+    return content.post_engagement(read_table(spark, folder, "posts"), read_table(spark, folder, "engagement_events"))
+
+
+def content_access_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Engagement with restricted posts that no pledge entitled to."""
+    raw = read_raw(spark, folder)
+    return content.content_access_audit(raw.events, raw.posts, raw.pledges, raw.tiers)
+
+
+def publish_reports(spark: SparkSession, folder: str, target: str | None = None, as_of: str | None = AS_OF) -> DataFrame:
+    """Store the performance table once and write the standard reports from it."""
+    root = target or new_output_dir(spark, "reports")
+    return build.publish_reports(spark, performance_table(spark, folder, as_of), root)
+
+
+def _fact_span(spark: SparkSession, folder: str) -> DataFrame:
+    times = {"posts": "published_at", "pledge_transactions": "transaction_at", "engagement_events": "event_at"}
+    return calendar.fact_span(*[(read_table(spark, folder, t), c) for t, c in times.items()])
+
+
+def date_dimension(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the calendar table, which covers the date of every fact, and return it as stored."""
+    return materialize(spark, calendar.date_dimension(_fact_span(spark, folder)), "date_dimension", target)
+
+
+def time_spine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the gapless daily time axis and return it as stored."""
+    return materialize(spark, calendar.time_spine(_fact_span(spark, folder)), "time_spine", target)

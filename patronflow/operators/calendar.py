@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronflow.functions.dates import month_start
@@ -43,11 +45,15 @@ def creator_month_grid(creators: DataFrame, months: DataFrame, attributes: tuple
     )
 
 
-def date_dimension(spark: SparkSession, start: str = "2020-01-01", end: str = "2030-12-31") -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive, with calendar attributes."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)), F.expr("INTERVAL 1 DAY"))).alias("d")
-    )
+def fact_span(*facts: tuple[DataFrame, str]) -> DataFrame:
+    """One row with the ``first`` and ``last`` date over the given tables' time columns; NULL without any."""
+    ends = [df.agg(F.to_date(F.min(c)).alias("first"), F.to_date(F.max(c)).alias("last")) for df, c in facts]
+    return reduce(DataFrame.union, ends).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def date_dimension(span: DataFrame, start: str = "2020-01-01", end: str = "2030-12-31") -> DataFrame:
+    """One row per day from ``start`` to ``end`` inclusive, or as far as ``span`` reaches, with calendar attributes."""
+    days = _days(span, start, end, "d")
     d = F.col("d")
     return days.select(
         F.date_format(d, "yyyyMMdd").cast("int").alias("date_key"),
@@ -68,12 +74,12 @@ def date_dimension(spark: SparkSession, start: str = "2020-01-01", end: str = "2
     )
 
 
-def time_spine(spark: SparkSession, start: str = "2020-01-01", end: str = "2030-12-31") -> DataFrame:
-    """A daily ``date_day`` column from ``start`` up to, not including, ``end``."""
-    return spark.range(1).select(
-        F.explode(
-            F.sequence(
-                F.to_date(F.lit(start)), F.date_sub(F.to_date(F.lit(end)), 1), F.expr("INTERVAL 1 DAY")
-            )
-        ).alias("date_day")
-    )
+def time_spine(span: DataFrame, start: str = "2020-01-01", end: str = "2030-12-31") -> DataFrame:
+    """A daily ``date_day`` from ``start`` up to, not including, ``end``; earlier and later dates of ``span`` extend it."""
+    return _days(span, start, F.date_sub(F.lit(end).cast("date"), 1), "date_day")
+
+
+def _days(span: DataFrame, start: str, end: str | Column, name: str) -> DataFrame:
+    last = F.lit(end).cast("date")
+    return span.select(F.explode(F.sequence(
+        F.least(F.lit(start).cast("date"), "first"), F.greatest(last, "last"), F.expr("INTERVAL 1 DAY"))).alias(name))

@@ -14,12 +14,14 @@ Running it again finds no change and writes nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronflow.operators.quality import run_data_tests
 from patronflow.operators.staging import STAGED_NAMES
+from patronflow.plans import reports
 from patronflow.plans.mart import MART_COLUMNS, MART_NAME, creator_monthly_performance, stage_all
 from patronflow.sources import schemas
 from patronflow.sources.conform import load_raw_tables, read_loaded
@@ -28,6 +30,18 @@ from patronflow.sources.writers import materialize, write_table
 
 MART_PARTITION = "month_start_date"
 
+# The standard reports: name and the function that computes it from the performance table.
+REPORTS = {
+    "top_creators_by_revenue": reports.top_creators_by_revenue,
+    "top_creators_by_mrr": reports.top_creators_by_mrr,
+    "monthly_platform_trends": reports.monthly_platform_trends,
+    "churn_by_category": reports.churn_by_category,
+    "take_rate_by_plan": reports.take_rate_by_plan,
+    "payment_success_trend": reports.payment_success_trend,
+    "engagement_by_category": reports.engagement_by_category,
+    "high_performing_creators": reports.high_performing_creators,
+}
+
 
 def write_performance_table(perf: DataFrame, path: str) -> str:
     """Write the performance table partitioned by month, replacing previous contents."""
@@ -53,6 +67,23 @@ def publish_performance_table(spark: SparkSession, perf: DataFrame, target: str)
     return stored
 
 
+def publish_reports(spark: SparkSession, perf: DataFrame, target: str) -> DataFrame:
+    """Store the performance table and each standard report under ``target``; rows written per report.
+
+    The table is computed once; every report reads it as stored. Running it
+    again replaces all of them.
+    """
+    root = target.rstrip("/")
+    stored = read_performance_table(spark, write_performance_table(perf, f"{root}/{MART_NAME}"))
+    counts = []
+    for name, report in REPORTS.items():
+        result = report(stored)
+        path = write_table(result, f"{root}/{name}")
+        written = spark.read.schema(result.schema).parquet(path)
+        counts.append(written.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report_name"), "row_count"))
+    return reduce(DataFrame.union, counts)
+
+
 def daily_build(spark: SparkSession, exports: dict[str, DataFrame], target: str, as_of=None) -> DataFrame:
     """Load, stage, rebuild the performance table and test it; returns the test results.
 

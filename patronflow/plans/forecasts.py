@@ -1,17 +1,9 @@
-"""Forecasts on the performance table: recurring revenue ahead and next-month churn risk.
+"""Forecasts of recurring revenue and of churn, from what was known at the time.
 
-Both are deliberately simple, transparent models that run as ordinary
-aggregations, so they scale with the table and can be audited row by row.
-
-* ``revenue_forecast`` fits a least-squares line to each creator's observed
-  monthly recurring revenue (``regr_slope``/``regr_intercept`` per creator,
-  combined map-side) and projects it, floored at zero; the platform forecast
-  is the sum of the creator forecasts.
-* ``churn_prediction`` learns, from every pair of consecutive calendar months
-  in the history, how often a creator breached the churn alert in the next
-  month given this month's churn, decline and engagement bands, and scores
-  the latest month with those rates (the overall rate where a combination
-  has no history).
+Both are simple models that run as ordinary aggregations and can be audited
+row by row. They learn from history as it stood: revenue from the monthly
+bridge of running pledges, churn from features that end before the month whose
+outcome they explain. Today's statuses never enter an earlier month.
 """
 
 from __future__ import annotations
@@ -19,109 +11,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronflow.functions.classify import CHURN_ALERT, churn_band, decline_band
 USD = "decimal(22,2)"
+CELL = ["tenure_band", "had_failed_payment", "engaged"]
+PRIOR_PLEDGES = 50
 
 
 def _month_index(c: Column) -> Column:
     return (F.year(c) * 12 + F.month(c) - 1).cast("double")
 
 
-def revenue_forecast(mart: DataFrame, horizon: int = 3) -> DataFrame:
-    """Recurring revenue forecast per creator and for the platform, ``horizon`` months ahead."""
-    last = mart.agg(F.max("month_start_date")).scalar()
-    recent = mart.select(
-        "creator_id", _month_index(F.col("month_start_date")).alias("x"), F.col("gross_mrr_usd").cast("double").alias("y")
-    )
-    fit = recent.groupBy("creator_id").agg(
-        F.regr_slope("y", "x").alias("_slope"),
-        F.regr_intercept("y", "x").alias("_icept"),
-        F.avg("y").alias("_mean"),
-        F.count(F.lit(1)).alias("history_months"),
+def revenue_forecast(bridge: DataFrame, horizon: int = 3) -> DataFrame:
+    """Recurring revenue per creator and for the platform, ``horizon`` months ahead.
+
+    ``bridge`` holds ``closing_mrr_usd`` per creator and month. A creator's
+    last closing revenue moves on by the slope of a line fitted to all its
+    months, and never falls below zero.
+    """
+    last = bridge.agg(F.max("month_start_date")).scalar()
+    month, revenue = F.col("month_start_date"), F.col("closing_mrr_usd").cast("double")
+    fit = bridge.groupBy("creator_id").agg(
+        F.coalesce(F.regr_slope(revenue, _month_index(month)), F.lit(0.0)).alias("slope"),
+        F.max_by(revenue, month).alias("latest"),
+        F.count("*").alias("history_months"),
     )
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h")
-    ahead = fit.select("*", steps).withColumn("forecast_month", F.add_months(last, F.col("_h")))
-    x = _month_index(F.col("forecast_month"))
-    # A single month of history (or a flat one) has no slope: carry the mean forward.
-    line = F.when(F.col("_slope").isNotNull(), F.col("_icept") + F.col("_slope") * x).otherwise(F.col("_mean"))
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     per_creator = ahead.select(
         F.lit("creator").alias("level"),
         "creator_id",
-        "forecast_month",
-        F.round(F.greatest(line, F.lit(0.0)), 2).cast(USD).alias("forecast_mrr_usd"),
+        F.add_months(last, F.col("step")).alias("forecast_month"),
+        F.round(F.greatest(F.col("latest") + F.col("slope") * F.col("step"), F.lit(0.0)), 2).cast(USD).alias("forecast_mrr_usd"),
         "history_months",
     )
     platform = per_creator.groupBy("forecast_month").agg(
-        F.sum("forecast_mrr_usd").cast(USD).alias("forecast_mrr_usd"),
-        F.max("history_months").alias("history_months"),
-    )
-    platform = platform.select(
-        F.lit("platform").alias("level"),
-        F.lit(None).cast("string").alias("creator_id"),
-        "forecast_month",
-        "forecast_mrr_usd",
-        "history_months",
-    )
-    return per_creator.unionByName(platform)
-
-
-def _engagement_band(rate: Column) -> Column:
-    return F.when(rate.isNull(), "none").when(rate < 25, "low").when(rate < 75, "mid").otherwise("high")
-
-
-def _features(mart: DataFrame) -> DataFrame:
-    return mart.select(
-        "creator_id",
-        "month_start_date",
-        F.coalesce(churn_band(F.col("patron_churn_rate_pct")), F.lit("none")).alias("churn_band"),
-        F.coalesce(decline_band(F.col("decline_rate_pct")), F.lit("none")).alias("decline_band"),
-        _engagement_band(F.col("patron_engagement_rate_pct")).alias("engagement_band"),
-    )
-
-
-CELL = ["churn_band", "decline_band", "engagement_band"]
-
-
-def churn_history(mart: DataFrame) -> DataFrame:
-    """Consecutive-month pairs: this month's bands and whether next month breached the churn alert."""
-    nxt = mart.select(
-        "creator_id",
-        F.add_months("month_start_date", -1).alias("month_start_date"),
-        (F.col("patron_churn_rate_pct") > F.lit(CHURN_ALERT)).alias("churned_next"),
-    )
-    return _features(mart).join(nxt, ["creator_id", "month_start_date"])
-
-
-def churn_prediction(mart: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Next-month churn-alert risk for every creator of the latest month."""
-    pairs = churn_history(mart) if history is None else history
-    rates = pairs.groupBy(*CELL).agg(
-        F.count(F.lit(1)).alias("support"), F.avg(F.col("churned_next").cast("double")).alias("_rate")
-    )
-    base = pairs.agg(F.avg(F.col("churned_next").cast("double"))).scalar()
-    last = mart.agg(F.max("month_start_date")).scalar()
-    latest = _features(mart.where(F.col("month_start_date") == last))
-    # One row per band combination (at most 4 x 4 x 4): small by construction.
-    scored = latest.join(F.broadcast(rates), CELL, "left")
-    risk = F.coalesce(F.col("_rate"), base)
+        F.sum("forecast_mrr_usd").cast(USD).alias("forecast_mrr_usd"), F.max("history_months").alias("history_months"))
+    return per_creator.unionByName(platform.select(
+        F.lit("platform").alias("level"), F.lit(None).cast("string").alias("creator_id"), "*"))
+
+
+def _with_cells(features: DataFrame) -> DataFrame:
+    days = F.col("tenure_days")
+    band = F.when(days < 30, "first month").when(days < 90, "to 3 months").when(days < 365, "to a year").otherwise("longer")
+    return features.withColumns({
+        "tenure_band": band, "had_failed_payment": F.col("failed_payments") > 0, "engaged": F.col("engagement_events") > 0,
+    })
+
+
+def churn_prediction(features: DataFrame) -> DataFrame:
+    """Each pledge's risk to churn in the month whose outcome is still unknown.
+
+    The risk is the share of pledges alike in tenure, failed payments and
+    engagement that churned in earlier months, drawn towards the overall share
+    as if PRIOR_PLEDGES more had followed that.
+    """
+    known = _with_cells(features.where(F.col("churned").isNotNull()))
+    churned = F.col("churned").cast("double")
+    overall = F.coalesce(known.agg(F.avg(churned)).scalar(), F.lit(0.0))
+    alike = known.groupBy(*CELL).agg(F.count("*").alias("support"), F.sum(churned).alias("churns"))
+    # At most 16 combinations.
+    scored = _with_cells(features.where(F.col("churned").isNull())).join(F.broadcast(alike), CELL, "left")
+    support = F.coalesce("support", F.lit(0))
+    risk = (F.coalesce("churns", F.lit(0.0)) + overall * PRIOR_PLEDGES) / (support + PRIOR_PLEDGES)
     return scored.select(
-        "creator_id",
-        "month_start_date",
-        F.add_months("month_start_date", 1).alias("predicted_month"),
-        *CELL,
-        F.round(risk, 4).alias("churn_risk"),
-        F.when(risk >= 0.5, "high").when(risk >= 0.2, "medium").otherwise("low").alias("risk_band"),
-        F.coalesce(F.col("support"), F.lit(0)).alias("support"),
+        "pledge_id", "patron_id", "creator_id", F.col("month_start_date").alias("predicted_month"), *CELL,
+        F.round(risk, 4).alias("churn_risk"), support.alias("support"),
     )
-
-
-# Plain-SQL statements over the raw tables (the performance table as a CTE).
-
-
-_BANDS = """
-    COALESCE(CASE WHEN patron_churn_rate_pct < 5 THEN 'healthy' WHEN patron_churn_rate_pct <= 10 THEN 'warning'
-                  WHEN patron_churn_rate_pct > 10 THEN 'critical' END, 'none') AS churn_band,
-    COALESCE(CASE WHEN decline_rate_pct < 10 THEN 'healthy' WHEN decline_rate_pct <= 15 THEN 'warning'
-                  WHEN decline_rate_pct > 15 THEN 'critical' END, 'none') AS decline_band,
-    CASE WHEN patron_engagement_rate_pct IS NULL THEN 'none' WHEN patron_engagement_rate_pct < 25 THEN 'low'
-         WHEN patron_engagement_rate_pct < 75 THEN 'mid' ELSE 'high' END AS engagement_band"""

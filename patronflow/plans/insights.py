@@ -279,21 +279,19 @@ def seasonality_profile(pledges: DataFrame, events: DataFrame, transactions: Dat
     )
 
 
-def mrr_change_attribution(mart: DataFrame, k: int = 5) -> DataFrame:
-    """Per month, the k creators whose recurring revenue moved most, with their share of the month's change."""
-    top = top_k_per_group(
-        mart.select("month_start_date", "creator_id", "mrr_change_usd"),
-        ["month_start_date"],
-        [F.abs(F.col("mrr_change_usd")).desc(), F.col("creator_id").asc()],
-        k,
-        name="change_rank",
-        salt_on="creator_id",
-    )
-    platform = mart.groupBy("month_start_date").agg(F.sum("mrr_change_usd").cast(USD).alias("platform_change"))
+def mrr_change_attribution(mart: DataFrame, k: int = 5, by: str = "creator_id") -> DataFrame:
+    """Per month, the k creators whose recurring revenue moved most, with their share of the month's change.
+
+    ``by`` may name another attribute of the table, such as ``creator_category``.
+    """
+    changes = mart.groupBy("month_start_date", by).agg(F.sum("mrr_change_usd").cast(USD).alias("mrr_change_usd"))
+    largest = [F.abs(F.col("mrr_change_usd")).desc(), F.col(by).asc()]
+    top = top_k_per_group(changes, ["month_start_date"], largest, k, name="change_rank", salt_on=by)
+    platform = changes.groupBy("month_start_date").agg(F.sum("mrr_change_usd").cast(USD).alias("platform_change"))
     return top.join(platform, "month_start_date").select(
         "month_start_date",
         F.col("change_rank").cast("int").alias("change_rank"),
-        "creator_id",
+        by,
         "mrr_change_usd",
         "platform_change",
         _share(F.col("mrr_change_usd"), F.col("platform_change"), 2, 2).alias("share_pct"),

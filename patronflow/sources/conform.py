@@ -57,6 +57,18 @@ def conform_raw(df: DataFrame, table: str, as_of=None) -> Conformed:
     return Conformed(loaded=conformed.where(ok), rejected=conformed.where(~ok))
 
 
+def quarantine_rejected(frames: dict[str, DataFrame], target: str, as_of=None) -> dict[str, DataFrame]:
+    """Write the rows missing required values to ``target/<table>``; returns all rows of each table, conformed.
+
+    For builds whose measures cover every row: the rejected ones can be
+    looked into beside the result, and still count in it.
+    """
+    conformed = {t: conform_columns(frames[t], t, as_of) for t in schemas.TABLES}
+    for table, df in conformed.items():
+        write_table(df.where(~required_ok(table)), f"{target.rstrip('/')}/{table}")
+    return conformed
+
+
 def load_raw_tables(
     spark: SparkSession, frames: dict[str, DataFrame], target: str, as_of=None
 ) -> DataFrame:

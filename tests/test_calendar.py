@@ -4,11 +4,25 @@ from __future__ import annotations
 
 from datetime import date
 
-from patronflow.operators.calendar import date_dimension, time_spine
+from patronflow.operators.calendar import date_dimension, fact_span, time_spine
+
+
+def _span(spark, first, last):
+    return spark.createDataFrame([(first, last)], "first date, last date")
+
+
+def test_facts_outside_the_usual_years_extend_the_calendar(spark):
+    facts = spark.createDataFrame([(date(2019, 12, 30),), (None,)], "at date"), spark.createDataFrame(
+        [(date(2031, 1, 2),)], "at date"), spark.createDataFrame([], "at date")
+    span = fact_span(*[(f, "at") for f in facts])
+    dim, spine = date_dimension(span), time_spine(span)
+    assert dim.count() == spine.count() == 4018 + 4
+    assert dim.agg({"full_date": "min"}).first()[0] == date(2019, 12, 30)
+    assert dim.where("full_date = '2019-12-30'").first()["week_of_year"] == 1
 
 
 def test_date_dimension(spark):
-    dim = date_dimension(spark)
+    dim = date_dimension(_span(spark, None, None))
     assert dim.count() == 4018
     assert len(dim.columns) == 15
     row = dim.where("full_date = '2024-02-29'").first()
@@ -19,7 +33,7 @@ def test_date_dimension(spark):
 
 
 def test_time_spine_end_is_exclusive(spark):
-    spine = time_spine(spark, "2024-01-01", "2024-02-01")
+    spine = time_spine(_span(spark, date(2024, 1, 5), None), "2024-01-01", "2024-02-01")
     days = [r[0] for r in spine.orderBy("date_day").collect()]
     assert days[0] == date(2024, 1, 1) and days[-1] == date(2024, 1, 31) and len(days) == 31
 

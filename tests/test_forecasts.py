@@ -1,15 +1,11 @@
-"""Forecasts: exact recovery of a made-up linear trend and a brute-force churn-rate lookup."""
+"""Forecasts on made-up histories: a linear trend, and churn that follows failed payments."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
-from patronflow import jobs
-from patronflow.plans.forecasts import churn_history, churn_prediction, revenue_forecast
+from patronflow.plans.forecasts import churn_prediction, revenue_forecast
 
 
 def test_linear_revenue_is_extrapolated_exactly(spark):
@@ -17,9 +13,9 @@ def test_linear_revenue_is_extrapolated_exactly(spark):
     rows = [("x", date(2024, m, 1), Decimal(100 + 10 * m)) for m in range(1, 13)]
     rows += [("y", date(2024, m, 1), Decimal(50)) for m in range(7, 13)]
     rows += [("z", date(2024, 12, 1), Decimal(7))]
-    mart = spark.createDataFrame(rows, "creator_id string, month_start_date date, gross_mrr_usd decimal(22,2)")
+    bridge = spark.createDataFrame(rows, "creator_id string, month_start_date date, closing_mrr_usd decimal(22,2)")
     got = {(r["level"], r["creator_id"], r["forecast_month"]): r["forecast_mrr_usd"]
-           for r in revenue_forecast(mart, horizon=2).collect()}
+           for r in revenue_forecast(bridge, horizon=2).collect()}
     assert got[("creator", "x", date(2025, 1, 1))] == Decimal("230.00")
     assert got[("creator", "x", date(2025, 2, 1))] == Decimal("240.00")
     assert got[("creator", "y", date(2025, 2, 1))] == Decimal("50.00")
@@ -27,20 +23,12 @@ def test_linear_revenue_is_extrapolated_exactly(spark):
     assert got[("platform", None, date(2025, 1, 1))] == Decimal("287.00")
 
 
-def test_churn_risk_is_the_historical_rate_of_its_band_combination(spark, small):
-    mart = jobs.performance_table(spark, small)
-    pairs = churn_history(mart).collect()
-    counts = defaultdict(lambda: [0, 0])
-    for r in pairs:
-        key = (r["churn_band"], r["decline_band"], r["engagement_band"])
-        counts[key][0] += 1
-        counts[key][1] += int(r["churned_next"])
-    base = sum(v[1] for v in counts.values()) / sum(v[0] for v in counts.values())
-    latest = mart.agg(F.max("month_start_date")).first()[0]
-    scored = churn_prediction(mart).collect()
-    assert len(scored) == mart.where(F.col("month_start_date") == latest).count()
-    for r in scored:
-        n, hits = counts.get((r["churn_band"], r["decline_band"], r["engagement_band"]), [0, 0])
-        expected = hits / n if n else base
-        assert abs(r["churn_risk"] - round(expected, 4)) < 1e-9
-        assert r["support"] == n
+def test_churn_risk_is_the_share_of_alike_pledges_drawn_towards_the_overall_share(spark):
+    # Made-up pledges: of 100 with a failed payment 50 churned, of 100 without one none did.
+    rows = [(date(2024, 1, 1), f"p{i}", "pa", "cr", 40, int(i < 100), 0, i < 50) for i in range(200)]
+    rows += [(date(2024, 2, 1), "failed", "pa", "cr", 40, 2, 0, None), (date(2024, 2, 1), "new", "pa", "cr", 400, 0, 3, None)]
+    features = spark.createDataFrame(
+        rows, "month_start_date date, pledge_id string, patron_id string, creator_id string, tenure_days long, "
+        "failed_payments long, engagement_events long, churned boolean")
+    got = {r["pledge_id"]: (r["churn_risk"], r["support"]) for r in churn_prediction(features).collect()}
+    assert got == {"failed": (round(62.5 / 150, 4), 100), "new": (0.25, 0)}
