@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronflow.llm import decontaminate, packing, pii, simhash_dedup, toxicity
-from patronflow.llm.common import read_table, stored
+from patronflow.llm.common import numbered, read_table, stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the first stored, of each group of near-duplicates."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    rows = numbered(docs)
     texts = rows.select("row", F.col("doc.text").alias("text"))
     groups = simhash_dedup.near_duplicate_groups(texts, id_col="row")
     kept = groups.where("id = component_id").select(F.col("id").alias("row"))
@@ -34,7 +34,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    rows = numbered(docs)
     texts = rows.select("row", F.col("doc.text").alias("text"))
     leaks = decontaminate.find_leaks(texts, read_table(spark, sf_dir, "benchmark"), id_col="row")
     return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")

@@ -42,6 +42,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``row``, a number of its own for each row, and ``doc``, the row's columns; stored once with the numbers.
+
+    Numbers made anew by a second scan may differ, as the scan's splits depend on the cores there are at the time.
+    """
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*df.columns).alias("doc")), "rows")
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """CRC-32 of the id's decimal text modulo ``folds``; a null id counts as empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronflow.llm.common import counted, map_rows, read_table, small_batches, stored
+from patronflow.llm.common import counted, map_rows, numbered, read_table, small_batches, stored
 from patronflow.llm.spans import SPAN, summary
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -37,10 +37,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORDS = re.compile(r"[^\W\d_]{3,}")
-FOUND = (
-    f"row long, spans array<{SPAN}>, "
-    "near array<struct<entity: string, term: string, context: int, start: int, end: int>>"
-)
+FOUND = f"spans array<{SPAN}>, near array<struct<entity: string, term: string, context: int, start: int, end: int>>"
 
 
 def _luhn(digits: str) -> bool:
@@ -117,17 +114,16 @@ def disclosing_terms(texts: DataFrame, near: DataFrame) -> DataFrame:
     )
 
 
-def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``row`` and ``spans`` (kind, start, end) for every row of ``docs``.
+def find_personal_data(texts: DataFrame) -> DataFrame:
+    """``row`` and ``spans`` (kind, start, end) for every row of ``texts(row, text)``.
 
-    ``row`` is the row's ``monotonically_increasing_id()``; ``docs`` must be a
-    stored table, so that it is the same each time. Spans are ordered by kind
-    (KINDS, then "term") and start. Null and empty texts have none; other
-    columns are ignored and an empty table gives an empty result.
+    ``row`` may have any type and must tell the rows apart. It is read once and
+    stored with what was found, so it may be numbered on the way. Spans are
+    ordered by kind (KINDS, then "term") and start. Null and empty texts have
+    none and an empty table gives an empty result.
     """
-    small_batches(docs.sparkSession)
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
-    found = stored(map_rows(texts, FOUND, _found), "entities")
+    small_batches(texts.sparkSession)
+    found = stored(map_rows(texts, f"row {texts.schema['row'].dataType.simpleString()}, {FOUND}", _found), "entities")
     near = found.select("row", F.explode("near").alias("at")).select("row", "at.*")
     terms = near.join(disclosing_terms(texts.select("text"), near), ["entity", "term"])
     added = terms.groupBy("row").agg(F.sort_array(F.collect_set(
@@ -157,10 +153,9 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
         rows = zip(texts, kinds, starts, ends, strict=True)
         return pd.Series([redacted(t, list(zip(k, a, b, strict=True))) for t, k, a, b in rows], dtype=object)
 
-    # Only rows that hold personal data meet their spans; the mark is a name no table column has.
-    own = F.monotonically_increasing_id()
-    found = find_personal_data(docs, text_col).where(F.size("spans") > 0)
-    rows = docs.select(own.alias("row"), F.struct(*docs.columns).alias("doc"))
+    # Only rows that hold personal data meet their spans.
+    rows = numbered(docs)
+    found = find_personal_data(rows.select("row", F.col("doc")[text_col].alias("text"))).where(F.size("spans") > 0)
     joined = rows.join(found, "row", "left")
     text = F.when(F.col("spans").isNull(), F.col("doc")[text_col]).otherwise(
         replaced(F.coalesce(F.col("doc")[text_col], F.lit("")), *[
@@ -172,6 +167,5 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind and the places of all spans."""
     docs = read_table(spark, folder, "documents")
-    ids = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id")
-    found = ids.join(find_personal_data(docs), "row")
-    return found.select("doc_id", *summary(F.col("spans"), KINDS, TERM))
+    row = F.struct(F.monotonically_increasing_id().alias("number"), "doc_id")
+    return find_personal_data(docs.select(row.alias("row"), "text")).select("row.doc_id", *summary(F.col("spans"), KINDS, TERM))

@@ -198,6 +198,28 @@ def test_names_that_reveal_an_address_are_generalised(folder):
     assert pii.find_entities("a@b 1.2.3.999, 4111 1111 1111 1111 x@y.zz") == [("email", 35, 41), ("card", 15, 34)]
 
 
+def test_rows_keep_their_results_when_a_later_scan_is_split_otherwise(spark, tmp_path):
+    # Made-up addresses and texts; every text stands twice.
+    texts = [f"{'tree river stone cloud bird house'.split()[i % 6]} {i**5} field {i**7} road, write to u{i}@mail.example.com"
+             for i in range(40)]
+    rows = [(i, t, None, None, None, None, None) for i, t in enumerate(texts + texts)]
+    spark.createDataFrame(rows, DOCS).repartition(4, "doc_id").write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    clean = pii.sanitise(docs)
+    single = corpus_pipeline.without_near_copies(spark, docs, str(tmp_path))
+    settings = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        assert docs.rdd.getNumPartitions() == 1
+        cleaned, kept = {r.doc_id: r.text for r in clean.collect()}, [r.text for r in single.collect()]
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert len(cleaned) == 80 and all(t.endswith("<email>") for t in cleaned.values())
+    assert sorted(kept) == sorted(texts)
+
+
 def test_quality_tables_separate_repetition_from_prose():
     rng = np.random.default_rng(0)
     words = np.array(["tree", "river", "stone", "cloud", "bird", "house", "road", "field"])
