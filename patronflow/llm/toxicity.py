@@ -1,10 +1,13 @@
 """Toxicity by multiple-instance learning: documents are labelled, sentences are scored.
 
 A sentence scores by a logistic model over its words. A document is toxic if
-any of its sentences is, so its score combines them by noisy-or:
-``1 - prod(1 - sentence score)``. The model is trained on document labels
-through that formula, and the sentences that make a document toxic can then be
-pointed out.
+any of its sentences is, so the model is trained on document labels through
+the noisy-or of their sentences, ``1 - prod(1 - sentence score)``, and the
+sentences that make a document toxic can then be pointed out.
+
+In scoring, only sentences above ``DOUBTFUL`` are combined so. Every sentence
+has some small score, and enough of those would make any long text toxic; of
+them the highest alone counts, however many there are.
 
 Only fitting uses a sample, of at most ``SAMPLE`` labelled documents of either
 label; scoring reads every document whole.
@@ -31,6 +34,7 @@ RATE = 0.3
 DECAY = 2e-5
 PRIOR = -7.0
 OFFENDING = 0.5
+DOUBTFUL = 0.1
 SENTENCES = re.compile(r"[^.!?\n]+")
 WORDS = re.compile(r"[^\W_]+")
 
@@ -43,23 +47,26 @@ class SentenceModel:
     weights: dict[str, float]
 
     def document(self, text: str) -> tuple[float, list[tuple[int, int]]]:
-        """The noisy-or score of a text and the places of its offending sentences."""
-        clean, calm = 0.0, float(np.log1p(np.exp(self.bias)))
+        """The score of a text and the places of its offending sentences."""
+        clean, calm = 0.0, float(np.log1p(np.exp(self.bias)))  # calm: what a text without known words has
         offending = []
         low = text.lower()
         low = low if len(low) == len(text) else text  # places must stay those of the text
         if self.weights.keys().isdisjoint(WORDS.findall(low)):
-            return -float(np.expm1(-calm * max(1, len(SENTENCES.findall(low))))), []
+            return -float(np.expm1(-calm)), []
         for m in SENTENCES.finditer(low):
             known = self.weights.keys() & set(WORDS.findall(m[0]))
             if not known:
-                clean += calm
                 continue
             odds = self.bias + sum(self.weights[w] for w in sorted(known))
-            clean += float(np.logaddexp(0, odds))
+            part = float(np.logaddexp(0, odds))
+            if odds > np.log(DOUBTFUL / (1 - DOUBTFUL)):
+                clean += part
+            else:
+                calm = max(calm, part)
             if odds > np.log(OFFENDING / (1 - OFFENDING)):
                 offending.append(m.span())
-        return -float(np.expm1(-clean)), offending
+        return -float(np.expm1(-clean - calm)), offending
 
 
 def fit(texts: list[str], labels: list[int]) -> SentenceModel:
@@ -115,8 +122,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample:
 def score(docs: DataFrame, model: SentenceModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The kept columns (all by default) in ``row``, with ``score`` and the ``offending`` sentences' places.
 
-    One output row per input row. Null and empty texts count as one sentence
-    without words; places are code points, end exclusive.
+    One output row per input row. Null and empty texts score as texts
+    without known words; places are code points, end exclusive.
     """
     small_batches(docs.sparkSession)
     keep = docs.columns if keep is None else keep

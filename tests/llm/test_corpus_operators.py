@@ -169,6 +169,15 @@ def test_one_toxic_sentence_makes_a_document_toxic(folder):
     assert toxicity.fit(["a"], [1]).document("a")[0] < 0.5
 
 
+def test_length_alone_makes_no_text_toxic():
+    model = toxicity.SentenceModel(-3.5, {"nasty": 6.0, "stuff": 0.5, "tree": 0.1, "odd": 2.5})
+    for sentence in ("A river. ", "A tree. ", "Some stuff by a tree. "):
+        assert model.document(sentence * 20_000)[0] == model.document(sentence)[0] < 0.1
+    assert toxicity.fit(["a"], [1]).document("A river. " * 20_000)[0] < 0.5
+    assert model.document("A river. " * 20_000 + "Nasty. ")[0] > 0.5
+    assert model.document("Odd. Odd. Odd. ")[0] > 0.5 > model.document("Odd. ")[0]  # doubtful sentences add up
+
+
 def test_packed_pieces_rebuild_each_document(folder):
     from tokenizers import Tokenizer
 
