@@ -22,6 +22,8 @@ from patronflow.session import new_output_dir
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 ROWS_PER_BATCH = 500
 COUNTED_AT_ONCE = 300_000
+#: Lower-cases A-Z and turns every other ASCII byte but letters and digits into a blank.
+PLAIN = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -50,6 +52,11 @@ def numbered(df: DataFrame) -> DataFrame:
     return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct(*df.columns).alias("doc")), "rows")
 
 
+def terms(text: bytes) -> list[bytes]:
+    """The stretches of letters, digits and non-ASCII characters of a UTF-8 text, with A-Z in lower case."""
+    return text.translate(PLAIN).split()
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """CRC-32 of the id's decimal text modulo ``folds``; a null id counts as empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
