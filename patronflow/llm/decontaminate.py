@@ -4,10 +4,11 @@ An item may differ from a passage by an edit distance of up to
 ``ERROR_SHARE`` of its length. Cut into one piece more than that budget, at
 least one piece of it must occur unchanged in every such passage. So an
 automaton of all pieces reads each document once, and only the places of piece
-hits are verified, with Myers' bit-parallel edit distance.
+hits are verified, with Myers' bit-parallel edit distance. An item too short
+to allow an edit counts only where it stands as whole words.
 
 Benchmark items are read in blocks of ``ITEMS_PER_BLOCK``, each of which
-passes over the documents, so no more than a block is held in a task.
+passes over the documents, so neither a task nor the driver holds more than one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronflow.llm.common import map_rows, read_table, small_batches
+from patronflow.llm.common import map_rows, read_table, small_batches, stored
 
 ERROR_SHARE = 0.05
 ITEMS_PER_BLOCK = 20_000
@@ -75,6 +76,11 @@ def automaton(items: list[tuple[int, str]], error_share: float) -> ahocorasick.A
     return found
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether neither end of ``text[start:end]`` lies between two letters or digits."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 def leaks_in(text: str, items: list[tuple[int, str]], pieces: ahocorasick.Automaton,
              error_share: float) -> Iterator[tuple[int, int, int, int]]:
     """``(item_id, distance, start, end)`` of each item's closest passage in a normalised text."""
@@ -85,11 +91,13 @@ def leaks_in(text: str, items: list[tuple[int, str]], pieces: ahocorasick.Automa
     for n, starts in sorted(diagonals.items()):
         item_id, item = items[n]
         most, best = budget(item, error_share), None
-        exact = next((s for s in sorted(starts) if s >= 0 and text.startswith(item, s)), None)
+        exact = next((s for s in sorted(starts) if s >= 0 and text.startswith(item, s)
+                      and (most or whole_words(text, s, s + len(item)))), None)
         if exact is not None:
             yield item_id, 0, exact, exact + len(item)
+        if exact is not None or not most:
             continue
-        checked = -1
+        checked = -len(item) - 1  # an item whose beginning is missing starts before the text
         for start in sorted(starts):
             if start <= checked:  # an earlier window with room for this shift covers it
                 continue
@@ -122,7 +130,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_share: float = ERROR
         if (text := normalised(r.text))
     )
     while block := list(islice(rows, ITEMS_PER_BLOCK)):
-        found = found.union(map_rows(texts, LEAKS, _search(block, error_share)))
+        leaks = map_rows(texts, LEAKS, _search(block, error_share))
+        found = found.union(stored(leaks, "leaks") if len(block) == ITEMS_PER_BLOCK else leaks)
     return found
 
 

@@ -156,6 +156,38 @@ def test_edited_passages_are_found_within_the_budget(spark):
     assert {(r.doc_id, r.item_id, r.distance) for r in leaks} == {(8, 1, 0), (9, 1, 2)}
 
 
+def test_leaks_equal_a_search_of_every_stretch():
+    rng = random.Random(8)
+    found = 0
+    for _ in range(400):
+        items = [(n, "".join(rng.choices("ab c", k=rng.choice([9, 20, 24])))) for n in range(2)]
+        items = [(n, decontaminate.normalised(item) or "a") for n, item in items]
+        share = rng.choice([0.05, 0.1, 0.2])
+        core = list(items[0][1])[rng.randrange(4) : len(items[0][1]) - rng.randrange(3)]  # both ends may be missing
+        core.insert(rng.randrange(len(core) + 1), rng.choice("abc"))
+        text = decontaminate.normalised("".join(rng.choices("ab ", k=rng.choice([0, 0, 7]))) + "".join(core)
+                                        + "".join(rng.choices("ab ", k=rng.choice([0, 0, 7]))))
+        want = {}
+        for n, item in items:
+            most = decontaminate.budget(item, share)
+            places = [(i, j) for i in range(len(text) + 1) for j in range(i, len(text) + 1)
+                      if abs(j - i - len(item)) <= most and (most or decontaminate.whole_words(text, i, j))]
+            least = min((_edits(item, text[i:j]) for i, j in places), default=99)
+            if least <= most:
+                want[n] = least
+        got = decontaminate.leaks_in(text, items, decontaminate.automaton(items, share), share)
+        assert {n: distance for n, distance, _, _ in got} == want
+        found += len(want)
+    assert found > 100
+
+
+def test_short_items_count_only_as_whole_words():
+    items = [(1, "yes")]
+    pieces = decontaminate.automaton(items, 0.05)
+    assert not list(decontaminate.leaks_in("yesterday was eyes only", items, pieces, 0.05))
+    assert list(decontaminate.leaks_in("eyes say (yes), no", items, pieces, 0.05)) == [(1, 0, 10, 13)]
+
+
 def test_one_toxic_sentence_makes_a_document_toxic(folder):
     rng = random.Random(6)
     calm = [". ".join(" ".join(rng.choices(["tree", "river", "stone", "cloud", "bird"], k=6)) for _ in range(5)) for _ in range(120)]
