@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronflow.operators import audits, calendar, monthly, quality, staging, versions
 from patronflow.plans import build, content, forecasts, growth, insights, mart, metrics, reports, statements
-from patronflow.sources import conform, schemas, views, writers
+from patronflow.sources import conform, schemas, stored, views, writers
 from patronflow.session import new_output_dir
 from patronflow.sources.readers import RawTables, read_raw, read_table
 from patronflow.sources.writers import materialize
@@ -455,7 +455,7 @@ def load_raw_tables(spark: SparkSession, folder: str, target: str | None = None,
 def conform_raw(spark: SparkSession, folder: str, table: str = "pledges", quarantine: str | None = None, as_of: str | None = AS_OF) -> DataFrame:
     """Conformed rows of one raw table; rows missing required values are written to ``quarantine``."""
     parts = conform.conform_raw(read_table(spark, folder, table), table, as_of)
-    writers.write_table(parts.rejected, quarantine or new_output_dir(spark, f"{table}-quarantine"))
+    stored.write_version(parts.rejected, quarantine or new_output_dir(spark, f"{table}-quarantine"))
     return parts.loaded
 
 

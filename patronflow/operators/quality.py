@@ -3,7 +3,8 @@
 The four generic checks (unique, not NULL, accepted values, relationship)
 are plain DataFrame operations. The platform declares 36 of them over the
 staged tables and the performance table; ``run_data_tests`` evaluates all of
-them and reports a failure count per test without stopping on a failure.
+them in one pass over each table and one shuffle, and reports a failure count
+per test without stopping on a failure.
 Relationship checks use anti joins; counting variants aggregate the child key
 first, so a very common key costs one row.
 """
@@ -11,11 +12,13 @@ first, so a very common key costs one row.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronflow.functions.dates import as_of_lit, whole_hours
+from patronflow.sources.stored import read_version, write_version
 
 # Accepted values of the enumerated columns.
 PLAN_TYPES = ["lite", "pro", "premium"]
@@ -290,6 +293,42 @@ def test_failures(t: DataTest, models: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown test {t.test}")
 
 
+def value_counts(models: dict[str, DataFrame], tests: list[DataTest]) -> tuple[DataFrame, dict[tuple[str, str], tuple[str, str]]]:
+    """How often each tested column holds each value, with columns of one key side by side.
+
+    Returns rows of ``keys`` (the model and column whose values these are),
+    ``value`` and counts ``n0``, ``n1``, ..., and for each tested ``(model,
+    column)`` its ``keys`` and count column. A foreign key shares the rows of
+    the key that it refers to. Columns tested for NULL only have their other
+    values counted as one.
+    """
+    keys: dict[tuple[str, str], str] = {}
+    by_value = set()
+    for t in sorted(tests, key=lambda t: t.test != "relationships"):
+        own = f"{t.model}.{t.column}"
+        if t.test == "relationships":
+            parent = (t.parent_model, t.parent_key)
+            own = keys.setdefault(parent, ".".join(parent))
+            by_value.add(parent)
+        keys.setdefault((t.model, t.column), own)
+        if t.test != "not_null":
+            by_value.add((t.model, t.column))
+    place = {column: sum(keys[c] == key for c in list(keys)[:n]) for n, (column, key) in enumerate(keys.items())}
+    parts = []
+    for model in dict.fromkeys(m for m, _ in keys):
+        columns = [c for m, c in keys if m == model]
+        entries = [
+            F.struct(
+                F.lit(keys[model, c]).alias("keys"), F.lit(place[model, c]).alias("place"),
+                (F.col(c).cast("string") if (model, c) in by_value else F.when(F.col(c).isNotNull(), "")).alias("value"),
+            )
+            for c in columns
+        ]
+        parts.append(models[model].select(F.explode(F.array(*entries)).alias("e")).select("e.*"))
+    counts = [F.count_if(F.col("place") == n).alias(f"n{n}") for n in range(max(place.values()) + 1)]
+    return _union(parts).groupBy("keys", "value").agg(*counts), {c: (key, f"n{place[c]}") for c, key in keys.items()}
+
+
 def run_data_tests(
     models: dict[str, DataFrame], tests: list[DataTest] | None = None, only_models: tuple[str, ...] | None = None
 ) -> DataFrame:
@@ -297,81 +336,72 @@ def run_data_tests(
 
     unique counts values occurring twice or more, not_null NULL rows,
     accepted_values distinct disallowed values, relationships orphaned rows.
-    Not-NULL tests of one model share a single pass over it. ``only_models``
-    restricts the run to the tests of the named models.
+    Each table is read once, and all tests share one aggregate of its values.
+    ``only_models`` restricts the run to the tests of the named models.
     """
     tests = tests if tests is not None else DATA_TESTS
     if only_models is not None:
         tests = [t for t in tests if t.model in only_models]
-    parts = []
-    nn_by_model: dict[str, list[DataTest]] = {}
+    counts, places = value_counts(models, tests)
+    value, results = F.col("value"), []
     for t in tests:
-        if t.test == "not_null":
-            nn_by_model.setdefault(t.model, []).append(t)
-            continue
-        if t.test == "relationships":
-            counted = orphan_count(models[t.model], t.column, models[t.parent_model], t.parent_key).select(
-                F.col("orphan_rows").alias("failures")
-            )
+        keys, held = places[t.model, t.column]
+        rows, here = F.col(held), F.col("keys") == keys
+        if t.test == "unique":
+            failures = F.count_if(here & value.isNotNull() & (rows > 1))
+        elif t.test == "not_null":
+            failures = F.sum(F.when(here & value.isNull(), rows))
+        elif t.test == "accepted_values":
+            failures = F.count_if(here & ~value.isin(list(t.values)) & (rows > 0))
+        elif t.test == "relationships":
+            parents = F.col(places[t.parent_model, t.parent_key][1])
+            failures = F.sum(F.when(here & value.isNotNull() & (parents == 0), rows))
         else:
-            counted = test_failures(t, models).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(
-            counted.select(
-                F.lit(t.model).alias("model"),
-                F.lit(t.column).alias("column_name"),
-                F.lit(t.test).alias("test"),
-                F.col("failures").cast("bigint").alias("failures"),
-            )
-        )
-    for model, nn in nn_by_model.items():
-        one = models[model].agg(*[F.count_if(F.col(t.column).isNull()).alias(f"_{i}") for i, t in enumerate(nn)])
-        stacked = F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(t.column).alias("column_name"), F.col(f"_{i}").alias("failures"))
-                    for i, t in enumerate(nn)
-                ]
-            )
-        )
-        parts.append(
-            one.select(stacked.alias("s")).select(
-                F.lit(model).alias("model"),
-                "s.column_name",
-                F.lit("not_null").alias("test"),
-                F.col("s.failures").cast("bigint").alias("failures"),
-            )
-        )
-    return _union(parts)
+            raise ValueError(f"unknown test {t.test}")
+        results.append(F.struct(
+            F.lit(t.model).alias("model"), F.lit(t.column).alias("column_name"), F.lit(t.test).alias("test"),
+            F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"),
+        ))
+    return counts.agg(F.array(*results).alias("r")).select(F.explode("r").alias("r")).select("r.*")
 
 
-def failure_path(root: str, t: DataTest) -> str:
-    """Folder holding the stored failures of one test."""
-    return f"{root.rstrip('/')}/{t.model}/{t.test}__{t.column}"
+def failure_name(t: DataTest) -> str:
+    """The name under which the failing rows of a test are stored."""
+    return f"{t.model}.{t.test}.{t.column}"
 
 
 def store_failures(spark: SparkSession, models: dict[str, DataFrame], root: str, tests=None) -> DataFrame:
-    """Write each test's selected rows under ``root/<model>/<test>__<column>`` and count them.
+    """Write the rows that each test selects, and count them per test.
 
-    Every test's folder is replaced, passing tests get an empty folder, so a
-    re-run never leaves stale failures behind. The counts are read back from
-    storage in one job.
+    All go into one table in one write, with a folder per test and a column
+    per model that holds its failing rows. Only tests that fail are selected
+    again, and the table replaces the last run's in one step.
     """
     tests = tests if tests is not None else DATA_TESTS
-    counts = []
+    counted = {(r["model"], r["column_name"], r["test"]): r["failures"] for r in run_data_tests(models, tests).collect()}
+    names = list(dict.fromkeys(t.model for t in tests))
+    schema = ", ".join(["test_name string", "value string", "rows bigint",
+                        *(f"{m} {models[m].schema.simpleString()}" for m in names)])
+    selected = [spark.createDataFrame([], schema)]
     for t in tests:
-        path = failure_path(root, t)
-        test_failures(t, models).write.mode("overwrite").parquet(path)
-        counts.append(
-            spark.read.parquet(path)
-            .agg(F.count(F.lit(1)).alias("stored_rows"))
-            .select(
-                F.lit(t.model).alias("model"),
-                F.lit(t.column).alias("column_name"),
-                F.lit(t.test).alias("test"),
-                "stored_rows",
-            )
-        )
-    return _union(counts)
+        if counted[t.model, t.column, t.test]:
+            found = test_failures(t, models)
+            whole = t.test in ("not_null", "relationships")
+            columns = [F.struct(*models[t.model].columns).alias(t.model)] if whole else [
+                F.col(t.column).cast("string").alias("value"), F.col(found.columns[1]).alias("rows")]
+            selected.append(found.select(F.lit(failure_name(t)).alias("test_name"), *columns))
+    write_version(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), selected), root, "test_name")
+    stored = read_version(spark, root).groupBy("test_name").agg(F.count("*").alias("stored_rows"))
+    listed = spark.createDataFrame([(failure_name(t), t.model, t.column, t.test) for t in tests],
+                                   "test_name string, model string, column_name string, test string")
+    return listed.join(F.broadcast(stored), "test_name", "left").select(
+        "model", "column_name", "test", F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"))
+
+
+def read_failures(spark: SparkSession, root: str, test: DataTest) -> DataFrame:
+    """The stored failures of one test: whole rows of its model, or each failing ``value`` with its ``rows``."""
+    rows = read_version(spark, root).where(F.col("test_name") == failure_name(test))
+    return rows.select(f"{test.model}.*") if test.test in ("not_null", "relationships") else rows.select("value", "rows")
 
 
 # Plain-SQL statements over the raw tables.
@@ -438,14 +468,3 @@ FROM (SELECT MAX(_loaded_at) AS newest,
     for t in ("pledges", "pledge_transactions", "engagement_events")
 )
 
-
-_MODEL_TABLE = {
-    "stg_creators": "creators",
-    "stg_patrons": "patrons",
-    "stg_tiers": "tiers",
-    "stg_pledges": "pledges",
-    "stg_transactions": "pledge_transactions",
-    "stg_posts": "posts",
-    "stg_engagement_events": "engagement_events",
-    MART_MODEL: "mart",
-}

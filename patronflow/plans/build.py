@@ -7,8 +7,7 @@ tests run after the mart is written, so failing tests never block it.
 
 ``merge_into`` refreshes an existing month-partitioned table from a full
 recomputation: it finds the keys that are new, changed or gone, and rewrites
-only the month partitions that hold them (dynamic partition overwrite).
-Running it again finds no change and writes nothing.
+only the months that hold them. Running it again finds no change and writes nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +25,8 @@ from patronflow.plans.mart import MART_COLUMNS, MART_NAME, creator_monthly_perfo
 from patronflow.sources import schemas
 from patronflow.sources.conform import load_raw_tables, read_loaded
 from patronflow.sources.readers import RawTables
-from patronflow.sources.writers import materialize, write_table
+from patronflow.sources.stored import read_version, write_all, write_version
+from patronflow.sources.writers import materialize
 
 MART_PARTITION = "month_start_date"
 
@@ -44,13 +44,14 @@ REPORTS = {
 
 
 def write_performance_table(perf: DataFrame, path: str) -> str:
-    """Write the performance table partitioned by month, replacing previous contents."""
-    return write_table(perf, path, partition_by=[MART_PARTITION])
+    """Make ``perf`` the current version of the table at ``path``, split by month into few files each."""
+    write_version(perf.hint("rebalance", MART_PARTITION), path, MART_PARTITION)
+    return path
 
 
 def read_performance_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored performance table in its declared column order."""
-    return spark.read.parquet(path).select(*MART_COLUMNS)
+    return read_version(spark, path).select(*MART_COLUMNS)
 
 
 def publish_performance_table(spark: SparkSession, perf: DataFrame, target: str) -> DataFrame:
@@ -63,7 +64,7 @@ def publish_performance_table(spark: SparkSession, perf: DataFrame, target: str)
     write_performance_table(perf, target)
     stored = read_performance_table(spark, target)
     tests = run_data_tests({MART_NAME: stored}, only_models=(MART_NAME,))
-    write_table(tests, f"{target.rstrip('/')}_tests")
+    write_version(tests, f"{target.rstrip('/')}_tests")
     return stored
 
 
@@ -75,13 +76,12 @@ def publish_reports(spark: SparkSession, perf: DataFrame, target: str) -> DataFr
     """
     root = target.rstrip("/")
     stored = read_performance_table(spark, write_performance_table(perf, f"{root}/{MART_NAME}"))
-    counts = []
-    for name, report in REPORTS.items():
-        result = report(stored)
-        path = write_table(result, f"{root}/{name}")
-        written = spark.read.schema(result.schema).parquet(path)
-        counts.append(written.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report_name"), "row_count"))
-    return reduce(DataFrame.union, counts)
+    write_all([lambda n=name, r=report: write_version(r(stored), f"{root}/{n}") for name, report in REPORTS.items()])
+    return reduce(DataFrame.union, [
+        read_version(spark, f"{root}/{name}").agg(F.count("*").alias("row_count"))
+        .select(F.lit(name).alias("report_name"), "row_count")
+        for name in REPORTS
+    ])
 
 
 def daily_build(spark: SparkSession, exports: dict[str, DataFrame], target: str, as_of=None) -> DataFrame:
@@ -97,12 +97,9 @@ def daily_build(spark: SparkSession, exports: dict[str, DataFrame], target: str,
     load_raw_tables(spark, exports, root, as_of).collect()
     raw = RawTables.from_frames({t: read_loaded(spark, root, t) for t in schemas.TABLES})
     staged = stage_all(raw, as_of)
-    stored = {}
-    for table, df in staged.by_name().items():
-        path = f"{root}/staging/{STAGED_NAMES[table]}"
-        write_table(df, path)
-        stored[table] = spark.read.parquet(path)
-    staged = RawTables.from_frames(stored)
+    paths = {table: f"{root}/staging/{STAGED_NAMES[table]}" for table in schemas.TABLES}
+    write_all([lambda df=df, path=paths[table]: write_version(df, path) for table, df in staged.by_name().items()])
+    staged = RawTables.from_frames({table: read_version(spark, path) for table, path in paths.items()})
     mart_path = f"{root}/marts/{MART_NAME}"
     write_performance_table(creator_monthly_performance(staged, as_of), mart_path)
     models = {STAGED_NAMES[t]: df for t, df in staged.by_name().items()}
@@ -130,13 +127,11 @@ def merge_into(
 
     Keys only in ``updates`` are inserted, keys whose values differ (ignoring
     the ``ignore`` columns) are updated and keys absent from ``updates`` are
-    deleted. Only partitions holding such keys are rewritten, with their rows
-    from ``updates``. The change set is summarised per partition (one row per
-    month) before it reaches the driver. If a partition would end empty, the
-    whole table is replaced instead, since an empty partition cannot be
-    overwritten dynamically.
+    deleted. Only months holding such keys are rewritten, with their rows from
+    ``updates``, and become current in one step; a month may end empty. The
+    change set is summarised per month before it reaches the driver.
     """
-    existing = spark.read.parquet(path).select(*updates.columns)
+    existing = read_version(spark, path).select(*updates.columns)
     compared = [c for c in updates.columns if c not in ignore]
     old = existing.select(*[F.col(c).alias(f"_old_{c}") for c in compared])
     j = updates.select(*compared).join(old, F.col(key) == F.col(f"_old_{key}"), "full")
@@ -159,23 +154,13 @@ def merge_into(
             F.count_if(F.col("kind") == "delete").alias("deleted"),
         )
     )
-    kept = updates.groupBy(F.col(partition_col).alias("part")).agg(F.count(F.lit(1)).alias("_rows"))
     # One row per affected month: bounded by the calendar.
-    rows = summary.join(kept, "part", "left").collect()
+    rows = summary.collect()
     if not rows:
         return MergeResult(0, 0, 0, 0)
     months = [r["part"] for r in rows]
-    empties = [r for r in rows if not r["_rows"]]
-    if empties:
-        write_table(updates, path, partition_by=[partition_col])
-    else:
-        (
-            updates.where(F.col(partition_col).isin(months))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
+    changed = updates.where(F.col(partition_col).isin(months)).hint("rebalance", partition_col)
+    write_version(changed, path, partition_col, replace=months)
     return MergeResult(
         inserted=sum(r["inserted"] for r in rows),
         updated=sum(r["updated"] for r in rows),

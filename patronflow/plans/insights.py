@@ -21,7 +21,7 @@ from patronflow.functions.classify import (
 )
 from patronflow.functions.dates import add_months_ts, as_of_lit, month_start, whole_months
 from patronflow.functions.numeric import half_up_pct, half_up_ratio
-from patronflow.operators.monthly import billed_pledge_months
+from patronflow.operators.monthly import billed_months
 from patronflow.operators.ranking import global_row_number, ntile_of, top_k_per_group
 from patronflow.operators.versions import current_pledges
 from patronflow.operators.audits import CURRENT_PLEDGES_SQL
@@ -206,7 +206,7 @@ def engagement_by_tier(pledges: DataFrame, transactions: DataFrame, tiers: DataF
         pledges.where(F.col("patron_id").isNotNull())
         .select("pledge_id", "patron_id", "creator_id", "tier_id")
         .join(tiers.select("tier_id", "tier_rank"), "tier_id")
-        .join(billed_pledge_months(transactions).select("pledge_id", "month_start_date"), "pledge_id")
+        .join(billed_months(transactions), "pledge_id")
         .select("patron_id", "creator_id", "month_start_date", band.alias("band"))
         .where(F.col("band").isNotNull())
         .distinct()
@@ -437,7 +437,7 @@ def patron_cohort_retention(pledges: DataFrame, transactions: DataFrame) -> Data
     patron_months = (
         pledges.where(F.col("patron_id").isNotNull())
         .select("pledge_id", "patron_id")
-        .join(billed_pledge_months(transactions).select("pledge_id", "month_start_date"), "pledge_id")
+        .join(billed_months(transactions), "pledge_id")
         .select("patron_id", "month_start_date")
         .distinct()
     )

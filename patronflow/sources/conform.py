@@ -10,13 +10,15 @@ rejected rows into a quarantine area, and reports the counts.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronflow.functions.dates import as_of_lit
 from patronflow.sources import schemas
-from patronflow.sources.writers import write_month_partitioned, write_table
+from patronflow.sources.stored import read_version, write_all, write_version
+from patronflow.sources.writers import by_month
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,10 @@ def quarantine_rejected(frames: dict[str, DataFrame], target: str, as_of=None) -
     looked into beside the result, and still count in it.
     """
     conformed = {t: conform_columns(frames[t], t, as_of) for t in schemas.TABLES}
-    for table, df in conformed.items():
-        write_table(df.where(~required_ok(table)), f"{target.rstrip('/')}/{table}")
+    write_all([
+        lambda t=table, df=df: write_version(df.where(~required_ok(t)), f"{target.rstrip('/')}/{t}")
+        for table, df in conformed.items()
+    ])
     return conformed
 
 
@@ -80,15 +84,17 @@ def load_raw_tables(
     aggregate per table over the export.
     """
     root = target.rstrip("/")
-    stats = []
+    stats, writes = [], []
     for table in schemas.TABLES:
         parts = conform_raw(frames[table], table, as_of)
         raw_path = f"{root}/raw/{table}"
         if table in schemas.EVENT_TIME:
-            write_month_partitioned(parts.loaded, schemas.EVENT_TIME[table], raw_path)
+            loaded = by_month(parts.loaded, schemas.EVENT_TIME[table])
+            writes.append(lambda df=loaded, path=raw_path: write_version(df, path, "month"))
         else:
-            write_table(parts.loaded, raw_path)
-        write_table(parts.rejected.select(F.lit(table).alias("table_name"), "*"), f"{root}/quarantine/{table}")
+            writes.append(lambda df=parts.loaded, path=raw_path: write_version(df, path))
+        rejected = parts.rejected.select(F.lit(table).alias("table_name"), "*")
+        writes.append(lambda df=rejected, t=table: write_version(df, f"{root}/quarantine/{t}"))
         ok = required_ok(table)
         stats.append(
             conform_columns(frames[table], table, as_of)
@@ -99,16 +105,13 @@ def load_raw_tables(
             )
             .select(F.lit(table).alias("table_name"), "rows_read", "rows_loaded", "rows_rejected")
         )
-    out = stats[0]
-    for s in stats[1:]:
-        out = out.unionByName(s)
-    return out
+    write_all(writes)
+    return reduce(DataFrame.unionByName, stats)
 
 
 def read_loaded(spark: SparkSession, target: str, table: str) -> DataFrame:
     """A table of the written raw layer, in its declared column order."""
-    df = spark.read.parquet(f"{target.rstrip('/')}/raw/{table}")
-    return df.select(*[f.name for f in schemas.raw_schema(table).fields])
+    return read_version(spark, f"{target.rstrip('/')}/raw/{table}").select(*[f.name for f in schemas.raw_schema(table).fields])
 
 
 # Plain-SQL statements over the raw exports.

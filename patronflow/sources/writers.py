@@ -1,6 +1,5 @@
 """Writing tables and laying them out for fast reads.
 
-* ``write_table`` replaces a table's contents.
 * ``write_month_partitioned`` stores rows in one folder per month of a
   timestamp, so month filters read only the matching folders.
 * ``write_zordered`` clusters rows on one to three columns by interleaving the
@@ -8,8 +7,8 @@
   every clustering column and min/max statistics skip most files.
 * ``compact_files`` rewrites many small files as few large ones.
 
-Overwrites are not atomic on plain Parquet, so layout jobs always write to a
-new path and leave the source untouched.
+Layout jobs write to a new path and leave the source untouched. Tables that are
+replaced again and again are kept by ``stored.write_version``.
 """
 
 from __future__ import annotations
@@ -20,33 +19,30 @@ from pyspark.sql import types as T
 
 from patronflow.functions.dates import month_start
 from patronflow.session import new_output_dir
-
-
-def write_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
-    """Materialise ``df`` as Parquet at ``target``, replacing previous contents."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(target)
-    return target
+from patronflow.sources.stored import read_version, write_version
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str, target: str | None = None) -> DataFrame:
-    """Write ``df`` once under the shared folder and read it back, cutting its lineage."""
-    path = target or new_output_dir(spark, name)
-    write_table(df, path)
-    return spark.read.parquet(path)
+    """Write ``df`` once and read it back, cutting its lineage: as the next version of the table at ``target``, if given."""
+    if target:
+        write_version(df, target)
+        return read_version(spark, target)
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def write_month_partitioned(df: DataFrame, ts_col: str, path: str, month_col: str = "month") -> str:
-    """Store rows in one folder per month (first day) of ``ts_col``.
+def by_month(df: DataFrame, ts_col: str, month_col: str = "month") -> DataFrame:
+    """``df`` with the month of ``ts_col``, dealt out so that each month is written in few files.
 
-    Rows are rebalanced on the month before writing, so each month gets few
-    files while Spark still splits a month that holds a large share of rows.
-    A NULL time forms its own partition.
+    Spark still splits a month that holds a large share of the rows.
     """
-    out = df.withColumn(month_col, month_start(ts_col)).hint("rebalance", month_col)
-    out.write.mode("overwrite").partitionBy(month_col).parquet(path)
+    return df.withColumn(month_col, month_start(ts_col)).hint("rebalance", month_col)
+
+
+def write_month_partitioned(df: DataFrame, ts_col: str, path: str, month_col: str = "month") -> str:
+    """Store rows at a new ``path`` in one folder per month (first day) of ``ts_col``; a NULL time has its own."""
+    by_month(df, ts_col, month_col).write.partitionBy(month_col).parquet(path)
     return path
 
 

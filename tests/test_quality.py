@@ -8,7 +8,7 @@ from fixtures import worked_case
 from patronflow.operators import audits, quality
 from patronflow.operators.staging import STAGED_NAMES
 from patronflow.plans.mart import MART_NAME, creator_monthly_performance, stage_all
-from patronflow.sources.readers import RawTables
+from patronflow.sources.readers import RawTables, read_raw
 
 
 def models_of(raw: RawTables) -> dict:
@@ -62,6 +62,16 @@ def test_corrupted_case_is_caught(spark):
     assert [(r["transaction_id"], str(r["discrepancy"])) for r in disc] == [("tx_2", "0.05")]
 
 
+def test_one_pass_counts_what_each_test_selects(spark, odd):
+    models = models_of(read_raw(spark, odd))
+    got = failures(quality.run_data_tests(models))
+    assert len(got) == 36 and sum(map(bool, got.values())) > 5
+    assert got == {(t.model, t.column, t.test): quality.test_failures(t, models).count() for t in quality.DATA_TESTS}
+    plan = quality.run_data_tests({m: df for m, df in models.items() if m != MART_NAME}, only_models=tuple(STAGED_NAMES.values()))
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("FileScan") == 7 and text.count("Exchange hashpartitioning") == 1
+
+
 def test_orphaned_pledges_include_null_creator(spark):
     raw = worked_case(spark)
     p = raw.pledges.withColumn("creator_id", F.when(F.col("pledge_id") == "pl_2", None).otherwise(F.col("creator_id")))
@@ -86,8 +96,15 @@ def test_store_failures_round_trip(spark, tmp_path):
               for r in quality.store_failures(spark, models, str(tmp_path)).collect()}
     assert stored[("stg_pledges", "patron_id", "not_null")] == 1
     assert stored[("stg_tiers", "tier_id", "unique")] == 0
-    back = spark.read.parquet(str(tmp_path / "stg_pledges" / "not_null__patron_id"))
-    assert sorted(back.columns) == sorted(models["stg_pledges"].columns)
+    by_name = {quality.failure_name(t): t for t in quality.DATA_TESTS}
+    for test in ("not_null.patron_id", "relationships.creator_id"):
+        t = by_name[f"stg_pledges.{test}"]
+        back = quality.read_failures(spark, str(tmp_path), t)
+        assert back.schema.simpleString() == models["stg_pledges"].schema.simpleString()
+        rows = [df.drop("_stg_loaded_at").collect() for df in (back, quality.test_failures(t, models))]
+        assert rows[0] == rows[1] != []
+    twice = quality.read_failures(spark, str(tmp_path), by_name["stg_pledges.unique.pledge_id"])
+    assert [tuple(r) for r in twice.collect()] == [("pl_1", 2)]
     # Re-running replaces earlier stored failures instead of adding to them.
     again = quality.store_failures(spark, models, str(tmp_path))
     assert {r["stored_rows"] for r in again.where(F.col("test") == "not_null").collect()} == {0, 1}

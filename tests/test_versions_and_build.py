@@ -5,6 +5,7 @@ from __future__ import annotations
 from patronflow import jobs
 from patronflow.operators.versions import TRACKED, pledge_status_history
 from patronflow.sources.readers import read_table
+from patronflow.sources.stored import read_version
 
 
 def brute_history(rows):
@@ -45,10 +46,10 @@ def test_daily_build_writes_layers_and_reports_all_tests(spark, small, tmp_path)
     results = jobs.daily_build(spark, small, target)
     rows = results.collect()
     assert len(rows) == 36
-    mart = spark.read.parquet(f"{target}/marts/fct_creator_monthly_performance")
+    mart = read_version(spark, f"{target}/marts/fct_creator_monthly_performance")
     assert mart.count() == jobs.creator_monthly_performance(spark, small).count()
-    quarantine = spark.read.parquet(f"{target}/quarantine/pledges")
-    loaded = spark.read.parquet(f"{target}/raw/pledges")
+    quarantine = read_version(spark, f"{target}/quarantine/pledges")
+    loaded = read_version(spark, f"{target}/raw/pledges")
     assert quarantine.count() + loaded.count() == read_table(spark, small, "pledges").count()
     assert {r["test"] for r in rows} == {"unique", "not_null", "accepted_values", "relationships"}
 
@@ -56,8 +57,8 @@ def test_daily_build_writes_layers_and_reports_all_tests(spark, small, tmp_path)
 def test_flagship_job_writes_table_and_its_tests(spark, small, tmp_path):
     target = str(tmp_path / "fct")
     stored = jobs.creator_monthly_performance(spark, small, target)
-    assert stored.count() == spark.read.parquet(target).count()
-    tests = {(r["column_name"], r["test"]): r["failures"] for r in spark.read.parquet(f"{target}_tests").collect()}
+    assert stored.count() == read_version(spark, target).count()
+    tests = {(r["column_name"], r["test"]): r["failures"] for r in read_version(spark, f"{target}_tests").collect()}
     assert set(tests) == {
         ("creator_month_key", "unique"),
         ("creator_month_key", "not_null"),
