@@ -42,9 +42,9 @@ def _markers(spark: SparkSession, path: str, schema: str) -> list[Row]:
         return []
 
 
-def _mark(spark: SparkSession, path: str, schema: str, **row) -> None:
+def _mark(spark: SparkSession, path: str, row_type: str, **row) -> None:
     """Add one row, in one file that appears at once."""
-    marker = F.from_json(F.lit(json.dumps(row)), schema).alias("row")
+    marker = F.from_json(F.lit(json.dumps(row)), row_type).alias("row")
     spark.range(0, 1, 1, 1).select(marker).select("row.*").write.mode("append").parquet(path)
 
 
