@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronflow.operators import audits, calendar, monthly, quality, staging, versions
-from patronflow.plans import build, content, forecasts, growth, insights, mart, metrics, reports, statements
+from patronflow.plans import audience, build, content, forecasts, growth, insights, mart, metrics, reports, series, statements
 from patronflow.sources import conform, schemas, stored, views, writers
 from patronflow.session import new_output_dir
 from patronflow.sources.readers import RawTables, read_raw, read_table
@@ -591,6 +591,27 @@ def content_access_audit(spark: SparkSession, folder: str) -> DataFrame:
     return content.content_access_audit(raw.events, raw.posts, raw.pledges, raw.tiers)
 
 
+def daily_metric_series(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
+    """Revenue, fees and take rate per creator on a gapless daily axis, with totals to date."""
+    return series.daily_metric_series(read_table(spark, folder, "pledge_transactions"), as_of)
+
+
+def metric_change_drivers(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
+    """The segments behind each month's change of revenue, patrons, earnings and fees."""
+    return series.metric_change_drivers(stored_performance_table(spark, folder, as_of))
+
+
+def patron_summary(spark: SparkSession, folder: str, as_of: str | None = AS_OF) -> DataFrame:
+    """One row per patron: pledges, money collected and returned, failed payments and engagement."""
+    raw = read_raw(spark, folder)
+    return audience.patron_summary(raw.patrons, raw.pledges, raw.transactions, raw.events, as_of)
+
+
+def creator_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of creators that share patrons, and how strongly."""
+    return audience.creator_audience_overlap(read_table(spark, folder, "pledges"))
+
+
 def publish_reports(spark: SparkSession, folder: str, target: str | None = None, as_of: str | None = AS_OF) -> DataFrame:
     """Store the performance table once and write the standard reports from it."""
     root = target or new_output_dir(spark, "reports")

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from patronflow.operators.quality import run_data_tests
 from patronflow.operators.staging import STAGED_NAMES
-from patronflow.plans import reports
-from patronflow.plans.mart import MART_COLUMNS, MART_NAME, creator_monthly_performance, stage_all
+from patronflow.plans import insights, metrics, reports
+from patronflow.plans.mart import (
+    COUNT_MEASURES, MART_COLUMNS, MART_NAME, MEAN_MEASURES, MONEY_MEASURES, creator_monthly_performance, stage_all,
+)
 from patronflow.sources import schemas
 from patronflow.sources.conform import load_raw_tables, read_loaded
 from patronflow.sources.readers import RawTables
-from patronflow.sources.stored import read_version, write_all, write_version
+from patronflow.sources.stored import publish, read_version, write_all, write_version
 from patronflow.sources.writers import materialize
 
 MART_PARTITION = "month_start_date"
@@ -42,6 +44,27 @@ REPORTS = {
     "high_performing_creators": reports.high_performing_creators,
 }
 
+# Metrics and analyses that a release holds beside the performance table they are computed from.
+RELEASED = {
+    "aggregate_measures": metrics.aggregate_measures,
+    "platform_total_mrr": metrics.platform_total_mrr,
+    "total_platform_fees": metrics.total_platform_fees,
+    "total_revenue": metrics.total_revenue,
+    "platform_take_rate": metrics.platform_take_rate,
+    "rollup_measures": metrics.rollup_measures,
+    "kpi_summary": metrics.kpi_summary,
+    "threshold_alerts": metrics.threshold_alerts,
+    "health_bands": metrics.health_bands,
+    "creator_health_scorecard": insights.creator_health_scorecard,
+    "creator_size_segments": insights.creator_size_segments,
+    "engagement_churn_correlation": insights.engagement_churn_correlation,
+    "churn_by_posting_cadence": insights.churn_by_posting_cadence,
+    "revenue_concentration": insights.revenue_concentration,
+    "mrr_change_attribution": insights.mrr_change_attribution,
+    "coherence_summary": insights.coherence_summary,
+    "category_mrr_trend": insights.category_mrr_trend,
+}
+
 
 def write_performance_table(perf: DataFrame, path: str) -> str:
     """Make ``perf`` the current version of the table at ``path``, split by month into few files each."""
@@ -84,6 +107,43 @@ def publish_reports(spark: SparkSession, perf: DataFrame, target: str) -> DataFr
     ])
 
 
+def publish_release(spark: SparkSession, raw: RawTables, root: str, as_of=None) -> int:
+    """Publish the performance table and all that is computed from it as the next release at ``root``.
+
+    The performance table is stored first and read by every other table. All
+    become current together once the last is written, and earlier releases can
+    still be read with ``stored.read_release``. Returns the release's number.
+    """
+    staged = stage_all(raw, as_of)
+    path = f"{root.rstrip('/')}/creator_monthly_performance"
+    perf = creator_monthly_performance(staged, as_of).hint("rebalance", MART_PARTITION)
+    version = write_version(perf, path, MART_PARTITION)
+    stored = read_version(spark, path, version)
+    tables = {name: table(stored) for name, table in RELEASED.items()}
+    tables["creator_departures"] = insights.creator_departures(stored, staged.creators)
+    return publish(spark, root, tables, {"creator_monthly_performance": version})
+
+
+def restatements(reported: DataFrame, current: DataFrame) -> DataFrame:
+    """Figures that differ between two versions of the performance table, one row per creator, month and measure.
+
+    A creator-month that a version lacks reads as NULL there. Figures that
+    stayed the same give no row.
+    """
+    keys, value = ["creator_id", "month_start_date"], "decimal(38,6)"
+    measures = [c for c in MART_COLUMNS if c in {*COUNT_MEASURES, *MONEY_MEASURES, *MEAN_MEASURES}]
+
+    def figures(table: DataFrame, name: str) -> DataFrame:
+        return table.select(*keys, F.array(*[F.col(c).cast(value) for c in measures]).alias(name))
+
+    both = figures(reported, "reported").join(figures(current, "current"), keys, "full")
+    each = [F.struct(F.lit(m).alias("measure"), F.get("reported", F.lit(n)).alias("reported_value"),
+                     F.get("current", F.lit(n)).alias("current_value")) for n, m in enumerate(measures)]
+    changed = F.filter(F.array(*each), lambda m: ~m["reported_value"].eqNullSafe(m["current_value"]))
+    return both.select(*keys, F.explode(changed).alias("m")).select(
+        *keys, "m.*", (F.col("m.current_value") - F.col("m.reported_value")).cast(value).alias("change"))
+
+
 def daily_build(spark: SparkSession, exports: dict[str, DataFrame], target: str, as_of=None) -> DataFrame:
     """Load, stage, rebuild the performance table and test it; returns the test results.
 

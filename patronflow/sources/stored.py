@@ -32,14 +32,19 @@ NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 WRITES_AT_ONCE = 8
 
 
-def _markers(spark: SparkSession, path: str, schema: str) -> list[Row]:
-    """One row per write, few enough for the driver."""
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows at ``path``, none if nothing was written there yet."""
     try:
-        return sorted(spark.read.schema(schema).parquet(path).collect())
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
+        return spark.createDataFrame([], schema)
+
+
+def _markers(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    """One row per write, few enough for the driver."""
+    return sorted(read_if_there(spark, path, schema).collect())
 
 
 def _mark(spark: SparkSession, path: str, row_type: str, **row) -> None:
@@ -101,12 +106,16 @@ def current_release(spark: SparkSession, root: str) -> int:
     return released[-1].release if released else 0
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
-    """Write all ``tables``, then make them current together; returns the release's number."""
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], written: dict[str, int] | None = None) -> int:
+    """Write all ``tables``, then make them current together; returns the release's number.
+
+    ``written`` names versions of tables below ``root`` that were written
+    before, for example because the others are computed from them.
+    """
     root = root.rstrip("/")
     release = current_release(spark, root) + 1
     versions = write_all([lambda n=name, df=df: (n, write_version(df, f"{root}/{n}")) for name, df in tables.items()])
-    _mark(spark, f"{root}/_releases", RELEASES, release=release, tables=dict(versions))
+    _mark(spark, f"{root}/_releases", RELEASES, release=release, tables={**(written or {}), **dict(versions)})
     return release
 
 

@@ -46,7 +46,7 @@ def write_month_partitioned(df: DataFrame, ts_col: str, path: str, month_col: st
     return path
 
 
-def _bucket(value: Column, edges: list, dtype: T.DataType, bits: int) -> Column:
+def bucket(value: Column, edges: list, dtype: T.DataType, bits: int) -> Column:
     """How many of the sorted ``edges`` are below ``value``, found by halving in ``bits`` steps; NULL gives 0."""
     held = F.array(*[F.lit(e) for e in edges]).cast(T.ArrayType(dtype))
     steps = F.array(*[F.lit(2**b) for b in reversed(range(bits))])
@@ -72,9 +72,9 @@ def zorder_key(df: DataFrame, cols: list[str], bits: int = 10, sample: int = 50_
     for j, c in enumerate(cols):
         values = sorted(r[c] for r in seen if r[c] is not None)
         edges = sorted({values[len(values) * i // 2**bits] for i in range(1, 2**bits)}) if values else []
-        bucket = _bucket(F.col(c), edges, df.schema[c].dataType, bits)
+        held = bucket(F.col(c), edges, df.schema[c].dataType, bits)
         for i in range(bits):
-            bit = F.shiftright(bucket, i).bitwiseAND(F.lit(1))
+            bit = F.shiftright(held, i).bitwiseAND(F.lit(1))
             key = key.bitwiseOR(F.shiftleft(bit, i * len(cols) + j))
     return key
 
