@@ -66,7 +66,8 @@ def _hit(table: DataFrame, new: DataFrame, cols: list[str], root: str) -> list[s
     """Names of the pieces whose ranges hold a row of ``new``.
 
     Both sides are cut into the same buckets of the first column, so that
-    ranges are compared within a bucket only.
+    ranges are compared within a bucket only. A row with a NULL in a
+    clustering column lies in no range.
     """
     ranges, kind = _ranges(table, cols, root), new.schema[cols[0]].dataType
     edges = sorted(r[0] for r in ranges.select("low0").where("low0 IS NOT NULL").distinct().collect())
@@ -74,8 +75,7 @@ def _hit(table: DataFrame, new: DataFrame, cols: list[str], root: str) -> list[s
     place = lambda c: bucket(F.col(c), edges, kind, EDGE_BITS)
     wide = ranges.withColumn("b", F.explode(F.sequence(place("low0"), place("high0"))))
     points = new.select(*[F.col(c).alias(f"v{i}") for i, c in enumerate(cols)], place(cols[0]).alias("b")).distinct()
-    inside = reduce(and_, [
-        F.coalesce(F.col(f"v{i}").between(F.col(f"low{i}"), F.col(f"high{i}")), F.lit(True)) for i in range(len(cols))])
+    inside = reduce(and_, [F.col(f"v{i}").between(F.col(f"low{i}"), F.col(f"high{i}")) for i in range(len(cols))])
     return [r[0] for r in wide.join(points, "b").where(inside).select(PIECE).distinct().collect()]
 
 

@@ -104,13 +104,14 @@ def start_transaction_stream(
         reduced.write.mode("overwrite").partitionBy("day").parquet(f"{versions_root}/batch_id={batch_id}")
         if not emit_alerts:
             return
-        # Hours this batch touched (bounded by the batch's time span), rechecked on current state.
-        touched = reduced.select(
-            "day", hour_start_ts("transaction_at").alias("hour_start")
-        ).distinct()
         log = session.read.parquet(versions_root).where(F.col("batch_id") <= batch_id)
-        log = log.join(F.broadcast(touched.select("day").distinct()), "day", "left_semi")
-        hourly = critical_hours(hourly_declines(current_state(log))).join(
+        # Hours that a payment of this batch is in, or was in before it moved.
+        changed = log.join(reduced.select("transaction_id"), "transaction_id", "left_semi")
+        touched = changed.select("day", hour_start_ts("transaction_at").alias("hour_start")).distinct()
+        # A payment counts in the hour of its latest version only, so that is found before looking at hours.
+        payments = log.join(F.broadcast(touched.select("day").distinct()), "day", "left_semi").select("transaction_id").distinct()
+        current = current_state(log.join(payments, "transaction_id", "left_semi"))
+        hourly = critical_hours(hourly_declines(current)).join(
             F.broadcast(touched.select("hour_start")), "hour_start", "left_semi"
         )
         earlier = session.read.parquet(alerts_root).where(F.col("batch_id") < batch_id).select("hour_start")

@@ -95,6 +95,19 @@ def test_transaction_stream_applies_status_updates_and_alerts_once(spark, tmp_pa
     assert [str(r["hour_start"]) for r in emitted] == ["2024-02-12 10:00:00"]
 
 
+def test_a_payment_that_moves_to_another_day_raises_no_alert_where_it_was(spark, tmp_path):
+    hour = [payment(i, f"pl_{i}", "failed" if i < 4 else "succeeded", f"2024-02-12 10:{i:02d}:00", "2024-02-12 11:00:00")
+            for i in range(24)]  # of 23 payments that stay, 3 failed: 13%; with the one that moves away, 4 of 24: 17%
+    retried = payment(0, "pl_0", "succeeded", "2024-02-13 08:00:00", "2024-02-13 09:00:00")
+    late = payment(50, "pl_50", "succeeded", "2024-02-12 10:59:00", "2024-02-14 09:00:00")
+    source, ckpt, sink = (str(tmp_path / n) for n in ("src", "ckpt", "sink"))
+    for name, rows in (("a", hour[:15]), ("b", [retried]), ("c", [*hour[15:], late])):
+        add_file(frame(spark, "pledge_transactions", rows), source, name)
+        transactions.start_transaction_stream(spark, source, ckpt, sink).awaitTermination()
+    assert transactions.decline_alerts_result(spark, sink).count() == 0
+    assert transactions.emitted_alerts(spark, sink).count() == 0
+
+
 def test_incremental_upsert_survives_stop_and_replay(spark, tmp_path):
     batches_rows = [
         [payment(1, "pl_1", "pending", "2024-03-01 09:00:00", "2024-03-01 09:01:00"),
