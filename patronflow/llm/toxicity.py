@@ -5,9 +5,9 @@ any of its sentences is, so the model is trained on document labels through
 the noisy-or of their sentences, ``1 - prod(1 - sentence score)``, and the
 sentences that make a document toxic can then be pointed out.
 
-In scoring, only sentences above ``DOUBTFUL`` are combined so. Every sentence
-has some small score, and enough of those would make any long text toxic; of
-them the highest alone counts, however many there are.
+Every sentence has some small score, and enough of those would make any long
+text toxic. So the noisy-or is taken over the sentences above ``DOUBTFUL`` and
+the highest of the others, however many those are, in training as in scoring.
 
 Only fitting uses a sample, of at most ``SAMPLE`` labelled documents of either
 label; scoring reads every document whole.
@@ -31,10 +31,11 @@ FOLDS = 5
 MIN_DOCS = 3
 STEPS = 120
 RATE = 0.3
-DECAY = 2e-5
+DECAY = 1e-4
 PRIOR = -7.0
 OFFENDING = 0.5
 DOUBTFUL = 0.1
+IN_DOUBT = float(np.log(DOUBTFUL / (1 - DOUBTFUL)))
 SENTENCES = re.compile(r"[^.!?\n]+")
 WORDS = re.compile(r"[^\W_]+")
 
@@ -60,7 +61,7 @@ class SentenceModel:
                 continue
             odds = self.bias + sum(self.weights[w] for w in sorted(known))
             part = float(np.logaddexp(0, odds))
-            if odds > np.log(DOUBTFUL / (1 - DOUBTFUL)):
+            if odds > IN_DOUBT:
                 clean += part
             else:
                 calm = max(calm, part)
@@ -69,11 +70,25 @@ class SentenceModel:
         return -float(np.expm1(-clean - calm)), offending
 
 
+def combined(odds: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """How much of each sentence its document's noisy-or takes in: all of those in doubt, and the highest of the others.
+
+    Equal ones share, so that before any word has a weight all sentences teach alike.
+    """
+    taken = (odds > IN_DOUBT).astype(float)
+    others = np.where(taken > 0, -np.inf, odds)
+    highest = np.maximum.reduceat(others, np.flatnonzero(np.diff(owner, prepend=-1)))  # sentences lie together by document
+    top = np.flatnonzero((others == highest[owner]) & (taken == 0))
+    taken[top] = 1 / np.bincount(owner[top], minlength=len(highest))[owner[top]]
+    return taken
+
+
 def fit(texts: list[str], labels: list[int]) -> SentenceModel:
     """Train on documents with both labels; without them the score is the constant prior."""
     if len(set(labels)) < 2:
         return SentenceModel(PRIOR, {})
-    docs = [[set(WORDS.findall(s)) for s in SENTENCES.findall(t.lower())] or [set()] for t in texts]
+    # Every text counts as having a sentence without known words, as in scoring.
+    docs = [[set(), *(set(WORDS.findall(s)) for s in SENTENCES.findall(t.lower()))] for t in texts]
     seen = Counter(w for d in docs for w in set().union(*d))
     vocabulary = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= MIN_DOCS))}
     sentence, word, owner = [], [], []
@@ -90,10 +105,11 @@ def fit(texts: list[str], labels: list[int]) -> SentenceModel:
     mean, square = np.zeros(len(vocabulary) + 1), np.zeros(len(vocabulary) + 1)
     for step in range(1, STEPS + 1):
         odds = bias + np.bincount(sentence, weights[word], len(owner))
-        clean = np.bincount(owner, np.logaddexp(0, odds), len(y))  # minus the log chance of no toxic sentence
+        counts = combined(odds, owner)
+        clean = np.bincount(owner, counts * np.logaddexp(0, odds), len(y))  # minus the log chance of no toxic sentence
         toxic = np.maximum(-np.expm1(-clean), 1e-12)
         by_doc = share * (np.where(y > 0, 1 - 1 / toxic, 1.0))  # slope of the loss in ``clean``
-        by_sentence = by_doc[owner] / (1 + np.exp(-np.clip(odds, -50, 50)))
+        by_sentence = counts * by_doc[owner] / (1 + np.exp(-np.clip(odds, -50, 50)))
         slope = np.append(np.bincount(word, by_sentence[sentence], len(weights)), by_sentence.sum())
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
