@@ -4,10 +4,13 @@ Assignments to names such as ``password``, access keys and long hexadecimal
 strings are found by their form. A linear-chain conditional random field then
 reads every text as tokens (runs of letters and digits) and tags each as the
 beginning of a secret, inside one, or outside, by the token's shape, its
-neighbours and the kind of file. It learns from the known forms in a sample of
-at most ``SAMPLE`` passages, so it finds strings that look and stand like
-secrets without having a known form. The most likely tags are decoded by
-Viterbi over the whole text.
+neighbours and the kind of file. It learns from the known forms, so it finds
+strings that look and stand like secrets without having a known form. The most
+likely tags are decoded by Viterbi over the whole text.
+
+Only fitting uses a sample: about ``SAMPLE`` texts with a known secret and as
+many without, chosen from the whole corpus by a hash of the text, and one
+passage of each.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +30,16 @@ from patronflow.llm.spans import SPAN, summary
 
 KINDS = ["assign", "access", "hex"]
 LEARNED = "secret"
-SAMPLE = 1_500
+SAMPLE = 750
 PASSAGE = 120
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 NAMES = re.compile(r"password|passwd|secret|token|api_?key", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
+DIGIT = re.compile(r"[0-9]")
+#: The known forms, roughly, for Spark's own search.
+LIKELY = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"""
 NAME_WORDS = {b"password", b"passwd", b"pwd", b"secret", b"token", b"apikey", b"key", b"auth", b"credential", b"bearer"}
 BEGIN, INSIDE, OUTSIDE = range(3)
 # Classes of bytes: 1 digit, 2 a-f, 3 other lower case, 4 upper case, 5 part of a non-ASCII letter, 0 anything else.
@@ -193,7 +201,7 @@ def fit(chains: list[tuple[np.ndarray, np.ndarray]], steps: int = 120, rate: flo
 def passages(text: str) -> Iterator[str]:
     """Examples to learn from: the surroundings of each known secret, of a few other odd tokens, and the beginning."""
     known = find_known(text)
-    odd = [m.span() for m, _ in zip(re.finditer(r"(?=[^\s]*[0-9])[^\s]{8,}", text), range(4), strict=False)]
+    odd = list(islice((m.span() for m in re.finditer(r"\S{8,}", text) if DIGIT.search(m[0])), 4))
     for a, b in [(a, b) for _, a, b in known] + odd + [(0, 1)]:
         low = text.rfind(" ", 0, max(0, a - PASSAGE)) + 1
         high = text.find(" ", b + PASSAGE)
@@ -218,13 +226,24 @@ def tagged(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> Field:
-    """Learn from the known secrets in the first ``sample`` passages of ``docs``."""
+    """Learn from about ``sample`` texts that hold a known secret and as many that don't, each text once.
+
+    One pass counts both kinds, and a second takes the share of either that
+    gives the sample, by a hash of the text; the order of the rows is no matter.
+    """
     small_batches(docs.sparkSession)
+    texts = docs.where(F.col(text_col) != "").select(F.col(text_col).alias("text"), F.col(text_col).rlike(LIKELY).alias("known"))
+    counts = {r.known: r.n for r in texts.groupBy("known").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    parts, place = F.lit(1 << 30), F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30))
+    share = F.when(F.col("known"), sample / max(counts.get(True, 0), 1)).otherwise(sample / max(counts.get(False, 0), 1))
+    chosen = texts.where(place < share * parts).groupBy("known", F.xxhash64("text").alias("h")).agg(F.first("text").alias("text"))
 
     def rows(batch: dict[str, list]) -> Iterator[tuple]:
-        return ((p,) for text in batch["text"] if text for p in passages(text))
+        for text in batch["text"]:
+            if found := list(passages(text)):  # one with a known secret, if there is any
+                yield (min(found, key=lambda p: (not find_known(p), crc32(p.encode()))),)
 
-    found = map_rows(docs.select(F.col(text_col).alias("text")), "passage string", rows).take(sample)
+    found = map_rows(chosen.select("text"), "passage string", rows).collect()
     return fit([tagged(p) for p in sorted({r.passage for r in found})])
 
 
