@@ -6,17 +6,21 @@ the chance that the class yields the word.
 
 Classes come from exchange clustering: types are moved, one at a time, to the
 class that raises the likelihood of the type pairs counted in the corpus. The
-``CORE`` most frequent words are types of their own; all other words share a
-type with the words that end alike, so every word has a class, also unseen
-ones. Type pairs fit in a small table whatever the corpus's size. Word counts
-don't: the counts of the ``FREQUENT`` most frequent words travel with the
-tasks, and all rarer words are looked up with an equality join.
+``CORE`` most frequent words are types of their own; all other words first
+share a type with the words that end alike. Each of the ``FREQUENT`` most
+frequent words then joins the class that fits its own neighbours best, counted
+over the whole corpus. Rarer words, and unseen ones, keep the class of their
+ending.
+
+Type pairs and the neighbours of frequent words fit in small tables whatever
+the corpus's size. Word counts don't: those of the frequent words travel with
+the tasks, and all rarer words are looked up with an equality join.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,6 +113,60 @@ def _types(words: list[bytes], core: dict[bytes, int]) -> list[int]:
     return [known(w) or ending_type(w) for w in words]
 
 
+def _classes(words: list[bytes], place: dict[bytes, int], place_class: np.ndarray, class_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each word among the frequent ones, or -1, and its class."""
+    at = np.array([place.get(w, -1) for w in words], np.int64)
+    classes = place_class[at] if len(place_class) else np.zeros(len(words), np.int64)
+    rare = np.flatnonzero(at < 0)
+    classes[rare] = class_of[[ending_type(words[i]) for i in rare]]
+    return at, classes
+
+
+def _tallied(texts: DataFrame, size: int, keys: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """``(key, n)``: how often each number below ``size`` occurs; a task holds one table of that size."""
+    local: list[np.ndarray] = []
+
+    def rows(batch: dict[str, list]) -> tuple:
+        if not local:
+            local.append(np.zeros(size, np.int64))
+        for text in batch["text"]:
+            np.add.at(local[0], keys(_words(text)), 1)
+        return ()
+
+    def rest() -> Iterable[tuple]:
+        seen = np.flatnonzero(local[0]) if local else np.array([], int)
+        return zip(seen.tolist(), local[0][seen].tolist(), strict=True) if len(seen) else ()
+
+    return map_rows(texts, "key int, n long", rows, rest).groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _table(counts: DataFrame, size: int) -> np.ndarray:
+    """Tallied pairs of numbers below ``size`` as a square table."""
+    found, table = counts.toPandas(), np.zeros(size * size)
+    table[found.key.to_numpy(int)] = found.n
+    return table.reshape(size, size)
+
+
+def joined_by_neighbours(neighbours: DataFrame, log_pairs: np.ndarray, log_totals: np.ndarray) -> DataFrame:
+    """``(place, class)``: the class in which each word's neighbours are likeliest.
+
+    ``neighbours`` tallies ``place * 2 * CLASSES`` plus the class before, or
+    CLASSES plus the class after.
+    """
+    def rows(batch: dict[str, list]) -> Iterator[tuple]:
+        for place, met in zip(batch["place"], batch["met"], strict=True):
+            seen = np.zeros(2 * CLASSES)
+            seen[[m["side"] for m in met]] = [m["n"] for m in met]
+            before, after = seen[:CLASSES], seen[CLASSES:]
+            fit = before @ log_pairs + log_pairs @ after - before.sum() * log_totals
+            fit[0] = -np.inf  # the end of a text is alone in its class
+            yield place, int(np.argmax(fit))
+
+    side = F.struct((F.col("key") % (2 * CLASSES)).alias("side"), "n")
+    met = neighbours.groupBy(F.floor(F.col("key") / (2 * CLASSES)).alias("place")).agg(F.collect_list(side).alias("met"))
+    return map_rows(met, "place int, class int", rows)
+
+
 def most_frequent(counts: DataFrame, most: int = FREQUENT) -> list[Row]:
     """The rows of ``counts`` above a count that at most ``most`` words exceed, the most frequent first.
 
@@ -134,50 +192,55 @@ def train(docs: DataFrame, text_col: str = "text") -> ClassModel:
     top = most_frequent(counts)
     core = {bytes(r.key): 1 + i for i, r in enumerate(top[:CORE])}
 
-    # One small table of pair counts per task, added up by pair.
-    local: list[np.ndarray] = []
-
-    def pairs(batch: dict[str, list]) -> tuple:
-        line = [0]
-        for text in batch["text"]:
-            line += _types(_words(text), core)
-            line.append(0)
-        at = np.array(line, np.int64)
-        if not local:
-            local.append(np.zeros(TYPES * TYPES, np.int64))
-        np.add(local[0], np.bincount(at[:-1] * TYPES + at[1:], minlength=TYPES * TYPES), out=local[0])
-        return ()
-
-    def rest() -> Iterable[tuple]:
-        seen = np.flatnonzero(local[0]) if local else []
-        return ((int(k), int(local[0][k])) for k in seen)
-
-    found = map_rows(texts, "pair int, n long", pairs, rest).groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(TYPES * TYPES)
-    table[found.pair.to_numpy(int)] = found.n
-    table = table.reshape(TYPES, TYPES)
+    def type_pairs(words: list[bytes]) -> np.ndarray:
+        line = np.array([0, *_types(words, core), 0], np.int64)
+        return line[:-1] * TYPES + line[1:]
 
+    table = _table(_tallied(texts, TYPES * TYPES, type_pairs), TYPES)
     per_type = counted(counts, lambda b: (_types([w], core)[0] for w in b["key"]), "int").collect()
     words_of = np.zeros(TYPES)
     words_of[[r.key for r in per_type]] = [r.n for r in per_type]
-
     class_of = exchange(table)
+    place = {bytes(r.key): i for i, r in enumerate(top)}
+    place_class = class_of[_types(list(place), core)]
     member = np.eye(CLASSES)[class_of]
-    follow, tokens_of = member.T @ table @ member, table.sum(0)
-    totals = np.bincount(class_of, tokens_of, CLASSES)
-    share = (totals + 1) / (totals.sum() + CLASSES)
-    ends = int(tokens_of[0])
-    log_totals = np.log10(totals + ADDED * (np.bincount(class_of, words_of, CLASSES) + 1))
-    log_totals[0] = np.log10(ends + ADDED)  # the end is all that its class yields
-    types = _types([bytes(r.key) for r in top], core)
+    log_pairs, log_totals = _chances(member.T @ table @ member, np.bincount(class_of, words_of, CLASSES))
+
+    def class_pairs(words: list[bytes]) -> np.ndarray:
+        line = np.pad(_classes(words, place, place_class, class_of)[1], 1)
+        return line[:-1] * CLASSES + line[1:]
+
+    def neighbours(words: list[bytes]) -> np.ndarray:
+        at, line = _classes(words, place, first_class, class_of)
+        line, own = np.pad(line, 1), np.flatnonzero(at >= CORE)
+        key = at[own] * 2 * CLASSES
+        return np.concatenate([key + line[own], key + CLASSES + line[own + 2]])
+
+    if len(top) > CORE:
+        first_class, place_class = place_class, place_class.copy()
+        met = _tallied(texts, len(top) * 2 * CLASSES, neighbours)
+        for r in joined_by_neighbours(met, log_pairs, log_totals).collect():  # FREQUENT rows at most
+            place_class[r["place"]] = r["class"]
+        distinct = np.bincount(class_of, words_of, CLASSES)
+        distinct += np.bincount(place_class, minlength=CLASSES) - np.bincount(first_class, minlength=CLASSES)
+        log_pairs, log_totals = _chances(_table(_tallied(texts, CLASSES * CLASSES, class_pairs), CLASSES), distinct)
+    ends = int(table[:, 0].sum())
     return ClassModel(
         counts=counts, tokens=int(table.sum()), distinct=int(words_of.sum()) + (ends > 0), ends=ends, class_of=class_of,
-        log_pairs=np.log10((follow + share) / (follow.sum(1, keepdims=True) + 1)), log_totals=log_totals,
-        place={bytes(r.key): i for i, r in enumerate(top)}, place_class=class_of[types],
+        log_pairs=log_pairs, log_totals=log_totals, place=place, place_class=place_class,
         place_count=np.log10(np.array([r.n for r in top], float) + ADDED),
     )
 
 
+def _chances(follow: np.ndarray, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 chances of each class after each other, and log10 totals, from class pairs and distinct words per class."""
+    totals = follow.sum(0)
+    share = (totals + 1) / (totals.sum() + CLASSES)
+    log_totals = np.log10(totals + ADDED * (distinct + 1))
+    log_totals[0] = np.log10(totals[0] + ADDED)  # the end is all that its class yields
+    return np.log10((follow + share) / (follow.sum(1, keepdims=True) + 1)), log_totals
+
+
 def score(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` per row, scores as log10 probabilities.
 
@@ -193,16 +256,11 @@ def score(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col:
     end_count, seen_end = float(np.log10(model.ends + ADDED)), int(model.ends > 0)
 
     def rows(batch: dict[str, list]) -> Iterator[tuple]:
-        get = place.get
         for doc_id, row, text in zip(batch["doc_id"], batch["row"], batch["text"], strict=True):
             words = _words(text)
-            at = np.array([get(w, -1) for w in words], np.int64)
-            rare = np.flatnonzero(at < 0)
-            classes = np.zeros(len(words) + 2, np.int64)  # an end on either side
-            known = at[at >= 0]
-            classes[1:-1][at >= 0] = place_class[known]
-            others = [words[i] for i in rare]
-            classes[1:-1][rare] = class_of[[ending_type(w) for w in others]]
+            at, classes = _classes(words, place, place_class, class_of)
+            classes, known = np.pad(classes, 1), at[at >= 0]  # an end on either side
+            others = [words[i] for i in np.flatnonzero(at < 0)]
             by_class = log_pairs[classes[:-1], classes[1:]].sum() - log_totals[classes[1:]].sum()
             # A blank keeps this row's key apart from all words.
             yield (doc_id, row, b" %d" % row, len(words) + 1, len(known) + seen_end,

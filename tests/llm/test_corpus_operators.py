@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -89,6 +90,32 @@ def test_class_model_beats_single_words_and_sums_to_one(folder):
     assert {r.n_known for r in mixed} == {41}
 
 
+def test_single_word_scores_equal_a_plain_computation(folder):
+    rng = random.Random(9)
+    words = [f"w{n}" for n in range(700)] + ["Éa", "B"]  # more than have a type of their own
+    texts = [" ".join(rng.choices(words, k=rng.randrange(200))) for _ in range(40)] + [None, " ", "never seen before b"]
+    docs = folder("plain", [(i, t, None, None, None, None, None) for i, t in enumerate(texts)], DOCS)
+    model = class_lm.train(docs.where("doc_id < 30"))
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    split = [[*(t or "").translate(lower).split(), None] for t in texts]
+    seen = Counter(w for t in split[:30] for w in t)
+    total = seen.total() + 0.1 * (len(seen) + 1)
+    assert np.allclose((10**model.log_pairs).sum(1), 1)
+    for r in class_lm.score(docs, model).collect():
+        want = sum(np.log10((seen[w] + 0.1) / total) for w in split[r.doc_id])
+        assert (r.n_tokens, r.n_known) == (len(split[r.doc_id]), sum(w in seen for w in split[r.doc_id]))
+        assert r.base_score == pytest.approx(want)
+
+
+def test_words_join_the_class_of_their_neighbours(spark):
+    # Class 1 follows class 2 and comes before class 3; a word met so belongs there.
+    chances = np.full((class_lm.CLASSES, class_lm.CLASSES), -3.0)
+    chances[2, 1] = chances[1, 3] = chances[4, 5] = -0.1
+    keys = [(7 * 2 * class_lm.CLASSES + 2, 5), (7 * 2 * class_lm.CLASSES + class_lm.CLASSES + 3, 5), (9 * 2 * class_lm.CLASSES + 4, 1)]
+    found = class_lm.joined_by_neighbours(spark.createDataFrame(keys, "key int, n long"), chances, np.zeros(class_lm.CLASSES))
+    assert sorted(map(tuple, found.collect())) == [(7, 1), (9, 5)]
+
+
 def test_secrets_of_known_and_unknown_form(folder, spark):
     # Made-up keys, none of them real.
     rng = random.Random(2)
@@ -99,6 +126,8 @@ def test_secrets_of_known_and_unknown_form(folder, spark):
     text = f"é plain words then auth_key = {hexed[0].upper()} and more words"
     assert [text[a:b] for k, a, b in secrets.find_secrets(text, field) if k == secrets.LEARNED] == [hexed[0].upper()]
     assert secrets.find_secrets("plain words only, and nothing else in 2024", field) == []
+    found = [secrets.tagged(f"plain words then token = {h} and more") for h in hexed]
+    assert all((field.tags(x)[tags != secrets.OUTSIDE] != secrets.OUTSIDE).all() for x, tags in found)  # by the field alone
     assert secrets.find_known("api_key: abcdef AKIA" + "A" * 16) == [("assign", 0, 15), ("access", 16, 36)]
     assert secrets.scan(spark.createDataFrame(ODD, DOCS), field).where("size(spans) > 0").count() == 0
 
