@@ -20,10 +20,11 @@ the tasks, and all rarer words are looked up with an equality join.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ TYPES = 1 + CORE + ENDINGS
 FREQUENT = 65_536
 ADDED = 0.1
 SWEEPS = 8
+ROWS_AT_ONCE = 100_000
 PARTS = "doc_id long, row long, word binary, tokens long, known long, log_count double, log_class double"
 
 
@@ -124,20 +126,16 @@ def _classes(words: list[bytes], place: dict[bytes, int], place_class: np.ndarra
 
 def _tallied(texts: DataFrame, size: int, keys: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
     """``(key, n)``: how often each number below ``size`` occurs; a task holds one table of that size."""
-    local: list[np.ndarray] = []
-
-    def rows(batch: dict[str, list]) -> tuple:
-        if not local:
-            local.append(np.zeros(size, np.int64))
-        for text in batch["text"]:
-            np.add.at(local[0], keys(_words(text)), 1)
-        return ()
-
-    def rest() -> Iterable[tuple]:
-        seen = np.flatnonzero(local[0]) if local else np.array([], int)
-        return zip(seen.tolist(), local[0][seen].tolist(), strict=True) if len(seen) else ()
-
-    return map_rows(texts, "key int, n long", rows, rest).groupBy("key").agg(F.sum("n").alias("n"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(size, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(seen, keys(_words(text.as_py())), 1)
+        found = np.flatnonzero(seen).astype(np.int32)
+        for part in np.split(found, range(ROWS_AT_ONCE, len(found), ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(seen[part])], names=["key", "n"])
+
+    return texts.mapInArrow(run, "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _table(counts: DataFrame, size: int) -> np.ndarray:
