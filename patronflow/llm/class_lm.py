@@ -39,6 +39,7 @@ FREQUENT = 65_536
 ADDED = 0.1
 SWEEPS = 8
 ROWS_AT_ONCE = 100_000
+REMEMBERED = 500_000
 PARTS = "doc_id long, row long, word binary, tokens long, known long, log_count double, log_class double"
 
 
@@ -110,18 +111,39 @@ def _words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def _types(words: list[bytes], core: dict[bytes, int]) -> list[int]:
-    known = core.get
-    return [known(w) or ending_type(w) for w in words]
+class Remembered(dict):
+    """Numbers that a function gives to words, each computed once until REMEMBERED words are held."""
 
+    def __init__(self, number_of: Callable[[bytes], int]):
+        self.number_of = number_of
 
-def _classes(words: list[bytes], place: dict[bytes, int], place_class: np.ndarray, class_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = number = self.number_of(word)
+        return number
+
+    def all(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
+def _types(core: dict[bytes, int]) -> Remembered:
+    return Remembered(lambda word: core.get(word) or ending_type(word))
+
+
+def _codes(place: dict[bytes, int], place_class: np.ndarray, class_of: np.ndarray) -> Remembered:
+    """For each word its place among the frequent ones, from 1, or 0, times CLASSES, plus its class."""
+    def code(word: bytes) -> int:
+        at = place.get(word, -1)
+        return (at + 1) * CLASSES + int(class_of[ending_type(word)] if at < 0 else place_class[at])
+
+    return Remembered(code)
+
+
+def _placed(codes: Remembered, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The place of each word among the frequent ones, or -1, and its class."""
-    at = np.array([place.get(w, -1) for w in words], np.int64)
-    classes = place_class[at] if len(place_class) else np.zeros(len(words), np.int64)
-    rare = np.flatnonzero(at < 0)
-    classes[rare] = class_of[[ending_type(words[i]) for i in rare]]
-    return at, classes
+    at, classes = np.divmod(codes.all(words), CLASSES)
+    return at - 1, classes
 
 
 def _tallied(texts: DataFrame, size: int, keys: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
@@ -190,35 +212,41 @@ def train(docs: DataFrame, text_col: str = "text") -> ClassModel:
     top = most_frequent(counts)
     core = {bytes(r.key): 1 + i for i, r in enumerate(top[:CORE])}
 
+    types = _types(core)
+
     def type_pairs(words: list[bytes]) -> np.ndarray:
-        line = np.array([0, *_types(words, core), 0], np.int64)
+        line = np.pad(types.all(words), 1)
         return line[:-1] * TYPES + line[1:]
 
     table = _table(_tallied(texts, TYPES * TYPES, type_pairs), TYPES)
-    per_type = counted(counts, lambda b: (_types([w], core)[0] for w in b["key"]), "int").collect()
+    per_type = counted(counts, lambda b: types.all(b["key"]).tolist(), "int").collect()
     words_of = np.zeros(TYPES)
     words_of[[r.key for r in per_type]] = [r.n for r in per_type]
     class_of = exchange(table)
     place = {bytes(r.key): i for i, r in enumerate(top)}
-    place_class = class_of[_types(list(place), core)]
+    place_class = class_of[_types(core).all(list(place))]
     member = np.eye(CLASSES)[class_of]
     log_pairs, log_totals = _chances(member.T @ table @ member, np.bincount(class_of, words_of, CLASSES))
 
-    def class_pairs(words: list[bytes]) -> np.ndarray:
-        line = np.pad(_classes(words, place, place_class, class_of)[1], 1)
-        return line[:-1] * CLASSES + line[1:]
+    if len(top) > CORE:
+        first, first_class = _codes(place, place_class, class_of), place_class
+        place_class = place_class.copy()
 
-    def neighbours(words: list[bytes]) -> np.ndarray:
-        at, line = _classes(words, place, first_class, class_of)
-        line, own = np.pad(line, 1), np.flatnonzero(at >= CORE)
-        key = at[own] * 2 * CLASSES
-        return np.concatenate([key + line[own], key + CLASSES + line[own + 2]])
+        def neighbours(words: list[bytes]) -> np.ndarray:
+            at, line = _placed(first, words)
+            line, own = np.pad(line, 1), np.flatnonzero(at >= CORE)
+            key = at[own] * 2 * CLASSES
+            return np.concatenate([key + line[own], key + CLASSES + line[own + 2]])
 
-    if len(top) > CORE:
-        first_class, place_class = place_class, place_class.copy()
         met = _tallied(texts, len(top) * 2 * CLASSES, neighbours)
         for r in joined_by_neighbours(met, log_pairs, log_totals).collect():  # FREQUENT rows at most
             place_class[r["place"]] = r["class"]
+        final = _codes(place, place_class, class_of)
+
+        def class_pairs(words: list[bytes]) -> np.ndarray:
+            line = np.pad(_placed(final, words)[1], 1)
+            return line[:-1] * CLASSES + line[1:]
+
         distinct = np.bincount(class_of, words_of, CLASSES)
         distinct += np.bincount(place_class, minlength=CLASSES) - np.bincount(first_class, minlength=CLASSES)
         log_pairs, log_totals = _chances(_table(_tallied(texts, CLASSES * CLASSES, class_pairs), CLASSES), distinct)
@@ -249,14 +277,14 @@ def score(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col:
     stored, so that a repeated task numbers its rows alike.
     """
     small_batches(docs.sparkSession)
-    place, place_class, place_count = model.place, model.place_class, model.place_count
-    class_of, log_pairs, log_totals = model.class_of, model.log_pairs, model.log_totals
+    codes, place_count = _codes(model.place, model.place_class, model.class_of), model.place_count
+    log_pairs, log_totals = model.log_pairs, model.log_totals
     end_count, seen_end = float(np.log10(model.ends + ADDED)), int(model.ends > 0)
 
     def rows(batch: dict[str, list]) -> Iterator[tuple]:
         for doc_id, row, text in zip(batch["doc_id"], batch["row"], batch["text"], strict=True):
             words = _words(text)
-            at, classes = _classes(words, place, place_class, class_of)
+            at, classes = _placed(codes, words)
             classes, known = np.pad(classes, 1), at[at >= 0]  # an end on either side
             others = [words[i] for i in np.flatnonzero(at < 0)]
             by_class = log_pairs[classes[:-1], classes[1:]].sum() - log_totals[classes[1:]].sum()
