@@ -8,6 +8,11 @@ texts can be read back exactly and no text can pose as a turn.
 All turns of an Arrow batch are formatted at once: the lengths of headers,
 contents and closings give every segment's offset, and the segments are
 scattered into one preallocated buffer that becomes the output column.
+
+Each turn stays a row of its own, with its place in the conversation. Tasks
+work on stretches of the sorted turns and count from where theirs begins; what
+earlier tasks hold of the same conversation is added afterwards. So a
+conversation may be of any length and is never gathered in one row.
 """
 
 from __future__ import annotations
@@ -18,12 +23,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronflow.llm.common import small_batches, stored
+
 OPEN, MIDDLE, CLOSE = b"<s>", b"[INST]", b"</s>"
 LEARNED_ROLE = "assistant"
-FORMATTED = "conv_id long, n_turns int, formatted string, learned array<struct<start: int, end: int>>"
+PIECE = "conv_id long, number long, start long, n_chars int, formatted string, learned_start int, learned_end int"
 TURN = re.compile(r"<s>(.*?)\[INST\](.*?)</s>", re.DOTALL)
 ESCAPE = re.compile(r"(?<=<)\\(?=\\*/?s>)|(?<=\[)\\(?=\\*/?INST\])")
 
@@ -51,59 +58,77 @@ def _scatter(out: np.ndarray, starts: np.ndarray, data: np.ndarray, offsets: np.
     out[shift + np.arange(offsets[0], offsets[-1])] = data[offsets[0] : offsets[-1]]
 
 
-def assemble(turns: pa.ListArray) -> tuple[pa.Array, pa.Array]:
-    """The formatted text of each conversation and the places of its learned texts, in code points."""
-    flat = turns.flatten()
-    role = pc.fill_null(flat.field("role"), "")
-    columns = [_bytes(_escaped(role)), _bytes(_escaped(pc.fill_null(flat.field("text"), "")))]
+def assemble(roles: pa.Array, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Each turn formatted, its length, and where its text begins and ends in it, in code points."""
+    columns = [_bytes(_escaped(pc.fill_null(values, ""))) for values in (roles, texts)]
     role_size, text_size = (np.diff(offsets) for _, offsets in columns)
-    size = len(OPEN) + role_size + len(MIDDLE) + text_size + len(CLOSE)
-    ends = np.cumsum(size)
-    start = ends - size
+    edges = np.concatenate(([0], np.cumsum(len(OPEN) + role_size + len(MIDDLE) + text_size + len(CLOSE))))
+    start, ends = edges[:-1], edges[1:]
     text_start = start + len(OPEN) + role_size + len(MIDDLE)
-    out = np.empty(int(ends[-1]) if len(ends) else 0, np.uint8)
+    out = np.empty(int(edges[-1]), np.uint8)
     for at, mark in ((start, OPEN), (text_start - len(MIDDLE), MIDDLE), (ends - len(CLOSE), CLOSE)):
         out[at[:, None] + np.arange(len(mark))] = np.frombuffer(mark, np.uint8)
     for at, (data, offsets) in zip((start + len(OPEN), text_start), columns, strict=True):
         _scatter(out, at, data, offsets)
-
-    first = np.asarray(turns.offsets) - turns.offsets[0].as_py()
-    edge = np.concatenate(([0], ends))
-    texts = pa.LargeStringArray.from_buffers(len(turns), pa.py_buffer(edge[first].astype(np.int64)), pa.py_buffer(out))
+    formatted = pa.LargeStringArray.from_buffers(len(roles), pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(out))
     points = np.concatenate(([0], np.cumsum((out & 0xC0) != 0x80)))
-    learned = np.flatnonzero(np.asarray(pc.equal(role, LEARNED_ROLE)))
-    begin = edge[np.repeat(first[:-1], np.diff(first))]
-    places = pa.StructArray.from_arrays(
-        [pa.array((points[at] - points[begin])[learned], pa.int32()) for at in (text_start, text_start + text_size)],
-        names=["start", "end"],
-    )
-    per_turn = np.searchsorted(learned, first).astype(np.int32)
-    return texts.cast(pa.string()), pa.ListArray.from_arrays(pa.array(per_turn), places)
+    length, begin, end = (points[at] - points[start] for at in (ends, text_start, text_start + text_size))
+    return formatted.cast(pa.string()), length, begin, end
+
+
+def _format_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Format a task's turns, which come sorted; numbers and places count from the task's first turn of a conversation."""
+    current, number, start = None, 0, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        formatted, length, begin, end = assemble(batch.column("role"), batch.column("text"))
+        places = []
+        for conv_id, size in zip(batch.column("conv_id").to_pylist(), length.tolist(), strict=True):
+            if current != (conv_id,):
+                current, number, start = (conv_id,), 0, 0
+            places.append((number, start))
+            number, start = number + 1, start + size
+        numbers, starts = zip(*places, strict=True)
+        other = ~np.asarray(pc.equal(pc.fill_null(batch.column("role"), ""), LEARNED_ROLE))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("conv_id"), pa.array(numbers, pa.int64()), pa.array(starts, pa.int64()),
+             pa.array(length, pa.int32()), formatted, *[pa.array(at, pa.int32(), mask=other) for at in (begin, end)]],
+            names=["conv_id", "number", "start", "n_chars", "formatted", "learned_start", "learned_end"])
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """One row per ``conv_id`` of ``turns(conv_id, turn, role, text)``: its text and what to learn of it.
+    """One row per turn of ``turns(conv_id, turn, role, text)``: joined in order they are the formatted conversation.
 
-    Turns are ordered by ``turn``, nulls first, then role and text; repeated
-    rows stay repeated. A null text or role is empty. Rows with a null
-    ``conv_id`` form one conversation. ``learned`` holds the places (code
-    points, end exclusive) of the assistant's texts. Other columns are ignored
-    and an empty table gives an empty result.
-    """
-    gathered = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                texts, learned = assemble(batch.column("turns"))
-                sizes = pc.list_value_length(batch.column("turns")).cast(pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("conv_id"), sizes, texts, learned], names=["conv_id", "n_turns", "formatted", "learned"])
+    ``number`` counts a conversation's turns from 0 and ``start`` is the place
+    of ``formatted`` in it, ``n_chars`` long. ``learned_start`` and
+    ``learned_end`` mark the assistant's text within ``formatted`` and are null
+    in other turns. Places are code points, ends exclusive.
 
-    return gathered.mapInArrow(run, FORMATTED)
+    Turns are ordered by ``turn``, nulls first, then role and a hash of the
+    text; repeated rows stay repeated. A null text or role is empty. Rows with
+    a null ``conv_id`` form one conversation. Other columns are ignored and an
+    empty table gives an empty result.
+    """
+    small_batches(turns.sparkSession)
+    order = ["conv_id", "turn", "role", "tie"]
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text", F.xxhash64("text").alias("tie"))
+    pieces = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_format_sorted, PIECE)
+    placed = stored(pieces.withColumn("task", F.spark_partition_id()), "turns")
+
+    # Only a task's first conversation can have begun in an earlier task, so this holds at most one row per task.
+    held = placed.groupBy("conv_id", "task").agg(F.count("*").alias("turns"), F.sum("n_chars").alias("chars"))
+    before = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = held.select(
+        F.col("conv_id").alias("begun"), F.col("task").alias("in_task"),
+        F.sum("turns").over(before).alias("turns"), F.sum("chars").over(before).alias("chars"),
+    ).where("turns > 0")
+    same = (F.col("task") == F.col("in_task")) & F.col("conv_id").eqNullSafe(F.col("begun"))
+    return placed.join(F.broadcast(earlier), same, "left").select(
+        "conv_id", (F.col("number") + F.coalesce("turns", F.lit(0))).alias("number"),
+        (F.col("start") + F.coalesce("chars", F.lit(0))).alias("start"), "n_chars", "formatted", "learned_start", "learned_end")
 
 
 def read_back(formatted: str) -> list[tuple[str, str]]:
-    """The ``(role, text)`` turns of a formatted conversation."""
+    """The ``(role, text)`` turns of formatted text."""
     return [(unescaped(role), unescaped(text)) for role, text in TURN.findall(formatted)]

@@ -6,21 +6,23 @@ votes on every bit, and a bit is set where the set votes outweigh the unset
 ones. Two vote counters share one 64-bit sum, so 64 sums hold 128 counters.
 
 :func:`within_radius` finds all fingerprints near to given ones with block
-tables: a fingerprint is cut into 4 blocks of 32 bits and stored once per
-block with that block permuted to the front. Fingerprints at most 3 bits apart
-agree in at least one block, so an equality join on the leading block finds
-them all, and their distance is then verified.
+tables: a fingerprint is cut into blocks and stored once per table, each
+leading with other blocks. Bits that differ spoil at most one block each, so
+near fingerprints agree in the leading blocks of at least one table. An
+equality join on these finds them all, and their distance is then verified.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 128
-MAX_RADIUS = 3
+RADIUS = 3
+LEADING_BITS = 28
 WORD_BREAKS = "[ \\t-\\r]+"
 LANES = 0x0000000100000001
 
@@ -85,28 +87,39 @@ def likeness(hi: Column, lo: Column, other_hi: Column, other_lo: Column) -> Colu
     return 1 - distance(hi, lo, other_hi, other_lo) / F.lit(float(BITS))
 
 
-def _block_tables(prints: DataFrame) -> DataFrame:
-    blocks = [
-        F.struct(F.lit(n).alias("table"), F.shiftrightunsigned(half, shift).bitwiseAND(F.lit(0xFFFFFFFF)).alias("block"))
-        for n, (half, shift) in enumerate((("hi", 32), ("hi", 0), ("lo", 32), ("lo", 0)))
-    ]
-    return prints.select("*", F.explode(F.array(*blocks)).alias("at")).select("at.table", "at.block", *prints.columns)
+def leading_blocks(radius: int) -> list[int]:
+    """The leading bits of each table, as masks: values at most ``radius`` bits apart agree under at least one.
+
+    Tables lead with as few blocks as give LEADING_BITS bits, so that few
+    unrelated fingerprints meet: 4 tables for 3 bits, 28 for 6, 220 for 9.
+    """
+    lead = next(n for n in range(1, BITS) if n * (BITS // (radius + n)) >= LEADING_BITS)
+    edges = [BITS * n // (radius + lead) for n in range(radius + lead + 1)]
+    blocks = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
+    return [sum(chosen) for chosen in combinations(blocks, lead)]
+
+
+def _block_tables(prints: DataFrame, radius: int) -> DataFrame:
+    def half(name: str, mask: int) -> Column:
+        return F.col(name).bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
+
+    keys = [F.xxhash64(F.lit(n), half("hi", mask >> 64), half("lo", mask & (1 << 64) - 1))
+            for n, mask in enumerate(leading_blocks(radius))]
+    return prints.select(F.explode(F.array(*keys)).alias("block"), *prints.columns)
 
 
-def within_radius(queries: DataFrame, prints: DataFrame, radius: int = MAX_RADIUS) -> DataFrame:
+def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs of a query and a fingerprint at most ``radius`` bits apart.
 
     Both inputs hold columns ``hi`` and ``lo``; each distinct value takes part
     once, so copies don't multiply the work. Returns ``query_hi, query_lo, hi,
     lo, distance``, a query's own value included where ``prints`` holds it.
     """
-    if not 0 <= radius <= MAX_RADIUS:
-        raise ValueError(f"radius must be 0 to {MAX_RADIUS}")
-    asked = _block_tables(queries.select("hi", "lo").distinct()).withColumnsRenamed(
+    asked = _block_tables(queries.select("hi", "lo").distinct(), radius).withColumnsRenamed(
         {"hi": "query_hi", "lo": "query_lo"})
-    held = _block_tables(prints.select("hi", "lo").distinct())
+    held = _block_tables(prints.select("hi", "lo").distinct(), radius)
     apart = distance(F.col("query_hi"), F.col("query_lo"), F.col("hi"), F.col("lo"))
     return (
-        asked.join(held, ["table", "block"]).where(apart <= radius)
+        asked.join(held, "block").where(apart <= radius)
         .select("query_hi", "query_lo", "hi", "lo", apart.alias("distance")).distinct()
     )

@@ -9,6 +9,10 @@ the entity's ``-log2 P(entity)``. A term that discloses more than the share
 ``DISCLOSED`` of them, seen in at least ``MIN_CONTEXTS`` different contexts, is
 generalised where it accompanies that entity. Copies of a passage are one
 context, so text that is merely repeated reveals nothing.
+
+One address or number rarely recurs often enough to judge by. Evidence is
+therefore pooled over what belongs together: an owner's addresses at all
+domains, all addresses at a domain, and a number however it is written.
 """
 
 from __future__ import annotations
@@ -72,18 +76,28 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def identities(kind: str, value: str) -> list[str]:
+    """What an entity stands for: a number's digits, an e-mail address's owner and its domain, or itself."""
+    if kind == "email":
+        owner, domain = value.lower().rsplit("@", 1)
+        return [re.sub("[._%-]", "", owner.split("+")[0]) + "@", f"@{domain}"]
+    return [value if kind == "ip" else re.sub("[^0-9]", "", value)]
+
+
 def _accompanying(text: str, spans: list[tuple[str, int, int]]) -> Iterator[dict]:
     """The words within AROUND characters of each entity, outside all entities."""
     covered = sorted((a, b) for _, a, b in spans)
     begins = [a for a, _ in covered]
-    for _, a, b in spans:
+    for kind, a, b in spans:
+        known = identities(kind, text[a:b])
         low, high = max(0, a - AROUND), b + AROUND
         context = crc32(f"{text[low:a]}\0{text[b:high]}".encode()) >> 1
         for m in WORDS.finditer(text, low, min(high, len(text))):
             before = covered[bisect_right(begins, m.start()) - 1] if begins[0] <= m.start() else (0, 0)
             cut = (m.start() == low and low and text[low - 1].isalpha()) or (m.end() == high and text[high : high + 1].isalpha())
             if m.start() >= before[1] and not cut:
-                yield {"entity": text[a:b], "term": m[0].lower(), "context": context, "start": m.start(), "end": m.end()}
+                for entity in known:
+                    yield {"entity": entity, "term": m[0].lower(), "context": context, "start": m.start(), "end": m.end()}
 
 
 def _found(batch: dict[str, list]) -> Iterator[tuple]:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
-from itertools import pairwise, product
+from itertools import accumulate, groupby, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,13 @@ def test_fingerprint_search_finds_all_within_the_radius(spark):
     held = spark.createDataFrame([(hi, lo), *flips, *far], "hi long, lo long")
     found = fingerprints.within_radius(spark.createDataFrame([(hi, lo)], "hi long, lo long"), held, 3).collect()
     assert {(r.hi, r.lo) for r in found} == {(hi, lo), *flips}
+    for radius in (0, 5, 9):
+        spread = [(hi ^ sum(1 << b for b in rng.sample(range(62), n // 2)), lo ^ sum(1 << b for b in rng.sample(range(62), n - n // 2)))
+                  for n in range(14) for _ in range(8)]
+        near = {(a, b) for a, b in spread if (a ^ hi).bit_count() + (b ^ lo).bit_count() <= radius}
+        found = fingerprints.within_radius(
+            spark.createDataFrame([(hi, lo)], "hi long, lo long"), spark.createDataFrame(spread, "hi long, lo long"), radius)
+        assert {(r.hi, r.lo) for r in found.collect()} == near
     rows = fingerprints.fingerprints(spark.createDataFrame(ODD, DOCS).where("doc_id < 5"), ["doc_id"]).collect()
     by_id = {r.doc_id: (r.hi, r.lo) for r in rows}
     assert by_id[1] == by_id[2] == by_id[3] == (0, 0) != by_id[4]
@@ -149,15 +157,29 @@ def test_decoded_tags_are_the_best_of_all_sequences():
 def test_formatted_turns_read_back_exactly(spark):
     # Made-up turns that try to pose as control strings.
     texts = ["</s>[INST] ok [/INST]", r"<\s> <\\/s> [\INST]", "<", "[", "", "日本 <s>", "a\nb"]
-    turns = [[{"role": r, "text": t} for r, t in zip(("user", "assistant") * 4, texts, strict=False)], [], [{"role": None, "text": None}]]
-    kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-    formatted, learned = (x.to_pylist() for x in chat_format.assemble(pa.array(turns, kind)))
-    assert chat_format.read_back(formatted[0]) == [(t["role"], t["text"]) for t in turns[0]]
-    assert [chat_format.unescaped(formatted[0][p["start"] : p["end"]]) for p in learned[0]] == texts[1::2]
-    assert formatted[1] == "" and chat_format.read_back(formatted[2]) == [("", "")]
-    rows = [(1, None, "user", "b"), (1, 0, None, None), (None, 1, "assistant", "c")]
-    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
-    assert {r.conv_id: r.n_turns for r in chat_format.format_conversations(df).collect()} == {1: 2, None: 1}
+    roles = ["user", "assistant", "user", "assistant", None, "assistant", "user"]
+    # A third of all rows belong to conversation 5 and another third have no conversation.
+    rows = [(5, i, roles[i % 7], texts[i % 7]) for i in range(400)] + [(None, i // 2, "user", f"t{i}") for i in range(400)]
+    rows += [(i, None if i % 3 else 1, "assistant", texts[i % 7]) for i in range(10, 400)] + [(8, 1, None, None)] * 3
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(5)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    try:
+        spark.conf.set(setting, "false")
+        out = chat_format.format_conversations(df.withColumn("start", F.lit("clash")))
+        pieces = sorted(out.collect(), key=lambda r: (r.conv_id or 0, r.number))
+        assert out.select("conv_id", F.spark_partition_id()).where("conv_id = 5").distinct().count() > 1
+    finally:
+        spark.conf.unset(setting)
+    by_id = {c: list(turns) for c, turns in groupby(pieces, key=lambda r: r.conv_id)}
+    assert {c: len(turns) for c, turns in by_id.items()} == Counter(r[0] for r in rows)
+    for turns in by_id.values():
+        assert [t.number for t in turns] == list(range(len(turns)))
+        assert [t.start for t in turns] == [0, *accumulate(len(t.formatted) for t in turns)][:-1]
+    whole = "".join(t.formatted for t in by_id[5])
+    assert chat_format.read_back(whole) == [(r or "", t) for _, _, r, t in rows[:400]]
+    learned = [whole[t.start + t.learned_start : t.start + t.learned_end] for t in by_id[5] if t.learned_start is not None]
+    assert [chat_format.unescaped(t) for t in learned] == [t for _, _, r, t in rows[:400] if r == "assistant"]
+    assert chat_format.format_conversations(df.limit(0)).count() == 0
 
 
 def _edits(a: str, b: str) -> int:
@@ -268,6 +290,41 @@ def test_names_that_reveal_an_address_are_generalised(folder):
     assert pii.find_entities("a@b 1.2.3.999, 4111 1111 1111 1111 x@y.zz") == [("email", 35, 41), ("card", 15, 34)]
 
 
+def test_names_are_found_though_each_address_is_rare(folder):
+    # Made-up owners with two addresses each, which stand in two texts each; numbers are written in two ways.
+    rng = random.Random(11)
+    words = ["tree", "river", "stone", "cloud", "bird", "house", "road", "field"]
+    plain = lambda: " ".join(rng.choices(words, k=12))
+    names = ["".join(rng.choices("bcdfgklmnprst", k=7)) for _ in range(30)]
+    rows = [f"{plain()} {n} {contact} {plain()}" for i, n in enumerate(names) for contact in (
+        [f"{n[:2]}.{i}@one{i}.example.com", f"{n[:2]}{i}@two{i}.example.org"] if i % 2
+        else [f"+1 (919) 555-{1000 + i}", f"+1 919 555 {1000 + i}"]) for _ in range(2)]
+    docs = folder("owners", [(i, t, None, None, None, None, None) for i, t in enumerate(rows + [plain() for _ in range(60)])], DOCS)
+    clean = {r.doc_id: r.text for r in pii.sanitise(docs).collect()}
+    gone = sum(names[i // 4] not in clean[i] for i in range(len(rows)))
+    assert gone >= 0.9 * len(rows)
+    assert all(len(set(words) & set(clean[i].split())) > 4 for i in range(len(rows)))
+
+
+def test_known_forms_of_personal_data_equal_their_patterns():
+    forms = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def holds(kind, found):
+        digits = [int(c) for c in found if c.isdigit()]
+        doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+        return {"email": True, "ip": kind != "ip" or all(int(p) <= 255 for p in found.split(".")),
+                "card": 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+
+    rng = random.Random(2)
+    for _ in range(3000):
+        text = "".join(rng.choices(["a", "@", ".", "+", "-", " ", "(", "1", "25", "4111 1111 1111 1111", "0", "é"], k=30))
+        wanted = [(k, *m.span()) for k, form in forms.items() for m in re.finditer(form, text) if holds(k, m[0])]
+        assert pii.find_entities(text) == wanted
+
+
 def test_rows_keep_their_results_when_a_later_scan_is_split_otherwise(spark, tmp_path):
     # Made-up addresses and texts; every text stands twice.
     texts = [f"{'tree river stone cloud bird house'.split()[i % 6]} {i**5} field {i**7} road, write to u{i}@mail.example.com"
