@@ -8,7 +8,7 @@ sums, so a key that holds a large share of rows costs one row in the join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronflow.functions.classify import PLAN_FEE_RATES
@@ -34,6 +34,7 @@ FOREIGN_KEYS = [
 ]
 
 MAX_TIERS_PER_CREATOR = 8
+OPEN_END = "9999-12-31 00:00:00"
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -113,24 +114,41 @@ def payment_amount_audit(transactions: DataFrame, pledges: DataFrame) -> DataFra
     )
 
 
+def pledged_periods(pledges: DataFrame) -> DataFrame:
+    """The stretches of time in which a patron had any pledge to a creator, none overlapping or touching another.
+
+    Ends are exclusive; OPEN_END stands for a pledge that runs on. Pledges that
+    end as or before they start cover no time.
+    """
+    pair = ["patron_id", "creator_id"]
+    end = F.coalesce("ended_at", F.lit(OPEN_END).cast(pledges.schema["ended_at"].dataType))
+    # One row per start, the longest, so that versions of a pledge don't pile up in the windows.
+    starts = pledges.where(F.col("started_at") < end).groupBy(*pair, "started_at").agg(F.max(end).alias("ended_at"))
+    in_order = Window.partitionBy(*pair).orderBy("started_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = starts.withColumn("apart", F.when(F.col("started_at") <= reached, 0).otherwise(1))
+    return (
+        apart.withColumn("period", F.sum("apart").over(in_order)).groupBy(*pair, "period")
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")).drop("period")
+    )
+
+
 def engagement_without_pledge(events: DataFrame, pledges: DataFrame) -> DataFrame:
     """Distinct events with no pledge of that patron to that creator covering the event time.
 
-    An anti join on (patron, creator) with the interval as a join condition;
-    the pledge side is reduced to distinct intervals first.
+    An anti join on (patron, creator) with the merged pledge periods, of which
+    at most one holds an event.
     """
-    spans = pledges.select(
-        F.col("patron_id").alias("_p"), F.col("creator_id").alias("_c"), "started_at", "ended_at"
-    ).distinct()
-    cond = (
+    periods = pledged_periods(pledges).withColumnsRenamed({"patron_id": "_p", "creator_id": "_c"})
+    covered = (
         (F.col("patron_id") == F.col("_p"))
         & (F.col("creator_id") == F.col("_c"))
         & (F.col("started_at") <= F.col("event_at"))
-        & (F.col("ended_at").isNull() | (F.col("ended_at") > F.col("event_at")))
+        & (F.col("ended_at") > F.col("event_at"))
     )
     return (
         events.select("event_id", "patron_id", "creator_id", "event_at")
-        .join(spans, cond, "left_anti")
+        .join(periods, covered, "left_anti")
         .distinct()
     )
 

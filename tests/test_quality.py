@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from fixtures import worked_case
@@ -108,3 +110,24 @@ def test_store_failures_round_trip(spark, tmp_path):
     # Re-running replaces earlier stored failures instead of adding to them.
     again = quality.store_failures(spark, models, str(tmp_path))
     assert {r["stored_rows"] for r in again.where(F.col("test") == "not_null").collect()} == {0, 1}
+
+
+def test_overlapping_pledges_form_one_period(spark):
+    day = lambda d: d and datetime(2024, 1, d)
+    pledges = [
+        ("p", "c", 1, 5), ("p", "c", 3, 4), ("p", "c", 3, 8), ("p", "c", 8, 9), ("p", "c", 12, 12), ("p", "c", 14, 13),
+        ("p", "c", 20, None), ("p", "c", 22, 23), ("p", "d", 2, 3), ("p", "d", 2, 3), (None, "c", 1, None),
+    ]
+    schema = "patron_id string, creator_id string, started_at timestamp_ntz, ended_at timestamp_ntz"
+    df = spark.createDataFrame([(p, c, day(a), day(b)) for p, c, a, b in pledges], schema)
+    periods = audits.pledged_periods(df).where("patron_id IS NOT NULL").collect()
+    assert sorted((r.creator_id, r.started_at.day, r.ended_at.year, r.ended_at.day) for r in periods) == [
+        ("c", 1, 2024, 9), ("c", 20, 9999, 31), ("d", 2, 2024, 3)]
+    events = [(f"{who}{c}{d}", who, c, day(d)) for who in ("p", None) for c in "cd" for d in (1, 3, 8, 9, 12, 13, 20, 30)]
+    events = spark.createDataFrame(events * 2, "event_id string, patron_id string, creator_id string, event_at timestamp_ntz")
+    covered = {e.event_id for e in events.collect() if any(
+        (e.patron_id, e.creator_id) == (p, c) and p and day(a) <= e.event_at and (b is None or e.event_at < day(b))
+        for p, c, a, b in pledges)}
+    found = [r.event_id for r in audits.engagement_without_pledge(events, df).collect()]
+    assert sorted(found) == sorted({e.event_id for e in events.collect()} - covered)
+    assert audits.engagement_without_pledge(events, df.limit(0)).count() == 32
