@@ -112,14 +112,16 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -
     """All pairs of a query and a fingerprint at most ``radius`` bits apart.
 
     Both inputs hold columns ``hi`` and ``lo``; each distinct value takes part
-    once, so copies don't multiply the work. Returns ``query_hi, query_lo, hi,
-    lo, distance``, a query's own value included where ``prints`` holds it.
+    once, so copies don't multiply the work. Spark takes exploded rows to be as
+    small as the rows they come from, so the join asks for sorting and is never
+    broadcast. Returns ``query_hi, query_lo, hi, lo, distance``, a query's own
+    value included where ``prints`` holds it.
     """
     asked = _block_tables(queries.select("hi", "lo").distinct(), radius).withColumnsRenamed(
         {"hi": "query_hi", "lo": "query_lo"})
     held = _block_tables(prints.select("hi", "lo").distinct(), radius)
     apart = distance(F.col("query_hi"), F.col("query_lo"), F.col("hi"), F.col("lo"))
     return (
-        asked.join(held, "block").where(apart <= radius)
+        asked.hint("merge").join(held, "block").where(apart <= radius)
         .select("query_hi", "query_lo", "hi", "lo", apart.alias("distance")).distinct()
     )

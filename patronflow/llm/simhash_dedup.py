@@ -13,6 +13,9 @@ bit distance is verified. Only distinct fingerprints take part, so copies cost
 nothing. Buckets with more than ``PAIRS_UP_TO`` fingerprints are not paired:
 their members are linked through the fingerprints one flip away from them,
 which is exact and linear in the bucket's size.
+
+Spark takes exploded rows to be as small as the rows they come from, so joins
+on variants and flips ask for sorting and are never broadcast.
 """
 
 from __future__ import annotations
@@ -96,14 +99,14 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, pairs_up_to: int = P
         raise ValueError("max_bits must be 1 or 2")
     variants = _variants(prints, max_bits)
     shared = variants.groupBy("bit", "rest").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(variants.join(shared, ["bit", "rest"]), "variants")
+    members = stored(variants.hint("merge").join(shared, ["bit", "rest"]), "variants")
     small = members.where(F.col("n") <= pairs_up_to).drop("n")
     # Equal segments share all of their variants: those pairs are taken from the lowest bit only.
     width = 64 // (max_bits // 2 + 1)
     own = F.expr("(a.fp ^ b.fp)")
     differs = F.expr("((a.fp ^ b.fp) & shiftleft(1L, a.bit)) != 0")
     pairs = (
-        small.alias("a").join(small.alias("b"), ["bit", "rest"])
+        small.alias("a").hint("merge").join(small.alias("b"), ["bit", "rest"])
         .where(F.expr("a.fp < b.fp") & (F.bit_count(own) <= max_bits) & (differs | (F.expr("a.bit") % width == 0)))
         .select(F.expr("a.fp").alias("a"), F.expr("b.fp").alias("b"))
     )
@@ -112,10 +115,10 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, pairs_up_to: int = P
     if max_bits == 2:  # fingerprints two flips apart, and no others, meet at one flip from both
         met = large.select("fp", F.explode(F.array("fp", *flips)).alias("at"))
         heads = met.groupBy("at").agg(F.min("fp").alias("head"), F.max("fp").alias("last")).where("head < last")
-        through = met.join(heads, "at").where("fp != head").select(F.col("fp").alias("a"), F.col("head").alias("b"))
+        through = met.hint("merge").join(heads, "at").where("fp != head").select(F.col("fp").alias("a"), F.col("head").alias("b"))
     else:
         flipped = large.select("fp", F.explode(F.array(*flips)).alias("at"))
-        through = flipped.join(large.select(F.col("fp").alias("at")), "at").select(
+        through = flipped.hint("merge").join(large.select(F.col("fp").alias("at")), "at").select(
             F.col("fp").alias("a"), F.col("at").alias("b"))
     return pairs.union(through).distinct()
 

@@ -56,6 +56,17 @@ def test_linked_fingerprints_are_those_within_two_bits(spark):
         assert {p: found.get(p, p) for p in signed} == root
 
 
+def test_exploded_fingerprints_are_never_broadcast(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(simhash_dedup, "stored", lambda df, name: joined.append(df) or df)
+    prints = spark.range(8).withColumnRenamed("id", "fp")
+    joined += [simhash_dedup.near_links(prints, bits) for bits in (1, 2)]
+    halves = prints.select(F.col("fp").alias("hi"), F.col("fp").alias("lo"))
+    for df in [*joined, fingerprints.within_radius(halves, halves)]:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_near_duplicates_of_odd_rows(folder, spark):
     groups = simhash_dedup.near_duplicate_groups(folder("odd", ODD, DOCS)).collect()
     assert len(groups) == len(ODD)
