@@ -97,7 +97,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, pairs_up_to: int = P
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
-    variants = _variants(prints, max_bits)
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Fingerprints fill few tasks, but their variants are 64 times as many.
+    variants = _variants(prints.repartition(tasks), max_bits)
     shared = variants.groupBy("bit", "rest").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(variants.hint("merge").join(shared, ["bit", "rest"]), "variants")
     small = members.where(F.col("n") <= pairs_up_to).drop("n")
