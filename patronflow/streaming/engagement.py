@@ -54,7 +54,8 @@ def unseen_events(spark: SparkSession, batch: DataFrame, batch_id: int, seen: st
         earlier = earlier.where((F.col("batch_id") < batch_id) & F.col(DAY).isin(days))
         events = events.join(earlier.select("event_id", DAY), ["event_id", DAY], "left_anti")
     path = f"{seen}/batch_id={batch_id}"
-    events.select("event_id", DAY).distinct().write.mode("overwrite").partitionBy(DAY).parquet(path)
+    ids = events.select("event_id", DAY).distinct().hint("rebalance", DAY)  # few files a day
+    ids.write.mode("overwrite").partitionBy(DAY).parquet(path)
     return events.dropDuplicates(["event_id"]).drop(DAY)
 
 
