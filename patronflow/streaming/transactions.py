@@ -100,7 +100,7 @@ def start_transaction_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        reduced = reduce_versions(batch).withColumn("day", F.to_date("transaction_at"))
+        reduced = reduce_versions(batch).withColumn("day", F.to_date("transaction_at")).hint("rebalance", "day")  # few files a day
         reduced.write.mode("overwrite").partitionBy("day").parquet(f"{versions_root}/batch_id={batch_id}")
         if not emit_alerts:
             return

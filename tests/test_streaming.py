@@ -65,6 +65,22 @@ def payment(i, pledge, status, at, loaded, amount=10):
             "transaction_at": ts(at), "_loaded_at": ts(loaded)}
 
 
+def test_streams_write_one_file_a_day_whatever_the_number_of_tasks(spark, tmp_path):
+    source, ckpt, sink = (str(tmp_path / n) for n in ("src", "ckpt", "sink"))
+    days = [f"2024-02-{1 + i % 3:02d} 10:00:00" for i in range(60)]
+    add_file(frame(spark, "pledge_transactions", [payment(i, "pl_1", "succeeded", d, d) for i, d in enumerate(days)]), source, "a")
+    events = frame(spark, "engagement_events", [event(i, "pa_1", "cr_a", "view", d, d) for i, d in enumerate(days)])
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"  # as if the rows filled every task
+    spark.conf.set(merged, "false")
+    try:
+        transactions.start_transaction_stream(spark, source, ckpt, sink, emit_alerts=False).awaitTermination()
+        assert engagement.unseen_events(spark, events, 0, f"{sink}/seen").count() == 60
+    finally:
+        spark.conf.unset(merged)
+    for folder in ("versions", "seen"):
+        assert len(spark.read.parquet(f"{sink}/{folder}").inputFiles()) == 3
+
+
 def test_transaction_stream_applies_status_updates_and_alerts_once(spark, tmp_path):
     hour = [payment(i, f"pl_{i}", "failed" if i < 5 else "succeeded", f"2024-02-12 10:{i:02d}:00",
                     "2024-02-12 11:00:00") for i in range(25)]
