@@ -106,7 +106,8 @@ def start_transaction_stream(
             return
         log = session.read.parquet(versions_root).where(F.col("batch_id") <= batch_id)
         # Hours that a payment of this batch is in, or was in before it moved.
-        changed = log.join(reduced.select("transaction_id"), "transaction_id", "left_semi")
+        written = log.where(F.col("batch_id") == batch_id).select("transaction_id")
+        changed = log.join(written, "transaction_id", "left_semi")
         touched = changed.select("day", hour_start_ts("transaction_at").alias("hour_start")).distinct()
         # A payment counts in the hour of its latest version only, so that is found before looking at hours.
         payments = log.join(F.broadcast(touched.select("day").distinct()), "day", "left_semi").select("transaction_id").distinct()
