@@ -38,6 +38,30 @@ def test_csv_export_round_trip_keeps_odd_text(spark, tmp_path):
     assert multiset(back) == multiset(df)
 
 
+@pytest.mark.parametrize("split_bytes", [37, 64, 1000])
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path, split_bytes):
+    # Made-up names with quotes, commas and line breaks, some longer than what a task reads.
+    names = ['plain', 'a "b", c', 'x\n"y"\n\n,z', '', None, ',"', 'line\n' * 30, 'cr\r\nlf', '"']
+    rows = [{"patron_id": f"pa_{i}", "patron_name": names[i % len(names)], "status": names[i // 3 % len(names)],
+             "created_at": ts("2024-01-01 00:00:00")} for i in range(60)]
+    df = frame(spark, "patrons", rows)
+    path = str(tmp_path / "csv")
+    (df.coalesce(1).write.option("header", True).option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path))
+    back = readers.load_seed_csv(spark, path, "patrons", split_bytes)
+    assert back.rdd.getNumPartitions() > 3
+    assert multiset(back) == multiset(df)
+
+
+def test_csv_with_a_quote_never_closed_fails(spark, tmp_path):
+    path = tmp_path / "open.csv"
+    # A made-up export that was cut off within a quoted name.
+    path.write_text(",".join(readers.schemas.export_schema("patrons").names) + '\npa_1,"Ann\npa_2,Bo,,,,,,\n')
+    with pytest.raises(ValueError, match="never closed"):
+        readers.load_seed_csv(spark, str(path), "patrons").collect()
+
+
 def test_csv_unparsable_field_fails(spark, tmp_path):
     path = tmp_path / "bad.csv"
     # A made-up export whose amount is not a number.
