@@ -121,6 +121,20 @@ def test_compaction_caps_rows_per_file(spark, small, tmp_path):
     assert len(sizes) <= -(-sum(sizes) // 1000) + 1 and min(sizes) > 500
 
 
+def test_compaction_into_many_files_takes_few_tasks(spark, tmp_path):
+    src, dst = str(tmp_path / "small"), str(tmp_path / "big")
+    spark.range(4500).repartition(9).write.parquet(src)
+    writers.compact_files(spark, src, dst, rows_per_file=10)
+    back = spark.read.parquet(dst)
+    assert sorted(r["id"] for r in back.collect()) == list(range(4500))
+    files = back.groupBy(F.input_file_name().alias("f")).agg(F.count("*").alias("n")).collect()
+    sizes = {}
+    for r in files:
+        sizes.setdefault(r["f"].rsplit("/", 1)[1].split("-")[1], []).append(r["n"])  # by task
+    assert len(sizes) <= 200 and max(r["n"] for r in files) == 10
+    assert all(sorted(held)[1:] == [10] * (len(held) - 1) for held in sizes.values())
+
+
 def test_zorder_ranges_are_narrow_for_ids_that_share_a_long_prefix(spark, tmp_path):
     rows = [(f"creator_{i % 64:06d}", i // 64) for i in range(64 * 64)]
     df = spark.createDataFrame(rows, "creator_id string, day int")
