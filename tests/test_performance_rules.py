@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import frame, money, ts, worked_case
-from patronflow.functions.numeric import half_up_pct
+from patronflow.functions.numeric import half_up_pct, half_up_pct_of_amounts
 from patronflow.operators.staging import stage_patrons, stage_posts, stage_tiers
 from patronflow.plans.mart import MART_COLUMNS, build_performance
 from patronflow.plans.metrics import platform_take_rate
@@ -147,3 +147,15 @@ def test_paused_active_pledge_still_counts_in_mrr(spark):
     )
     perf = build_performance(raw.__class__(raw.creators, raw.patrons, raw.tiers, paused, raw.transactions, raw.posts, raw.events))
     assert perf.where(F.col("month_start_date") == "2024-01-01").first()["gross_mrr_usd"] == money(10)
+
+
+def test_fee_rates_of_amounts_equal_those_of_wide_decimals(spark):
+    cents = [None, "0.00", "0.01", "0.05", "-0.05", "1.15", "3.33", "99999999.99", "-99999999.99"]
+    money = "decimal(10,2)"
+    values = spark.createDataFrame([(c,) for c in cents], "c string").select(F.col("c").cast(money).alias("c"))
+    pairs = values.select(F.col("c").alias("fee")).crossJoin(values.select(F.col("c").alias("gross")))
+    rates = pairs.select(half_up_pct_of_amounts(F.col("fee"), F.col("gross")).alias("got"),
+                         half_up_pct(F.col("fee"), F.col("gross"), num_scale=2, den_scale=2).alias("want"))
+    assert rates.schema["got"].dataType == rates.schema["want"].dataType
+    assert rates.where(~F.col("got").eqNullSafe(F.col("want"))).collect() == []
+    assert rates.where("got IS NOT NULL").count() == 8 * 6
