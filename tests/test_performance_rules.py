@@ -158,4 +158,4 @@ def test_fee_rates_of_amounts_equal_those_of_wide_decimals(spark):
                          half_up_pct(F.col("fee"), F.col("gross"), num_scale=2, den_scale=2).alias("want"))
     assert rates.schema["got"].dataType == rates.schema["want"].dataType
     assert rates.where(~F.col("got").eqNullSafe(F.col("want"))).collect() == []
-    assert rates.where("got IS NOT NULL").count() == 8 * 6
+    assert rates.where("got IS NOT NULL").count() == 8 * 5  # fees that are set, times amounts above 0
