@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from patronflow import jobs
+from patronflow.plans.mart import build_performance
+from patronflow.sources.readers import read_raw
 
 
 def plan_of(df) -> str:
@@ -19,6 +23,18 @@ def test_performance_table_plan(spark, small):
     assert "Expand" not in plan
 
 
+def test_code_of_the_performance_table_is_small_enough_to_be_compiled(spark, small, capsys):
+    """The JVM only interprets methods of more than 8,000 bytes, which takes many times as long per row."""
+    perf, adaptive = build_performance(read_raw(spark, small)), spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan is shown before code is made for it
+        perf.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert len(sizes) > 5 and max(sizes) <= 8000
+
+
 def test_scans_prune_columns(spark, small):
     plan = plan_of(jobs.monthly_revenue_metrics(spark, small))
     assert "ReadSchema: struct<creator_id:string,transaction_type:string" in plan
